@@ -143,3 +143,79 @@ def clean_ratings(ratings_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
     )
     fixed = apply_name_fixes(typed, fixes, ("country",))
     return fixed.select(*CLEAN_RATINGS_COLUMNS, *keep)
+
+
+# Reference SQL (DuckDB dialect) of the cleaning steps.
+
+_MIXED_DATE_SQL = (
+    "CAST(coalesce(try_strptime({c}, '%Y-%m-%d'), try_strptime({c}, '%m/%d/%Y'), "
+    "try_strptime({c}, '%d/%m/%Y')) AS DATE)"
+)
+
+
+def mixed_date_sql(column: str) -> str:
+    return _MIXED_DATE_SQL.format(c=column)
+
+
+def whole_number_sql(column: str) -> str:
+    return f"CAST(trunc(TRY_CAST({column} AS DOUBLE)) AS INTEGER)"
+
+
+FIXES_CTE = """fixes AS (
+  SELECT alias_name, min(canonical_name) AS canonical_name FROM name_fixes
+  WHERE alias_name IS NOT NULL AND canonical_name IS NOT NULL GROUP BY alias_name)"""
+
+CLEAN_RESULTS_CTES = [
+    FIXES_CTE,
+    """results_complete AS (
+  SELECT "date" AS raw_date, replace(home_team, chr(160), ' ') AS h, replace(away_team, chr(160), ' ') AS a,
+         home_score, away_score, tournament, replace(country, chr(160), ' ') AS c, received_at
+  FROM results_read
+  WHERE "date" IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL AND home_score IS NOT NULL
+    AND away_score IS NOT NULL AND tournament IS NOT NULL AND country IS NOT NULL)""",
+    f"""results_typed AS (
+  SELECT {mixed_date_sql('raw_date')} AS match_date,
+         coalesce(fh.canonical_name, h) AS home_team, coalesce(fa.canonical_name, a) AS away_team,
+         {whole_number_sql('home_score')} AS home_team_score, {whole_number_sql('away_score')} AS away_team_score,
+         tournament, coalesce(fc.canonical_name, c) AS match_location, received_at
+  FROM results_complete
+  LEFT JOIN fixes fh ON fh.alias_name = h
+  LEFT JOIN fixes fa ON fa.alias_name = a
+  LEFT JOIN fixes fc ON fc.alias_name = c)""",
+    """clean_results AS (
+  SELECT match_date, home_team, away_team, home_team_score, away_team_score, tournament, match_location,
+         CASE WHEN home_team_score > away_team_score THEN home_team
+              WHEN home_team_score < away_team_score THEN away_team ELSE 'draw' END AS match_winner,
+         received_at
+  FROM results_typed)""",
+]
+
+CLEAN_RATINGS_CTES = [
+    """ratings_complete AS (
+  SELECT "date" AS raw_date, replace(team, chr(160), ' ') AS t, rating, change
+  FROM ratings_read WHERE "date" IS NOT NULL AND team IS NOT NULL AND rating IS NOT NULL)""",
+    f"""clean_ratings AS (
+  SELECT {mixed_date_sql('raw_date')} AS "date", coalesce(f.canonical_name, t) AS country,
+         {whole_number_sql('rating')} AS rating, {whole_number_sql('change')} AS feed_change
+  FROM ratings_complete LEFT JOIN fixes f ON f.alias_name = t)""",
+]
+
+
+def clean_ctes():
+    """Read and clean both feeds: defines results_read, ratings_read, clean_results, clean_ratings."""
+    from fixtura.sources.feeds import RATINGS_READ_CTE, RESULTS_READ_CTE
+
+    return [RESULTS_READ_CTE, RATINGS_READ_CTE] + CLEAN_RESULTS_CTES + CLEAN_RATINGS_CTES
+
+
+def _clean_sql(body: str) -> str:
+    from fixtura.sources.feeds import sql_with
+
+    return sql_with(clean_ctes(), body)
+
+
+CLEAN_RESULTS_SQL = _clean_sql(
+    "SELECT match_date, home_team, away_team, home_team_score, away_team_score, tournament, match_location, "
+    "match_winner FROM clean_results"
+)
+CLEAN_RATINGS_SQL = _clean_sql('SELECT "date", country, rating FROM clean_ratings')

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from fixtura.functions.numbers import whole_number
 from fixtura.operators.asof import asof_attach, collapse_observations, resolve_asof
+from fixtura.operators.cleaning import clean_ctes
 from fixtura.plans.inputs import read_feeds
+from fixtura.sources.feeds import sql_with
 
 RATING_ROLES = {"home_team": "home_team_rating", "away_team": "away_team_rating"}
 
@@ -77,7 +79,7 @@ def ratings_on_date(ratings: DataFrame, on_date="2025-12-31") -> DataFrame:
     return latest.select("country", F.col("s.date").alias("rating_date"), F.col("s.rating").alias("rating"))
 
 
-def _period_panel(ratings: DataFrame, period_of, period_count_expr: str) -> DataFrame:
+def _period_panel(ratings: DataFrame, period_of) -> DataFrame:
     """Per country, the last daily rating of every period from its first rated period on.
 
     ``period_of`` maps a date column to an integer period number.  The panel
@@ -114,7 +116,7 @@ def _period_panel(ratings: DataFrame, period_of, period_count_expr: str) -> Data
 
 def year_end_top10(ratings: DataFrame, places: int = 10) -> DataFrame:
     """The ten highest positive as-of ratings on 31 December of every year, ties by country name."""
-    panel = _period_panel(ratings, F.year, "year")
+    panel = _period_panel(ratings, F.year)
     w = Window.partitionBy("period").orderBy(F.desc("rating"), F.asc("country"))
     ranked = panel.where(F.col("rating") > 0).withColumn("place", F.row_number().over(w))
     return ranked.where(F.col("place") <= places).select(
@@ -128,7 +130,7 @@ def year_end_top10(ratings: DataFrame, places: int = 10) -> DataFrame:
 
 def monthly_team_ratings(ratings: DataFrame) -> DataFrame:
     """Every country's as-of rating at each month end from its first rating to the last rated month."""
-    panel = _period_panel(ratings, lambda d: F.year(d) * 12 + F.month(d) - 1, "month")
+    panel = _period_panel(ratings, lambda d: F.year(d) * 12 + F.month(d) - 1)
     month_start = F.make_date(
         F.floor(F.col("period") / 12).cast("int"), (F.col("period") % 12 + 1).cast("int"), F.lit(1)
     )
@@ -205,3 +207,78 @@ def run_monthly_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rating_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_change_audit(read_feeds(spark, data_dir).clean_ratings(keep=("change",)))
+
+
+# Reference SQL (DuckDB dialect); DuckDB's native ASOF join is an independent
+# implementation of the same lookup.
+
+
+DAILY_CTE = """daily AS (SELECT country, "date", max(rating) AS rating, CAST(count(*) AS BIGINT) AS observations,
+  CAST(count(DISTINCT rating) AS BIGINT) AS distinct_ratings FROM clean_ratings GROUP BY country, "date")"""
+
+
+def _rated_cte(name: str, op: str) -> str:
+    return f"""{name} AS (
+  SELECT m.match_date, m.home_team, m.away_team, m.home_team_score, m.away_team_score, m.tournament,
+         m.match_location, m.match_winner, h.rating AS home_team_rating, a.rating AS away_team_rating, m.received_at
+  FROM clean_results m
+  ASOF LEFT JOIN daily h ON m.home_team = h.country AND m.match_date {op} h."date"
+  ASOF LEFT JOIN daily a ON m.away_team = a.country AND m.match_date {op} a."date")"""
+
+
+def rated_ctes():
+    """Cleaning plus ``daily``, ``rated`` (same-day counts) and ``rated_before`` (strictly earlier)."""
+    return clean_ctes() + [DAILY_CTE, _rated_cte("rated", ">="), _rated_cte("rated_before", ">")]
+
+
+_RATED_COLUMNS = (
+    "match_date, home_team, away_team, home_team_score, away_team_score, tournament, match_location, "
+    "match_winner, home_team_rating, away_team_rating"
+)
+RATE_MATCHES_SQL = sql_with(rated_ctes(), f"SELECT {_RATED_COLUMNS} FROM rated")
+RATE_MATCHES_STRICTLY_BEFORE_SQL = sql_with(rated_ctes(), f"SELECT {_RATED_COLUMNS} FROM rated_before")
+DAILY_TEAM_RATINGS_SQL = sql_with(
+    rated_ctes(), 'SELECT country, "date", rating, observations, distinct_ratings FROM daily'
+)
+CURRENT_TEAM_RATINGS_SQL = sql_with(
+    rated_ctes(),
+    'SELECT country, "date", rating, observations FROM daily '
+    'QUALIFY row_number() OVER (PARTITION BY country ORDER BY "date" DESC) = 1',
+)
+RATINGS_ON_DATE_SQL = sql_with(
+    rated_ctes(),
+    'SELECT country, "date" AS rating_date, rating FROM daily WHERE "date" <= DATE \'2025-12-31\' '
+    'QUALIFY row_number() OVER (PARTITION BY country ORDER BY "date" DESC) = 1',
+)
+YEAR_END_TOP10_SQL = sql_with(
+    rated_ctes()
+    + [
+        'bounds AS (SELECT max(year("date")) AS y1 FROM clean_ratings)',
+        'firsts AS (SELECT country, min(year("date")) AS fy FROM clean_ratings GROUP BY country)',
+        "years AS (SELECT country, unnest(generate_series(fy, y1)) AS yr FROM firsts, bounds)",
+        """asof_ye AS (SELECT y.country, y.yr, d.rating, d."date" AS rating_date
+  FROM years y ASOF JOIN daily d ON y.country = d.country AND make_date(CAST(y.yr AS INTEGER), 12, 31) >= d."date")""",
+    ],
+    """SELECT CAST(yr AS INTEGER) AS "year",
+       CAST(row_number() OVER (PARTITION BY yr ORDER BY rating DESC, country) AS INTEGER) AS place,
+       country, rating, rating_date
+FROM asof_ye WHERE rating > 0
+QUALIFY place <= 10""",
+)
+MONTHLY_TEAM_RATINGS_SQL = sql_with(
+    rated_ctes()
+    + [
+        'lastd AS (SELECT max("date") AS l FROM clean_ratings)',
+        'firstd AS (SELECT country, min("date") AS f FROM clean_ratings GROUP BY country)',
+        """months AS (SELECT country, CAST(last_day(unnest(generate_series(CAST(date_trunc('month', f) AS TIMESTAMP),
+  CAST(date_trunc('month', l) AS TIMESTAMP), INTERVAL 1 MONTH))) AS DATE) AS month_end FROM firstd, lastd)""",
+    ],
+    """SELECT m.country, m.month_end, d.rating, d."date" AS rating_date
+FROM months m ASOF JOIN daily d ON m.country = d.country AND m.month_end >= d."date\"""",
+)
+RATING_CHANGE_AUDIT_SQL = sql_with(
+    rated_ctes(),
+    """SELECT c.country, c."date", c.rating, c.feed_change, p.rating AS previous_rating,
+       c.rating - p.rating AS computed_change, c.feed_change = c.rating - p.rating AS agrees
+FROM clean_ratings c ASOF LEFT JOIN daily p ON c.country = p.country AND c."date" > p."date\"""",
+)

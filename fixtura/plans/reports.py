@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 
 from fixtura.functions.dates import parse_mixed_date
 from fixtura.functions.text import repair_spaces
-from fixtura.operators.cleaning import RATINGS_REQUIRED, RESULTS_REQUIRED, any_null, apply_name_fixes
+from fixtura.operators.cleaning import (
+    FIXES_CTE,
+    RATINGS_REQUIRED,
+    RESULTS_REQUIRED,
+    any_null,
+    apply_name_fixes,
+    clean_ctes,
+    mixed_date_sql,
+)
 from fixtura.plans.inputs import read_feeds
+from fixtura.sources.feeds import RATINGS_READ_CTE, RESULTS_READ_CTE, RESULTS_TEXT_COLUMNS, sql_with
 
 
 def normalize_team_names(results_feed: DataFrame, ratings_feed: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -177,3 +186,72 @@ def run_unrated_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_latest_result_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_result_per_match(read_feeds(spark, data_dir).clean_results(keep=("received_at",)))
+
+
+# Reference SQL (DuckDB dialect).
+
+NORMALIZE_TEAM_NAMES_SQL = sql_with(
+    [
+        RESULTS_READ_CTE,
+        RATINGS_READ_CTE,
+        FIXES_CTE,
+        """cells AS (SELECT home_team AS raw_name FROM results_read UNION ALL SELECT away_team FROM results_read
+  UNION ALL SELECT country FROM results_read UNION ALL SELECT team FROM ratings_read)""",
+    ],
+    """SELECT raw_name, coalesce(f.canonical_name, replace(raw_name, chr(160), ' ')) AS clean_name,
+       CAST(count(*) AS BIGINT) AS cells
+FROM cells LEFT JOIN fixes f ON f.alias_name = replace(raw_name, chr(160), ' ')
+WHERE raw_name IS NOT NULL GROUP BY ALL""",
+)
+PARSE_FEED_DATES_SQL = sql_with(
+    [RESULTS_READ_CTE, RATINGS_READ_CTE],
+    f"""SELECT raw_date, {mixed_date_sql('raw_date')} AS parsed_date FROM (
+  SELECT "date" AS raw_date FROM results_read UNION SELECT "date" FROM ratings_read) WHERE raw_date IS NOT NULL""",
+)
+
+
+def _first_missing_sql(columns) -> str:
+    return "CASE " + " ".join(f"WHEN \"{c}\" IS NULL THEN '{c}'" for c in columns) + " END"
+
+
+def _any_null_sql(columns) -> str:
+    return " OR ".join(f'"{c}" IS NULL' for c in columns)
+
+
+DROPPED_ROWS_REPORT_SQL = sql_with(
+    [RESULTS_READ_CTE, RATINGS_READ_CTE],
+    f"""SELECT feed, first_missing, CAST(count(*) AS BIGINT) AS "rows" FROM (
+  SELECT 'results' AS feed, {_first_missing_sql(RESULTS_REQUIRED)} AS first_missing FROM results_read
+  WHERE {_any_null_sql(RESULTS_REQUIRED)}
+  UNION ALL
+  SELECT 'ratings', {_first_missing_sql(RATINGS_REQUIRED)} FROM ratings_read WHERE {_any_null_sql(RATINGS_REQUIRED)})
+GROUP BY ALL ORDER BY 1, 2""",
+)
+_FEED_COLUMNS = ", ".join(f'"{c}"' for c in RESULTS_TEXT_COLUMNS) + ", received_at, source_file"
+FEED_FILE_AUDIT_SQL = sql_with(
+    [RESULTS_READ_CTE, f"lines AS (SELECT {_FEED_COLUMNS}, count(*) AS copies FROM results_read GROUP BY ALL)"],
+    f"""SELECT source_file, CAST(sum(copies) AS BIGINT) AS "rows",
+       CAST(sum(CASE WHEN {_any_null_sql(RESULTS_REQUIRED)} THEN 0 ELSE copies END) AS BIGINT) AS kept,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeats,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM lines GROUP BY source_file ORDER BY source_file""",
+)
+UNRATED_TEAM_NAMES_SQL = sql_with(
+    clean_ctes()
+    + [
+        """sides AS (SELECT home_team AS team_name, match_date FROM clean_results
+  UNION ALL SELECT away_team, match_date FROM clean_results WHERE away_team <> home_team)"""
+    ],
+    """SELECT team_name, CAST(count(*) AS BIGINT) AS matches, min(match_date) AS first_match,
+       max(match_date) AS last_match
+FROM sides s WHERE NOT EXISTS (SELECT 1 FROM clean_ratings r WHERE r.country = s.team_name)
+GROUP BY team_name ORDER BY team_name""",
+)
+LATEST_RESULT_PER_MATCH_SQL = sql_with(
+    clean_ctes(),
+    """SELECT match_date, home_team, away_team, home_team_score, away_team_score, tournament, match_location,
+       received_at, CAST(count(*) OVER (PARTITION BY match_date, home_team, away_team) AS BIGINT) AS deliveries
+FROM clean_results
+QUALIFY row_number() OVER (PARTITION BY match_date, home_team, away_team
+  ORDER BY received_at DESC, home_team_score DESC, away_team_score DESC, tournament DESC, match_location DESC) = 1""",
+)

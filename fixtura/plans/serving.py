@@ -19,7 +19,8 @@ from fixtura.operators.logistic import fit_logistic, grouped_trials
 from fixtura.plans import dashboard as q
 from fixtura.plans.inputs import read_feeds
 from fixtura.plans.ratings import rate_matches
-from fixtura.plans.star import match_view_from_rated, rating_view_from_clean
+from fixtura.plans.star import match_view_from_rated, rating_view_from_clean, view_ctes
+from fixtura.sources.feeds import sql_with
 
 
 def feed_match_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,3 +181,179 @@ def dashboard_snapshot(match_view: DataFrame, rating_view: DataFrame) -> DataFra
 
 def run_dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_snapshot(feed_match_view(spark, data_dir), feed_rating_view(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) of the dashboard questions, over the views of
+# ``fixtura.plans.star``.  round_even(x * 100, 0) / 100 is the same
+# halves-to-even rounding as ``round2``.
+
+_MAJORS_SQL = ", ".join("'" + t + "'" for t in q.MAJOR_TOURNAMENTS)
+
+
+def _r2(expr: str) -> str:
+    return f"round_even(({expr}) * 100, 0) / 100"
+
+
+def _pct(part: str, whole: str) -> str:
+    return _r2(f"100 * ({part}) / ({whole})")
+
+
+_BIN_LABEL = "CAST((b - 1) * 50 + 1 AS VARCHAR) || '-' || CAST(b * 50 AS VARCHAR)"
+_GAP = "abs(home_team_rating - away_team_rating)"
+_FAV_WON = (
+    "((home_team_rating > away_team_rating AND home_team_score > away_team_score) OR "
+    "(away_team_rating > home_team_rating AND away_team_score > home_team_score))"
+)
+_FAV_LOST = (
+    "((home_team_rating > away_team_rating AND home_team_score < away_team_score) OR "
+    "(away_team_rating > home_team_rating AND away_team_score < home_team_score))"
+)
+_BINNED_CTES = [
+    f"""era AS (SELECT *, {_GAP} AS gap FROM match_view
+  WHERE home_team_rating IS NOT NULL AND away_team_rating IS NOT NULL
+    AND match_date >= DATE '2000-01-01' AND match_date < DATE '2026-01-01')""",
+    """binned AS (SELECT *, CAST(ceil(gap / 50.0) AS INTEGER) AS b FROM era WHERE gap BETWEEN 1 AND 500)""",
+]
+_WINDOW_CTE = """rated_window AS (SELECT * FROM match_view
+  WHERE home_team_rating IS NOT NULL AND away_team_rating IS NOT NULL
+    AND match_date >= DATE '2000-01-01' AND match_date < DATE '2026-03-01')"""
+_FAVORITES_CTE = """favorites AS (
+  SELECT match_date, tournament_name, home_team_score, away_team_score,
+         CASE WHEN away_team_rating > home_team_rating THEN away_team ELSE home_team END AS favorite_team,
+         CASE WHEN away_team_rating > home_team_rating THEN home_team ELSE away_team END AS underdog_team,
+         abs(home_team_rating - away_team_rating) AS rating_gap,
+         CASE WHEN fs > us THEN 'won' WHEN fs < us THEN 'lost' ELSE 'drew' END AS favorite_result
+  FROM (SELECT *, CASE WHEN away_team_rating > home_team_rating THEN away_team_score ELSE home_team_score END AS fs,
+               CASE WHEN away_team_rating > home_team_rating THEN home_team_score ELSE away_team_score END AS us
+        FROM rated_window))"""
+_LABELLED_CTE = """labelled AS (
+  SELECT *, (favorite_result <> 'drew' AND rating_gap >= 150) OR (favorite_result = 'drew' AND rating_gap >= 250) AS counted
+  FROM favorites)"""
+
+
+def _dash(extra_ctes, body: str) -> str:
+    return sql_with(view_ctes() + list(extra_ctes), body)
+
+
+def _upsets_body(where: str, group: str, select_group: str) -> str:
+    return f"""SELECT {select_group}, CAST(count(*) AS BIGINT) AS underdog_matches,
+       CAST(count_if(favorite_result <> 'won') AS BIGINT) AS underdog_upsets,
+       {_pct("count_if(favorite_result <> 'won')", "count(*)")} AS underdog_upset_pct
+FROM labelled WHERE counted AND {where}
+GROUP BY {group} HAVING count(*) >= 6"""
+
+
+RATED_MATCH_WINDOW_SQL = _dash([_WINDOW_CTE], "SELECT * FROM rated_window")
+FAVORITE_CALIBRATION_SQL = _dash(
+    _BINNED_CTES,
+    f"""SELECT {_BIN_LABEL} AS elo_gap_bin, CAST(count(*) AS BIGINT) AS matches,
+       CAST(count_if({_FAV_WON}) AS BIGINT) AS fav_wins, {_pct(f"count_if({_FAV_WON})", "count(*)")} AS fav_win_pct
+FROM binned WHERE home_team_score <> away_team_score GROUP BY b ORDER BY b""",
+)
+CALIBRATION_BY_TOURNAMENT_SQL = _dash(
+    _BINNED_CTES,
+    f"""SELECT tournament_name, {_BIN_LABEL} AS elo_gap_bin, CAST(count(*) AS BIGINT) AS matches,
+       CAST(count_if({_FAV_WON}) AS BIGINT) AS fav_wins, {_pct(f"count_if({_FAV_WON})", "count(*)")} AS fav_win_pct
+FROM binned WHERE home_team_score <> away_team_score GROUP BY tournament_name, b ORDER BY tournament_name, b""",
+)
+FAVORITE_OUTCOMES_BY_GAP_SQL = _dash(
+    _BINNED_CTES,
+    f"""SELECT {_BIN_LABEL} AS elo_gap_bin, CAST(count(*) AS BIGINT) AS matches,
+       CAST(count_if({_FAV_WON}) AS BIGINT) AS fav_wins,
+       CAST(count_if(home_team_score = away_team_score) AS BIGINT) AS draws,
+       CAST(count_if({_FAV_LOST}) AS BIGINT) AS fav_losses,
+       {_pct(f"count_if({_FAV_WON})", "count(*)")} AS fav_win_pct
+FROM binned GROUP BY b ORDER BY b""",
+)
+MATCH_FAVORITES_SQL = _dash(
+    [_WINDOW_CTE, _FAVORITES_CTE, _LABELLED_CTE],
+    """SELECT match_date, tournament_name, home_team_score, away_team_score, favorite_team, underdog_team,
+       rating_gap, favorite_result, counted, counted AND favorite_result <> 'won' AS is_upset FROM labelled""",
+)
+UNDERDOG_UPSETS_SQL = _dash(
+    [_WINDOW_CTE, _FAVORITES_CTE, _LABELLED_CTE],
+    _upsets_body("tournament_name = 'FIFA World Cup'", "underdog_team", "underdog_team"),
+)
+TOP_UPSETTERS_SQL = _dash(
+    [_WINDOW_CTE, _FAVORITES_CTE, _LABELLED_CTE],
+    "SELECT * FROM ("
+    + _upsets_body("tournament_name = 'FIFA World Cup'", "underdog_team", "underdog_team")
+    + ") WHERE underdog_upset_pct > 0 ORDER BY underdog_upset_pct DESC, underdog_team LIMIT 5",
+)
+UPSETS_BY_MAJOR_SQL = _dash(
+    [_WINDOW_CTE, _FAVORITES_CTE, _LABELLED_CTE],
+    _upsets_body(
+        f"tournament_name IN ({_MAJORS_SQL})",
+        "tournament_name, underdog_team",
+        "tournament_name AS tournament_choice, underdog_team",
+    ),
+)
+TOURNAMENT_COMPETITIVENESS_SQL = _dash(
+    [_WINDOW_CTE],
+    f"""SELECT tournament_name, CAST(count(*) AS BIGINT) AS matches, {_r2(f"median({_GAP})")} AS median_elo_gap
+FROM rated_window WHERE tournament_name IN ({_MAJORS_SQL}) GROUP BY tournament_name ORDER BY median_elo_gap""",
+)
+GOALS_BY_TOURNAMENT_SQL = _dash(
+    [],
+    f"""SELECT tournament_name, {_r2("avg(home_team_score + away_team_score)")} AS avg_goals
+FROM match_view WHERE tournament_name IN ({_MAJORS_SQL}) GROUP BY tournament_name ORDER BY avg_goals DESC""",
+)
+GOALS_BY_YEAR_SQL = _dash(
+    [],
+    f"""SELECT CAST(year(match_date) AS INTEGER) AS "year", {_r2("avg(home_team_score + away_team_score)")} AS avg_goals
+FROM match_view GROUP BY 1 ORDER BY 1""",
+)
+GOAL_MARGIN_BY_YEAR_SQL = _dash(
+    [],
+    f"""SELECT CAST(year(match_date) AS INTEGER) AS "year",
+       {_r2("avg(abs(home_team_score - away_team_score))")} AS avg_goal_diff
+FROM match_view GROUP BY 1 ORDER BY 1""",
+)
+_YEAR_TOURNAMENT_CTE = """per_choice AS (
+  SELECT 'All' AS tournament_choice, * FROM match_view
+  UNION ALL
+  SELECT tournament_name AS tournament_choice, * FROM match_view WHERE tournament_name IN ({majors}))""".format(
+    majors=_MAJORS_SQL
+)
+_TRENDS_BODY = f"""SELECT {{choice}} CAST(year(match_date) AS INTEGER) AS "year", 'Average Goals' AS metric,
+       {_r2("avg(home_team_score + away_team_score)")} AS value
+FROM {{source}} GROUP BY {{group}} year(match_date)
+UNION ALL
+SELECT {{choice}} CAST(year(match_date) AS INTEGER) AS "year", 'Average Goal Differential' AS metric,
+       {_r2("avg(abs(home_team_score - away_team_score))")} AS value
+FROM {{source}} GROUP BY {{group}} year(match_date)"""
+GOAL_TRENDS_SQL = _dash([], _TRENDS_BODY.format(choice="", source="match_view", group=""))
+GOAL_TRENDS_BY_TOURNAMENT_SQL = _dash(
+    [_YEAR_TOURNAMENT_CTE],
+    _TRENDS_BODY.format(choice="tournament_choice,", source="per_choice", group="tournament_choice,"),
+)
+_DRAWS_BODY = f"""SELECT {{choice}} CAST(year(match_date) AS INTEGER) AS "year", CAST(count(*) AS BIGINT) AS matches,
+       CAST(count_if(home_team_score = away_team_score) AS BIGINT) AS draws,
+       {_pct("count_if(home_team_score = away_team_score)", "count(*)")} AS draw_pct
+FROM {{source}} WHERE year(match_date) > 1903 GROUP BY {{group}} year(match_date) HAVING count(*) >= 10"""
+DRAW_RATE_BY_YEAR_SQL = _dash([], _DRAWS_BODY.format(choice="", source="match_view", group=""))
+DRAW_RATE_BY_TOURNAMENT_YEAR_SQL = _dash(
+    [_YEAR_TOURNAMENT_CTE],
+    _DRAWS_BODY.format(choice="tournament_choice,", source="per_choice", group="tournament_choice,"),
+)
+RATING_COVERAGE_BY_YEAR_SQL = _dash(
+    [],
+    f"""SELECT CAST(year(match_date) AS INTEGER) AS "year", CAST(count(*) AS BIGINT) AS matches,
+       CAST(count(home_team_rating) AS BIGINT) AS home_rated, CAST(count(away_team_rating) AS BIGINT) AS away_rated,
+       CAST(count_if(home_team_rating IS NOT NULL AND away_team_rating IS NOT NULL) AS BIGINT) AS both_rated,
+       {_pct("count_if(home_team_rating IS NOT NULL AND away_team_rating IS NOT NULL)", "count(*)")} AS both_rated_pct
+FROM rated GROUP BY 1 ORDER BY 1""",
+)
+RATING_LEADERBOARD_SQL = _dash(
+    [],
+    """SELECT "date", country_name, rating FROM rating_view
+WHERE "date" = (SELECT max("date") FROM rating_view) AND rating > 0
+ORDER BY rating DESC, country_name LIMIT 10""",
+)
+RATING_HISTORY_SQL = _dash(
+    [],
+    "SELECT * FROM rating_view WHERE country_name IN ("
+    + ", ".join("'" + c + "'" for c in q.DEFAULT_HISTORY_COUNTRIES)
+    + ') ORDER BY "date", country_name',
+)
+RATED_COUNTRIES_SQL = _dash([], "SELECT DISTINCT country_name FROM rating_view ORDER BY 1")

@@ -22,7 +22,8 @@ from fixtura.operators.keys import dense_ids, row_ids
 from fixtura.operators.quality import TableRules, check_tables
 from fixtura.plans.dashboard import CALIBRATION_END, ERA_START, in_window
 from fixtura.plans.inputs import Feeds, read_feeds
-from fixtura.plans.ratings import rate_matches
+from fixtura.plans.ratings import rate_matches, rated_ctes
+from fixtura.sources.feeds import sql_with
 from fixtura.sources.warehouse import APPEND, REPLACE, Warehouse, new_run_id, warehouse_for
 
 NAME_LIMIT = 100
@@ -339,3 +340,32 @@ def run_match_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_rating_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving rating view over the star schema built from ``data_dir``."""
     return rating_view(build_star_schema(read_feeds(spark, data_dir)))
+
+
+# Reference SQL (DuckDB dialect).  Ids are open, so the views are stated on
+# names: the id round trip through the star schema is lossless.
+
+MATCH_VIEW_CTE = """match_view AS (
+  SELECT match_date, tournament AS tournament_name, home_team, away_team, home_team_score, away_team_score,
+         home_team_rating, away_team_rating FROM rated)"""
+RATING_VIEW_CTE = """rating_view AS (
+  SELECT "date", country AS country_name, rating FROM clean_ratings
+  WHERE "date" >= DATE '2000-01-01' AND "date" < DATE '2026-01-01')"""
+
+
+def view_ctes():
+    """Everything up to ``match_view`` and ``rating_view``."""
+    return rated_ctes() + [MATCH_VIEW_CTE, RATING_VIEW_CTE]
+
+
+MATCH_VIEW_SQL = sql_with(view_ctes(), "SELECT * FROM match_view")
+RATING_VIEW_SQL = sql_with(view_ctes(), "SELECT * FROM rating_view")
+MATCH_RATING_LOAD_SQL = sql_with(
+    view_ctes(),
+    """SELECT match_date, home_team, away_team, home_team_score, away_team_score, tournament AS tournament_name,
+       match_location,
+       CASE WHEN home_team_score > away_team_score THEN home_team
+            WHEN home_team_score < away_team_score THEN away_team END AS winner,
+       home_team_rating, away_team_rating
+FROM rated""",
+)

@@ -118,3 +118,31 @@ def read_ratings_feed_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS)
         F.col("_metadata.file_path").alias("source_file"),
     )
     return _null_tokens(raw, RATINGS_TEXT_COLUMNS, tokens)
+
+
+# Reference SQL (DuckDB dialect) over tables named match_feed, rating_feed and
+# name_fixes.  Query SQL elsewhere builds on these common table expressions.
+
+
+def sql_with(ctes, body: str) -> str:
+    """``WITH`` the given common table expressions, then ``body``."""
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+def _token_case(col: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f'CASE WHEN "{col}" IN ({tokens}) THEN NULL ELSE "{col}" END AS "{col}"'
+
+
+RESULTS_READ_CTE = (
+    "results_read AS (SELECT "
+    + ", ".join(_token_case(c) for c in RESULTS_TEXT_COLUMNS)
+    + ", received_at, source_file FROM match_feed)"
+)
+RATINGS_READ_CTE = (
+    "ratings_read AS (SELECT "
+    + ", ".join(_token_case(c) for c in RATINGS_TEXT_COLUMNS)
+    + ", received_at, source_file FROM rating_feed)"
+)
+READ_RESULTS_FEED_SQL = sql_with([RESULTS_READ_CTE], "SELECT * FROM results_read")
+READ_RATINGS_FEED_SQL = sql_with([RATINGS_READ_CTE], "SELECT * FROM ratings_read")

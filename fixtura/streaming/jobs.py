@@ -46,6 +46,8 @@ from fixtura.sources.feeds import (
     table_path,
 )
 from fixtura.sources.warehouse import APPEND, REPLACE, Warehouse, new_run_id, shared_work_dir
+from fixtura.operators.cleaning import mixed_date_sql
+from fixtura.sources.feeds import RESULTS_READ_CTE, sql_with
 
 # Stream sources -------------------------------------------------------------------
 
@@ -60,14 +62,19 @@ def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger,
 
 
 def results_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
+    null_tokens: bool = True,
 ) -> DataFrame:
     """The results feed as a stream of delivery files in folder ``path``, missing tokens already null.
 
-    ``file_glob`` restricts the folder to matching file names.
+    ``file_glob`` restricts the folder to matching file names; with
+    ``null_tokens=False`` the text stays exactly as delivered.
     """
     raw = _file_stream(spark, path, RESULTS_FEED_SCHEMA, max_files_per_trigger, file_glob)
-    return _null_tokens(raw, RESULTS_TEXT_COLUMNS, MISSING_TOKENS)
+    return _null_tokens(raw, RESULTS_TEXT_COLUMNS, MISSING_TOKENS) if null_tokens else raw
 
 
 def ratings_stream(
@@ -78,12 +85,12 @@ def ratings_stream(
     return _null_tokens(raw, RATINGS_TEXT_COLUMNS, MISSING_TOKENS)
 
 
-def _table_stream(spark: SparkSession, data_dir: str, table: str, make) -> DataFrame:
+def _table_stream(spark: SparkSession, data_dir: str, table: str, make, **options) -> DataFrame:
     """A stream over a stored table: its folder, or the data folder filtered to its single file."""
     path = table_path(data_dir, table)
     if os.path.isdir(path):
-        return make(spark, path)
-    return make(spark, data_dir, file_glob=os.path.basename(path))
+        return make(spark, path, **options)
+    return make(spark, data_dir, file_glob=os.path.basename(path), **options)
 
 
 @dataclass(frozen=True)
@@ -422,7 +429,8 @@ def run_stream_upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     place = _place(spark, data_dir, "distinct-lines")
     out = f"{place.warehouse.root}/distinct_lines"
-    keep_distinct_lines(spark, _table_stream(spark, data_dir, RESULTS_TABLE, results_stream), out, place.checkpoint)
+    raw = _table_stream(spark, data_dir, RESULTS_TABLE, results_stream, null_tokens=False)
+    keep_distinct_lines(spark, raw, out, place.checkpoint)
     return spark.read.schema(RESULTS_FEED_SCHEMA).parquet(out)
 
 
@@ -451,3 +459,20 @@ def run_stream_rate_with_late_ratings(spark: SparkSession, data_dir: str) -> Dat
         place,
     )
     return place.warehouse.read("rated_matches")
+
+
+# Reference SQL (DuckDB dialect) of the stream outputs without a batch twin.
+
+DISTINCT_FEED_LINES_SQL = "SELECT DISTINCT * FROM match_feed"
+
+_REASON_SQL = (
+    "CASE "
+    + " ".join(f"WHEN \"{c}\" IS NULL THEN 'missing:{c}'" for c in RESULTS_REQUIRED)
+    + f" WHEN {mixed_date_sql('\"date\"')} IS NULL THEN 'unreadable:date'"
+    + " WHEN TRY_CAST(home_score AS DOUBLE) IS NULL THEN 'unreadable:home_score'"
+    + " WHEN TRY_CAST(away_score AS DOUBLE) IS NULL THEN 'unreadable:away_score' END"
+)
+RESULTS_QUARANTINE_SQL = sql_with(
+    [RESULTS_READ_CTE],
+    f"SELECT * FROM (SELECT *, {_REASON_SQL} AS reason FROM results_read) WHERE reason IS NOT NULL",
+)
