@@ -119,8 +119,8 @@ def _lookup(df: DataFrame, dim: DataFrame, name_col: str, dim_name: str, dim_id:
     return df.join(side, df[name_col] == side[f"__{out_id}_name"], "left").drop(f"__{out_id}_name")
 
 
-def matches_table(rated: DataFrame, countries: DataFrame, tournaments: DataFrame) -> DataFrame:
-    """Match fact: rated matches with names replaced by dimension ids."""
+def matches_table(rated: DataFrame, countries: DataFrame, tournaments: DataFrame, first_id=1) -> DataFrame:
+    """Match fact: rated matches with names replaced by dimension ids; ids start at ``first_id``."""
     out = _lookup(rated, countries, "home_team", "country_name", "country_id", "home_team_id")
     out = _lookup(out, countries, "away_team", "country_name", "country_id", "away_team_id")
     out = _lookup(out, countries, "match_location", "country_name", "country_id", "location_country_id")
@@ -129,7 +129,7 @@ def matches_table(rated: DataFrame, countries: DataFrame, tournaments: DataFrame
         F.when(F.col("home_team_score") > F.col("away_team_score"), F.col("home_team_id"))
         .when(F.col("home_team_score") < F.col("away_team_score"), F.col("away_team_id"))
     )
-    return row_ids(out.withColumn("winner_id", winner), "match_id").select(*MATCHES_COLUMNS)
+    return row_ids(out.withColumn("winner_id", winner), "match_id", first_id).select(*MATCHES_COLUMNS)
 
 
 def ratings_table(clean_ratings: DataFrame, countries: DataFrame) -> DataFrame:
