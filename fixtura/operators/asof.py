@@ -39,12 +39,13 @@ def collapse_observations(
     key or time are dropped (null keys would otherwise match each other).
     """
     values = list(values)
+    present = obs.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(key, time)
+    if prefer is None and len(values) == 1:
+        # A plain max keeps the hash aggregate with map-side combining.
+        return present.agg(F.max(values[0]).alias(values[0]))
     order = prefer if prefer is not None else F.struct(*[F.col(v) for v in values])
-    return (
-        obs.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-        .groupBy(key, time)
-        .agg(F.max_by(F.struct(*[F.col(v) for v in values]), order).alias("__obs"))
-        .select(key, time, *[F.col(f"__obs.{v}").alias(v) for v in values])
+    return present.agg(F.max_by(F.struct(*[F.col(v) for v in values]), order).alias("__obs")).select(
+        key, time, *[F.col(f"__obs.{v}").alias(v) for v in values]
     )
 
 
@@ -111,18 +112,26 @@ def asof_attach(
     are never dropped or repeated.
     """
     collapsed = collapse_observations(observations, obs_key, obs_time, [value], prefer)
-    probe_parts = [
-        left.select(F.col(k).alias(obs_key), F.col(left_time).alias(obs_time)) for k in roles
-    ]
-    probes = probe_parts[0]
-    for p in probe_parts[1:]:
-        probes = probes.unionByName(p)
-    probes = probes.where(F.col(obs_key).isNotNull() & F.col(obs_time).isNotNull()).distinct()
+    # One scan of the left side yields the probes of every role.
+    probes = (
+        left.select(F.explode(F.array(*[F.col(k) for k in roles])).alias(obs_key), F.col(left_time).alias(obs_time))
+        .where(F.col(obs_key).isNotNull() & F.col(obs_time).isNotNull())
+        .distinct()
+    )
     resolved = resolve_asof(probes, collapsed, obs_key, obs_time, [value], inclusive)
 
+    # Every role joins the very same resolved plan, so Spark computes it once
+    # and reuses its exchange for the other roles.
     out = left
     for i, (k, out_name) in enumerate(roles.items()):
-        rk, rt = f"__k{i}", f"__t{i}"
-        side = resolved.select(F.col(obs_key).alias(rk), F.col(obs_time).alias(rt), F.col(value).alias(out_name))
-        out = out.join(side, (out[k] == side[rk]) & (out[left_time] == side[rt]), "left").drop(rk, rt)
+        l_alias, r_alias = f"__l{i}", f"__r{i}"
+        cols = out.columns
+        cond = (F.col(f"{l_alias}.{k}") == F.col(f"{r_alias}.{obs_key}")) & (
+            F.col(f"{l_alias}.{left_time}") == F.col(f"{r_alias}.{obs_time}")
+        )
+        out = (
+            out.alias(l_alias)
+            .join(resolved.alias(r_alias), cond, "left")
+            .select(*[F.col(f"{l_alias}.{c}").alias(c) for c in cols], F.col(f"{r_alias}.{value}").alias(out_name))
+        )
     return out

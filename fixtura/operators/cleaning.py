@@ -48,16 +48,14 @@ def any_null(columns) -> Column:
 
 
 def name_fix_lookup(fixes: DataFrame) -> DataFrame:
-    """One canonical name per alias.
+    """The usable rows of the name fixes (each alias occurs once in the table).
 
     The table is tiny and fixed; Spark's planner sees its file size and
     broadcasts it, falling back to a shuffle join if it ever grows past the
     broadcast threshold.
     """
-    return (
-        fixes.where(F.col("alias_name").isNotNull() & F.col("canonical_name").isNotNull())
-        .groupBy("alias_name")
-        .agg(F.min("canonical_name").alias("canonical_name"))
+    return fixes.where(F.col("alias_name").isNotNull() & F.col("canonical_name").isNotNull()).select(
+        "alias_name", "canonical_name"
     )
 
 

@@ -65,15 +65,28 @@ def _read_declared(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def spread_narrow_scan(df: DataFrame, keys) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the cluster has cores.
+
+    A feed delivered as one unsplittable file (a single Parquet row group)
+    would otherwise run all of its cleaning in one task.  Large inputs scan
+    as many splits and are returned unchanged, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys])
+
+
 def read_results_feed(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw results feed, all text, with missing tokens turned into null; repeats stay."""
-    raw = _read_declared(spark, path, RESULTS_FEED_SCHEMA)
+    raw = spread_narrow_scan(_read_declared(spark, path, RESULTS_FEED_SCHEMA), ARRIVAL_COLUMNS)
     return _null_tokens(raw, RESULTS_TEXT_COLUMNS, tokens)
 
 
 def read_ratings_feed(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw rating feed, all text, with missing tokens turned into null; repeats stay."""
-    raw = _read_declared(spark, path, RATING_FEED_SCHEMA)
+    raw = spread_narrow_scan(_read_declared(spark, path, RATING_FEED_SCHEMA), ARRIVAL_COLUMNS)
     return _null_tokens(raw, RATINGS_TEXT_COLUMNS, tokens)
 
 
