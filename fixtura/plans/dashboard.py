@@ -469,3 +469,32 @@ def rating_history(rating_view: DataFrame, countries=DEFAULT_HISTORY_COUNTRIES)
 def rated_countries(rating_view: DataFrame) -> DataFrame:
     """Distinct country names of the rating view, for the picker."""
     return rating_view.select("country_name").distinct().orderBy("country_name")
+
+
+# Team against team ---------------------------------------------------------------
+
+def head_to_head_record(match_view: DataFrame) -> DataFrame:
+    """Per unordered pair of teams: meetings, wins of each, draws, goals of each, first and last meeting.
+
+    ``team_a`` is the pair's name that sorts first (code point order).  Every
+    match counts, rated or not; partial aggregation combines a frequent pair
+    before the shuffle.
+    """
+    home, away = F.col("home_team"), F.col("away_team")
+    a_home = home <= away
+    a_goals = F.when(a_home, F.col("home_team_score")).otherwise(F.col("away_team_score"))
+    b_goals = F.when(a_home, F.col("away_team_score")).otherwise(F.col("home_team_score"))
+    return (
+        match_view.groupBy(F.least(home, away).alias("team_a"), F.greatest(home, away).alias("team_b"))
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.count_if(a_goals > b_goals).alias("team_a_wins"),
+            F.count_if(b_goals > a_goals).alias("team_b_wins"),
+            F.count_if(a_goals == b_goals).alias("draws"),
+            F.sum(a_goals).alias("team_a_goals"),
+            F.sum(b_goals).alias("team_b_goals"),
+            F.min("match_date").alias("first_match"),
+            F.max("match_date").alias("last_match"),
+        )
+        .orderBy("team_a", "team_b")
+    )

@@ -117,6 +117,10 @@ def run_rated_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.rated_countries(feed_rating_view(spark, data_dir))
 
 
+def run_head_to_head_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.head_to_head_record(feed_match_view(spark, data_dir))
+
+
 # Logistic calibration -------------------------------------------------------------
 
 def favorite_win_logistic(match_view: DataFrame) -> DataFrame:
@@ -357,3 +361,15 @@ RATING_HISTORY_SQL = _dash(
     + ') ORDER BY "date", country_name',
 )
 RATED_COUNTRIES_SQL = _dash([], "SELECT DISTINCT country_name FROM rating_view ORDER BY 1")
+HEAD_TO_HEAD_RECORD_SQL = _dash(
+    [
+        """pairs AS (SELECT least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS team_b,
+  CASE WHEN home_team <= away_team THEN home_team_score ELSE away_team_score END AS ag,
+  CASE WHEN home_team <= away_team THEN away_team_score ELSE home_team_score END AS bg, match_date FROM match_view)"""
+    ],
+    """SELECT team_a, team_b, CAST(count(*) AS BIGINT) AS matches, CAST(count_if(ag > bg) AS BIGINT) AS team_a_wins,
+       CAST(count_if(bg > ag) AS BIGINT) AS team_b_wins, CAST(count_if(ag = bg) AS BIGINT) AS draws,
+       CAST(sum(ag) AS BIGINT) AS team_a_goals, CAST(sum(bg) AS BIGINT) AS team_b_goals,
+       min(match_date) AS first_match, max(match_date) AS last_match
+FROM pairs GROUP BY team_a, team_b ORDER BY team_a, team_b""",
+)

@@ -260,23 +260,33 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def load_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str | None = None) -> StarSchema:
-    """Build, validate and publish the four tables; returns the published tables.
+def materialize_star_schema(feeds: Feeds) -> StarSchema:
+    """The four tables computed once and checkpointed in the shared folder.
 
-    Raises ``LoadRejected`` (publishing nothing) when any constraint fails.
+    Dimensions are materialized first and the facts are built from those
+    exact rows, so every id a fact carries exists in its dimension.  Checks
+    and writes then read the checkpointed rows instead of re-deriving them.
     """
-    run_id = run_id or new_run_id()
     clean_m = feeds.clean_results()
     clean_r = feeds.clean_ratings()
     countries = _materialize(countries_table(clean_m, clean_r))
     tournaments = _materialize(tournaments_table(clean_m))
     rated = rate_matches(clean_m, clean_r)
-    star = StarSchema(
+    return StarSchema(
         countries=countries,
         tournaments=tournaments,
         matches=_materialize(matches_table(rated, countries, tournaments)),
         ratings=_materialize(ratings_table(clean_r, countries)),
     )
+
+
+def load_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str | None = None) -> StarSchema:
+    """Build, validate and publish the four tables; returns the published tables.
+
+    Raises ``LoadRejected`` (publishing nothing) when any constraint fails.
+    """
+    run_id = run_id or new_run_id()
+    star = materialize_star_schema(feeds)
     violations = star_schema_check(star).collect()
     if violations:
         raise LoadRejected(violations)
@@ -329,7 +339,8 @@ def run_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_star_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_schema_check(build_star_schema(read_feeds(spark, data_dir)))
+    """Constraint violations of the star schema built from ``data_dir`` (materialized once)."""
+    return star_schema_check(materialize_star_schema(read_feeds(spark, data_dir)))
 
 
 def run_match_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ CASES = {
     "draw_rate_by_year": (serving.run_draw_rate_by_year, serving.DRAW_RATE_BY_YEAR_SQL),
     "draw_rate_by_tournament_year": (serving.run_draw_rate_by_tournament_year, serving.DRAW_RATE_BY_TOURNAMENT_YEAR_SQL),
     "rating_coverage_by_year": (serving.run_rating_coverage_by_year, serving.RATING_COVERAGE_BY_YEAR_SQL),
+    "head_to_head_record": (serving.run_head_to_head_record, serving.HEAD_TO_HEAD_RECORD_SQL),
     "rating_leaderboard": (serving.run_rating_leaderboard, serving.RATING_LEADERBOARD_SQL),
     "rating_history": (serving.run_rating_history, serving.RATING_HISTORY_SQL),
     "rated_countries": (serving.run_rated_countries, serving.RATED_COUNTRIES_SQL),
