@@ -14,17 +14,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fixtura.operators.keys import dense_ids, row_ids
+from fixtura.operators.lookup import broadcast_if_small
 from fixtura.operators.quality import TableRules, check_tables
 from fixtura.plans.dashboard import CALIBRATION_END, ERA_START, in_window
 from fixtura.plans.inputs import Feeds, read_feeds
 from fixtura.plans.ratings import rate_matches, rated_ctes
 from fixtura.sources.feeds import sql_with
-from fixtura.sources.warehouse import APPEND, REPLACE, Warehouse, new_run_id, warehouse_for
+from fixtura.sources.warehouse import REPLACE, Warehouse, ensure_checkpoint_dir, new_run_id, warehouse_for
 
 NAME_LIMIT = 100
 
@@ -257,6 +259,7 @@ class LoadRejected(RuntimeError):
 def _materialize(df: DataFrame) -> DataFrame:
     # A reliable checkpoint in the shared folder: the rows validated are the
     # rows written, and a lost executor never recomputes the as-of join.
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -267,17 +270,27 @@ def materialize_star_schema(feeds: Feeds) -> StarSchema:
     exact rows, so every id a fact carries exists in its dimension.  Checks
     and writes then read the checkpointed rows instead of re-deriving them.
     """
-    clean_m = feeds.clean_results()
-    clean_r = feeds.clean_ratings()
-    countries = _materialize(countries_table(clean_m, clean_r))
-    tournaments = _materialize(tournaments_table(clean_m))
-    rated = rate_matches(clean_m, clean_r)
-    return StarSchema(
-        countries=countries,
-        tournaments=tournaments,
-        matches=_materialize(matches_table(rated, countries, tournaments)),
-        ratings=_materialize(ratings_table(clean_r, countries)),
-    )
+    # The cleaned feeds feed all four tables; keep them for the duration of
+    # the build (a lost block is recomputed from its lineage).
+    clean_m = feeds.clean_results().persist(StorageLevel.MEMORY_AND_DISK)
+    clean_r = feeds.clean_ratings().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        countries = _materialize(countries_table(clean_m, clean_r))
+        tournaments = _materialize(tournaments_table(clean_m))
+        # Checkpointed tables carry no size statistics; count them instead.
+        countries_side = broadcast_if_small(countries)
+        tournaments_side = broadcast_if_small(tournaments)
+        rated = rate_matches(clean_m, clean_r)
+        star = StarSchema(
+            countries=countries,
+            tournaments=tournaments,
+            matches=_materialize(matches_table(rated, countries_side, tournaments_side)),
+            ratings=_materialize(ratings_table(clean_r, countries_side)),
+        )
+    finally:
+        clean_m.unpersist()
+        clean_r.unpersist()
+    return star
 
 
 def load_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str | None = None) -> StarSchema:

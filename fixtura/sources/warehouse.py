@@ -53,6 +53,12 @@ def shared_work_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when only the setting names it."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_work_dir(spark))
+
+
 def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 

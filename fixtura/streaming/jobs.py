@@ -394,8 +394,10 @@ def rate_with_late_ratings(
 
 
 def _place(spark: SparkSession, data_dir: str, job: str) -> StreamPlace:
+    """A new checkpoint and table folder for one replay of the feeds in ``data_dir``."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return StreamPlace.under(spark, os.path.join(shared_work_dir(spark), "fixtura", "streams", f"{job}-{digest}"))
+    folder = f"{job}-{digest}-{new_run_id()}"
+    return StreamPlace.under(spark, os.path.join(shared_work_dir(spark), "fixtura", "streams", folder))
 
 
 def _fixes(spark: SparkSession, data_dir: str) -> DataFrame:
