@@ -79,31 +79,54 @@ class Warehouse:
                 return None
             raise
 
-    def table_paths(self, name: str) -> list[str]:
-        """Folders that make up the committed state of a table, oldest first."""
+    def _paths_by_table(self, where=None) -> dict:
         log = self._log()
         if log is None:
-            return []
-        rows = (
-            log.where(F.col("table_name") == name)
-            .select("committed_at", "seq", "path", "mode", "token")
-            .orderBy("committed_at", "seq")
-            .collect()
-        )
-        paths: list[str] = []
+            return {}
+        if where is not None:
+            log = log.where(where)
+        rows = log.select("table_name", "committed_at", "seq", "path", "mode", "token").orderBy(
+            "committed_at", "seq"
+        ).collect()
+        paths: dict = {}
         seen_tokens: set = set()
         for r in rows:
             if r["token"] is not None:
                 # A retried batch commits its token again; only the first counts.
-                if r["token"] in seen_tokens:
+                key = (r["table_name"], r["token"])
+                if key in seen_tokens:
                     continue
-                seen_tokens.add(r["token"])
+                seen_tokens.add(key)
             if r["mode"] == REPLACE:
-                paths = [r["path"]]
+                paths[r["table_name"]] = [r["path"]]
             else:
-                paths.append(r["path"])
+                paths.setdefault(r["table_name"], []).append(r["path"])
         return paths
 
+    def table_paths(self, name: str) -> list[str]:
+        """Folders that make up the committed state of a table, oldest first."""
+        return self._paths_by_table(F.col("table_name") == name).get(name, [])
+
+    def partition_paths(self, name: str) -> dict:
+        """Committed folders of each partition ``name/<partition>`` of a partitioned table."""
+        prefix = f"{name}/"
+        found = self._paths_by_table(F.col("table_name").startswith(prefix))
+        return {t[len(prefix):]: p for t, p in found.items()}
+
+    def read_partitioned(self, name: str, schema: T.StructType | None = None, partitions=None) -> DataFrame | None:
+        """The union of a partitioned table's committed partitions (only ``partitions`` if given)."""
+        chosen = self.partition_paths(name)
+        if partitions is not None:
+            wanted = set(partitions)
+            chosen = {k: v for k, v in chosen.items() if k in wanted}
+        paths = [p for ps in chosen.values() for p in ps]
+        if not paths:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
     def tokens(self) -> set:
         """Every token committed so far (source files loaded, stream batches applied)."""
         log = self._log()

@@ -231,8 +231,7 @@ def _flatten_versions(df: DataFrame) -> DataFrame:
     )
 
 
-def _replace_keys(stored: DataFrame | None, changed: DataFrame) -> DataFrame:
-    fresh = _flatten_versions(changed)
+def _replace_keys(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
     if stored is None:
         return fresh
     # Null-safe key match: a stored row is replaced when its key changed.
@@ -240,15 +239,54 @@ def _replace_keys(stored: DataFrame | None, changed: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
+CURRENT_RESULTS = "current_results"
+
+
+def _merge_by_year(place: StreamPlace):
+    """foreachBatch: replace the changed match keys, rewriting only the years they fall in.
+
+    The table is stored as one partition per match year.  A batch reads the
+    partitions its keys touch, replaces those keys, and publishes the new
+    partitions in one commit, so the cost of a batch follows the years it
+    touches, not the size of the table.  Changed rows carry full values, so a
+    retried batch produces the same partitions.
+    """
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        wh = place.warehouse
+        fresh = _flatten_versions(changed).withColumn("match_year", F.year("match_date")).persist()
+        years = [str(r["match_year"]) for r in fresh.select("match_year").distinct().collect()]
+        if not years:
+            fresh.unpersist()
+            return
+        stored = wh.read_partitioned(CURRENT_RESULTS, partitions=[f"match_year={y}" for y in years])
+        if stored is not None:
+            stored = stored.withColumn("match_year", F.year("match_date"))
+        merged = _replace_keys(stored, fresh)
+        run_id = new_run_id()
+        path = f"{wh.root}/{CURRENT_RESULTS}/run={run_id}"
+        merged.write.mode("errorifexists").partitionBy("match_year").parquet(path)
+        entries = [(f"{CURRENT_RESULTS}/match_year={y}", f"{path}/match_year={y}", REPLACE) for y in years]
+        wh.commit(entries, run_id, token=f"{CURRENT_RESULTS}:{batch_id}")
+        fresh.unpersist()
+
+    return merge
+
+
 def keep_current_results(spark: SparkSession, results: DataFrame, fixes: DataFrame, place: StreamPlace, available_now=True):
     """Merge streamed results into the ``current_results`` table, one current version per match."""
     versions = stream_match_versions(results, fixes)
-    writer = versions.writeStream.outputMode("update").foreachBatch(
-        _merge_keyed(place, "current_results", list(MATCH_KEY), _replace_keys)
-    )
+    writer = versions.writeStream.outputMode("update").foreachBatch(_merge_by_year(place))
     return _run(writer, place.checkpoint, available_now)
 
 
+def read_current_results(place: StreamPlace) -> DataFrame:
+    """The merged table: every year partition published so far."""
+    return place.warehouse.read_partitioned(CURRENT_RESULTS).select(
+        *MATCH_KEY, "home_team_score", "away_team_score", "tournament", "match_location", "received_at", "deliveries"
+    )
+
+
 # Repeated lines ----------------------------------------------------------------------------
 
 
@@ -425,7 +463,7 @@ def run_stream_latest_rating_per_team(spark: SparkSession, data_dir: str) -> Dat
 def run_stream_upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     place = _place(spark, data_dir, "current-results")
     keep_current_results(spark, _table_stream(spark, data_dir, RESULTS_TABLE, results_stream), _fixes(spark, data_dir), place)
-    return place.warehouse.read("current_results")
+    return read_current_results(place)
 
 
 def run_stream_drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

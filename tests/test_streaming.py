@@ -57,7 +57,7 @@ def test_keyed_tables_equal_batch(spark, feeds_dir, tmp_path):
     place_m = jobs.StreamPlace.under(spark, str(tmp_path / "current"))
     jobs.keep_current_results(spark, jobs.results_stream(spark, os.path.join(root, "results"), 2), feeds.fixes, place_m)
     expected = reports.latest_result_per_match(feeds.clean_results(keep=("received_at",)))
-    assert rows_of(place_m.warehouse.read("current_results").select(*expected.columns)) == rows_of(expected)
+    assert rows_of(jobs.read_current_results(place_m).select(*expected.columns)) == rows_of(expected)
 
 
 def test_rated_and_quarantined_rows_equal_batch(spark, feeds_dir, tmp_path):
