@@ -359,13 +359,16 @@ def quarantine_results(spark: SparkSession, results: DataFrame, fixes: DataFrame
 # Matches revised by late ratings -------------------------------------------------------------
 
 
-def _flag_touched(df: DataFrame, touched: DataFrame) -> DataFrame:
-    """``__touched``: the home or the away team is in ``touched`` (one row out per row in)."""
-    h = touched.select(F.col("team").alias("__h"))
-    a = touched.select(F.col("team").alias("__a"))
-    out = df.join(h, df["home_team"] == h["__h"], "left")
-    out = out.join(a, out["away_team"] == a["__a"], "left")
-    return out.withColumn("__touched", F.col("__h").isNotNull() | F.col("__a").isNotNull()).drop("__h", "__a")
+SEEN_MATCHES = "seen_matches"
+SEEN_RATINGS = "seen_ratings"
+RATED_MATCHES = "rated_matches"
+
+
+def _write_by_year(wh: Warehouse, table: str, df: DataFrame, run_id: str, mode: str, years) -> list:
+    """Write ``df`` (with a ``match_year`` column) partitioned by year; commit entries for ``years``."""
+    path = f"{wh.root}/{table}/run={run_id}"
+    df.write.mode("errorifexists").partitionBy("match_year").parquet(path)
+    return [(f"{table}/match_year={y}", f"{path}/match_year={y}", mode) for y in years]
 
 
 def rate_with_late_ratings(
@@ -374,10 +377,12 @@ def rate_with_late_ratings(
     """Rate streamed matches against streamed ratings, revising matches a late rating changes.
 
     Both feeds stream into one query.  Each batch appends its cleaned rows to
-    ``seen_matches`` and ``seen_ratings``; matches of teams that received a
-    rating in the batch, and the batch's new matches, are re-rated against
-    every rating seen so far and replace their previous rows in
-    ``rated_matches``.  Other teams' rows are untouched.
+    ``seen_matches`` (one partition per match year) and ``seen_ratings``.  A
+    rating dated D can only change matches played on or after D, so the batch
+    re-rates the years of its new matches and every year from the earliest
+    date among its new ratings, against all ratings seen so far, and replaces
+    just those year partitions of ``rated_matches``.  Recent late ratings
+    therefore touch only recent years.
     """
     tagged = results.select(
         F.lit("results").alias("feed"),
@@ -390,8 +395,7 @@ def rate_with_late_ratings(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         wh = place.warehouse
-        token = f"batch:{batch_id}"
-        if wh.has_token(token):
+        if wh.has_token(f"batch:{batch_id}"):
             return
         batch = batch.persist()
         new_results = batch.where(F.col("feed") == "results").select(
@@ -400,34 +404,45 @@ def rate_with_late_ratings(
         new_ratings = batch.where(F.col("feed") == "ratings").select(
             F.from_json("payload", ratings_schema).alias("r")
         ).select("r.*")
-        new_m = clean_results(new_results, fixes)
-        new_r = clean_ratings(new_ratings, fixes)
+        new_m = clean_results(new_results, fixes).withColumn("match_year", F.year("match_date")).persist()
+        new_r = clean_ratings(new_ratings, fixes).persist()
+        new_years = {r["match_year"] for r in new_m.select("match_year").distinct().collect()}
+        earliest = new_r.select(F.min("date")).first()[0]
+
         run_id = new_run_id()
-        entries = [
-            ("seen_matches", wh.stage("seen_matches", new_m, run_id), APPEND),
-            ("seen_ratings", wh.stage("seen_ratings", new_r, run_id), APPEND),
-        ]
+        entries = _write_by_year(wh, SEEN_MATCHES, new_m, run_id, APPEND, sorted(new_years))
+        entries.append((SEEN_RATINGS, wh.stage(SEEN_RATINGS, new_r, run_id), APPEND))
         wh.commit(entries, run_id, token=f"seen:{batch_id}")
-        all_m = wh.read("seen_matches")
-        all_r = wh.read("seen_ratings")
-        touched = new_r.select(F.col("country").alias("team")).distinct()
-        if wh.has_table("rated_matches"):
-            prev = _flag_touched(wh.read("rated_matches"), touched)
-            keep = prev.where(~F.col("__touched")).drop("__touched")
-            redo = _flag_touched(all_m, touched).where(F.col("__touched")).drop("__touched")
-            fresh = _flag_touched(new_m, touched).where(~F.col("__touched")).drop("__touched")
-            rated = keep.unionByName(rate_matches(redo.unionByName(fresh), all_r))
-        else:
-            rated = rate_matches(all_m, all_r)
-        run_id2 = new_run_id()
-        path = wh.stage("rated_matches", rated, run_id2)
-        wh.commit([("rated_matches", path, REPLACE)], run_id2, token=token)
+
+        seen_years = {int(k.split("=", 1)[1]) for k in wh.partition_paths(SEEN_MATCHES)}
+        redo = set(new_years)
+        if earliest is not None:
+            redo |= {y for y in seen_years if y >= earliest.year}
+        if redo:
+            matches = wh.read_partitioned(SEEN_MATCHES, partitions=[f"match_year={y}" for y in sorted(redo)])
+            rated = rate_matches(matches, wh.read(SEEN_RATINGS)).withColumn("match_year", F.year("match_date"))
+            run_id2 = new_run_id()
+            wh.commit(
+                _write_by_year(wh, RATED_MATCHES, rated, run_id2, REPLACE, sorted(redo)),
+                run_id2,
+                token=f"batch:{batch_id}",
+            )
+        new_m.unpersist()
+        new_r.unpersist()
         batch.unpersist()
 
     writer = tagged.writeStream.foreachBatch(apply)
     return _run(writer, place.checkpoint, available_now)
 
 
+def read_rated_matches(place: StreamPlace) -> DataFrame:
+    """The revised rated matches: every year partition published so far."""
+    return place.warehouse.read_partitioned(RATED_MATCHES).select(
+        "match_date", "home_team", "away_team", "home_team_score", "away_team_score", "tournament",
+        "match_location", "match_winner", "home_team_rating", "away_team_rating",
+    )
+
+
 # Runners over a data folder ---------------------------------------------------------------
 
 
@@ -498,7 +513,7 @@ def run_stream_rate_with_late_ratings(spark: SparkSession, data_dir: str) -> Dat
         _fixes(spark, data_dir),
         place,
     )
-    return place.warehouse.read("rated_matches")
+    return read_rated_matches(place)
 
 
 # Reference SQL (DuckDB dialect) of the stream outputs without a batch twin.

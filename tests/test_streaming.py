@@ -88,7 +88,7 @@ def test_late_ratings_revise_matches(spark, feeds_dir, tmp_path):
         fixes,
         place,
     )
-    assert rows_of(place.warehouse.read("rated_matches")) == rows_of(ratings.run_rate_matches(spark, sf))
+    assert rows_of(jobs.read_rated_matches(place)) == rows_of(ratings.run_rate_matches(spark, sf))
 
 
 def test_repeated_lines_removed_once(spark, feeds_dir, tmp_path):
