@@ -2,9 +2,12 @@
 
 A single job that starts from the raw feeds computes the match view
 straight from the rated matches (the id round trip through the star schema
-is lossless) and the rating view straight from the cleaned ratings.  A
-dashboard that serves from a loaded warehouse passes the views of
-``fixtura.plans.star`` instead; the question functions are the same.
+is lossless) and the rating view straight from the cleaned ratings.  Each
+job narrows the matches to those its question keeps (date window, majors)
+before the as-of lookup, and questions that never read a rating skip the
+lookup altogether.  A dashboard that serves from a loaded warehouse passes
+the views of ``fixtura.plans.star`` instead; the question functions are the
+same.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixtura.operators.logistic import fit_logistic, grouped_trials
@@ -23,81 +26,150 @@ from fixtura.plans.star import match_view_from_rated, rating_view_from_clean, vi
 from fixtura.sources.feeds import sql_with
 
 
-def feed_match_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_match_view(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """The match view of the feeds in ``data_dir``, optionally only for matches passing ``where``.
+
+    ``where`` is a condition on cleaned match columns (``match_date``,
+    ``tournament``); it is applied before rating, so the as-of lookup only
+    runs for matches the question keeps.  Ratings always keep their full
+    history: a match in 2000 may need a rating from 1999.
+    """
     feeds = read_feeds(spark, data_dir)
-    return match_view_from_rated(rate_matches(feeds.clean_results(), feeds.clean_ratings()))
+    matches = feeds.clean_results()
+    if where is not None:
+        matches = matches.where(where)
+    return match_view_from_rated(rate_matches(matches, feeds.clean_ratings()))
+
+
+def feed_match_scores(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """The match view's rows without the rating columns, for questions that never read a rating.
+
+    Rating adds exactly one row per cleaned match, so these are the match
+    view's rows; skipping the lookup saves its shuffles.
+    """
+    matches = read_feeds(spark, data_dir).clean_results()
+    if where is not None:
+        matches = matches.where(where)
+    return matches.select(
+        "match_date",
+        F.col("tournament").alias("tournament_name"),
+        "home_team",
+        "away_team",
+        "home_team_score",
+        "away_team_score",
+    )
 
 
 def feed_rating_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_view_from_clean(read_feeds(spark, data_dir).clean_ratings())
 
 
+def _dates(start: str, end: str) -> Column:
+    return q.in_window("match_date", start, end)
+
+
+def _majors() -> Column:
+    return F.col("tournament").isin(*q.MAJOR_TOURNAMENTS)
+
+
+def _upset_rows() -> Column:
+    return _dates(q.ERA_START, q.UPSET_WINDOW_END)
+
+
+def _calibration_rows() -> Column:
+    return _dates(q.ERA_START, q.CALIBRATION_END) & (F.col("home_team_score") != F.col("away_team_score"))
+
+
+def _tournament_rows(tournament: str) -> Column | None:
+    return None if tournament == q.ALL_TOURNAMENTS else F.col("tournament") == F.lit(tournament)
+
+
+def _after_year(year: int) -> Column:
+    return F.col("match_date") >= F.lit(f"{year + 1:04d}-01-01").cast("date")
+
+
 def run_rated_match_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.rated_match_window(feed_match_view(spark, data_dir))
+    return q.rated_match_window(feed_match_view(spark, data_dir, _upset_rows()))
 
 
 def run_favorite_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.favorite_calibration(feed_match_view(spark, data_dir))
+    return q.favorite_calibration(feed_match_view(spark, data_dir, _calibration_rows()))
 
 
 def run_calibration_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.calibration_by_tournament(feed_match_view(spark, data_dir))
+    return q.calibration_by_tournament(feed_match_view(spark, data_dir, _calibration_rows()))
 
 
 def run_favorite_outcomes_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.favorite_outcomes_by_gap(feed_match_view(spark, data_dir))
+    rows = _dates(q.ERA_START, q.CALIBRATION_END)
+    return q.favorite_outcomes_by_gap(feed_match_view(spark, data_dir, rows))
 
 
 def run_match_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.match_favorites(q.rated_match_window(feed_match_view(spark, data_dir)))
+    return q.match_favorites(q.rated_match_window(feed_match_view(spark, data_dir, _upset_rows())))
+
+
+def _upset_window(spark: SparkSession, data_dir: str, tournament: str | None) -> DataFrame:
+    if tournament is None or tournament not in q.MAJOR_TOURNAMENTS:
+        rows = _upset_rows() & _majors()
+    else:
+        rows = _upset_rows() & (F.col("tournament") == F.lit(tournament))
+    return q.rated_match_window(feed_match_view(spark, data_dir, rows))
 
 
 def run_underdog_upsets(spark: SparkSession, data_dir: str, tournament: str = "FIFA World Cup") -> DataFrame:
-    return q.underdog_upsets(q.rated_match_window(feed_match_view(spark, data_dir)), tournament)
+    return q.underdog_upsets(_upset_window(spark, data_dir, tournament), tournament)
 
 
 def run_top_upsetters(spark: SparkSession, data_dir: str, tournament: str = "FIFA World Cup") -> DataFrame:
-    return q.top_upsetters(q.rated_match_window(feed_match_view(spark, data_dir)), tournament)
+    return q.top_upsetters(_upset_window(spark, data_dir, tournament), tournament)
 
 
 def run_upsets_by_major(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.upsets_by_major(q.rated_match_window(feed_match_view(spark, data_dir)))
+    return q.upsets_by_major(_upset_window(spark, data_dir, None))
 
 
 def run_tournament_competitiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.tournament_competitiveness(q.rated_match_window(feed_match_view(spark, data_dir)))
+    return q.tournament_competitiveness(_upset_window(spark, data_dir, None))
 
 
 def run_approx_median_gap_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.approx_median_gap_by_tournament(q.rated_match_window(feed_match_view(spark, data_dir)))
+    return q.approx_median_gap_by_tournament(_upset_window(spark, data_dir, None))
 
 
 def run_goals_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.goals_by_tournament(feed_match_view(spark, data_dir))
+    return q.goals_by_tournament(feed_match_scores(spark, data_dir, _majors()))
 
 
 def run_goals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.goals_by_year(feed_match_view(spark, data_dir))
+    return q.goals_by_year(feed_match_scores(spark, data_dir))
 
 
 def run_goal_margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.goal_margin_by_year(feed_match_view(spark, data_dir))
+    return q.goal_margin_by_year(feed_match_scores(spark, data_dir))
 
 
 def run_goal_trends(spark: SparkSession, data_dir: str, tournament: str = q.ALL_TOURNAMENTS) -> DataFrame:
-    return q.goal_trends(feed_match_view(spark, data_dir), tournament)
+    return q.goal_trends(feed_match_scores(spark, data_dir, _tournament_rows(tournament)), tournament)
 
 
 def run_goal_trends_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.goal_trends_by_tournament(feed_match_view(spark, data_dir))
+    return q.goal_trends_by_tournament(feed_match_scores(spark, data_dir))
 
 
 def run_draw_rate_by_year(spark: SparkSession, data_dir: str, tournament: str = q.ALL_TOURNAMENTS) -> DataFrame:
-    return q.draw_rate_by_year(feed_match_view(spark, data_dir), tournament)
+    rows = _after_year(q.FIRST_DRAW_YEAR_EXCLUDED)
+    only = _tournament_rows(tournament)
+    return q.draw_rate_by_year(feed_match_scores(spark, data_dir, rows if only is None else rows & only), tournament)
 
 
 def run_draw_rate_by_tournament_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.draw_rate_by_tournament_year(feed_match_view(spark, data_dir))
+    scores = feed_match_scores(spark, data_dir, _after_year(q.FIRST_DRAW_YEAR_EXCLUDED))
+    return q.draw_rate_by_tournament_year(scores)
+
+
+def run_head_to_head_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.head_to_head_record(feed_match_scores(spark, data_dir))
 
 
 def run_rating_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +189,6 @@ def run_rated_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.rated_countries(feed_rating_view(spark, data_dir))
 
 
-def run_head_to_head_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.head_to_head_record(feed_match_view(spark, data_dir))
-
-
 # Logistic calibration -------------------------------------------------------------
 
 def favorite_win_logistic(match_view: DataFrame) -> DataFrame:
@@ -143,7 +211,7 @@ def favorite_win_logistic(match_view: DataFrame) -> DataFrame:
 
 
 def run_favorite_win_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return favorite_win_logistic(feed_match_view(spark, data_dir))
+    return favorite_win_logistic(feed_match_view(spark, data_dir, _calibration_rows()))
 
 
 # Dashboard start-up -------------------------------------------------------------------
