@@ -53,7 +53,8 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _null_tokens(df: DataFrame, text_columns, tokens) -> DataFrame:
+def tokens_to_null(df: DataFrame, text_columns, tokens=MISSING_TOKENS) -> DataFrame:
+    """Every listed text column with whole-value missing tokens turned into null."""
     return df.select(
         *[missing_to_null(F.col(c), tokens).alias(c) if c in text_columns else F.col(c) for c in df.columns]
     )
@@ -81,13 +82,13 @@ def spread_narrow_scan(df: DataFrame, keys) -> DataFrame:
 def read_results_feed(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw results feed, all text, with missing tokens turned into null; repeats stay."""
     raw = spread_narrow_scan(_read_declared(spark, path, RESULTS_FEED_SCHEMA), ARRIVAL_COLUMNS)
-    return _null_tokens(raw, RESULTS_TEXT_COLUMNS, tokens)
+    return tokens_to_null(raw, RESULTS_TEXT_COLUMNS, tokens)
 
 
 def read_ratings_feed(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw rating feed, all text, with missing tokens turned into null; repeats stay."""
     raw = spread_narrow_scan(_read_declared(spark, path, RATING_FEED_SCHEMA), ARRIVAL_COLUMNS)
-    return _null_tokens(raw, RATINGS_TEXT_COLUMNS, tokens)
+    return tokens_to_null(raw, RATINGS_TEXT_COLUMNS, tokens)
 
 
 def read_name_fixes(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +120,7 @@ def read_results_feed_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS)
         F.localtimestamp().alias("received_at"),
         F.col("_metadata.file_path").alias("source_file"),
     )
-    return _null_tokens(raw, RESULTS_TEXT_COLUMNS, tokens)
+    return tokens_to_null(raw, RESULTS_TEXT_COLUMNS, tokens)
 
 
 def read_ratings_feed_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
@@ -130,7 +131,7 @@ def read_ratings_feed_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS)
         F.localtimestamp().alias("received_at"),
         F.col("_metadata.file_path").alias("source_file"),
     )
-    return _null_tokens(raw, RATINGS_TEXT_COLUMNS, tokens)
+    return tokens_to_null(raw, RATINGS_TEXT_COLUMNS, tokens)
 
 
 # Reference SQL (DuckDB dialect) over tables named match_feed, rating_feed and

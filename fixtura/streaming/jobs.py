@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from fixtura.functions.dates import parse_mixed_date
 from fixtura.functions.numbers import percent, round2
 from fixtura.functions.text import MISSING_TOKENS
-from fixtura.operators.cleaning import RESULTS_REQUIRED, clean_ratings, clean_results
+from fixtura.operators.cleaning import RESULTS_REQUIRED, clean_ratings, clean_results, mixed_date_sql
 from fixtura.plans.dashboard import FIRST_DRAW_YEAR_EXCLUDED, MIN_DRAW_YEAR_MATCHES
 from fixtura.plans.inputs import FIXES_TABLE, RATINGS_TABLE, RESULTS_TABLE
 from fixtura.plans.ratings import rate_matches
@@ -39,15 +39,15 @@ from fixtura.sources.feeds import (
     RATING_FEED_SCHEMA,
     RATINGS_TEXT_COLUMNS,
     RESULTS_FEED_SCHEMA,
+    RESULTS_READ_CTE,
     RESULTS_TEXT_COLUMNS,
-    _null_tokens,
+    tokens_to_null,
     read_name_fixes,
     read_ratings_feed,
+    sql_with,
     table_path,
 )
 from fixtura.sources.warehouse import APPEND, REPLACE, Warehouse, new_run_id, shared_work_dir
-from fixtura.operators.cleaning import mixed_date_sql
-from fixtura.sources.feeds import RESULTS_READ_CTE, sql_with
 
 # Stream sources -------------------------------------------------------------------
 
@@ -74,7 +74,7 @@ def results_stream(
     ``null_tokens=False`` the text stays exactly as delivered.
     """
     raw = _file_stream(spark, path, RESULTS_FEED_SCHEMA, max_files_per_trigger, file_glob)
-    return _null_tokens(raw, RESULTS_TEXT_COLUMNS, MISSING_TOKENS) if null_tokens else raw
+    return tokens_to_null(raw, RESULTS_TEXT_COLUMNS, MISSING_TOKENS) if null_tokens else raw
 
 
 def ratings_stream(
@@ -82,7 +82,7 @@ def ratings_stream(
 ) -> DataFrame:
     """The rating feed as a stream of delivery files in folder ``path``, missing tokens already null."""
     raw = _file_stream(spark, path, RATING_FEED_SCHEMA, max_files_per_trigger, file_glob)
-    return _null_tokens(raw, RATINGS_TEXT_COLUMNS, MISSING_TOKENS)
+    return tokens_to_null(raw, RATINGS_TEXT_COLUMNS, MISSING_TOKENS)
 
 
 def _table_stream(spark: SparkSession, data_dir: str, table: str, make, **options) -> DataFrame:
@@ -160,8 +160,8 @@ def goals_by_year_from_counts(counts: DataFrame) -> DataFrame:
 # Keyed tables -------------------------------------------------------------------------
 
 
-def _merge_keyed(place: StreamPlace, table: str, key_cols, newer):
-    """foreachBatch merging changed full-value rows into a table keyed by ``key_cols``.
+def _merge_keyed(place: StreamPlace, table: str, newer):
+    """foreachBatch merging changed full-value rows into a small keyed table.
 
     ``newer(stored, changed)`` returns the merged table from the stored rows
     and the changed rows of this batch.
@@ -207,7 +207,7 @@ def keep_latest_ratings(spark: SparkSession, ratings: DataFrame, fixes: DataFram
     """Upsert each team's current rating into the ``team_ratings`` table as observations stream in."""
     daily = stream_daily_ratings(ratings, fixes)
     writer = daily.writeStream.outputMode("update").foreachBatch(
-        _merge_keyed(place, "team_ratings", ["country"], _latest_per_country)
+        _merge_keyed(place, "team_ratings", _latest_per_country)
     )
     return _run(writer, place.checkpoint, available_now)
 

@@ -4,7 +4,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from fixtura.plans import dashboard as q
 from fixtura.plans import ratings, reports
