@@ -176,3 +176,18 @@ def test_name_normalization(spark, feed_dir):
     assert names["Northern Ireland"] == "Northern Ireland"
     assert names[f"United{NB}States"] == "United States"
     assert all(NB not in v for v in names.values())
+
+
+def test_window_bounds(spark, tmp_path):
+    # Made-up rows on both sides of the upset window's end and of the draw chart's first year.
+    ratings_rows = [("1900-01-01", "A", "1500", "0"), ("1900-01-01", "B", "1800", "0")]
+    results = [
+        ("2026-02-28", "A", "B", "1", "0", "FIFA World Cup", None, "A", "FALSE"),
+        ("2026-03-01", "A", "B", "1", "0", "FIFA World Cup", None, "A", "FALSE"),
+    ]
+    results += [("1903-05-01", "A", "B", "1", "1", "Friendly", None, "A", "FALSE")] * 10
+    results += [("1904-05-01", "A", "B", "1", "1", "Friendly", None, "A", "FALSE")] * 10
+    folder = write_feeds(str(tmp_path / "bounds"), results, ratings_rows, [])
+    window = rows_of(serving.run_rated_match_window(spark, folder).select("match_date"))
+    assert (D(2026, 2, 28),) in window and (D(2026, 3, 1),) not in window
+    assert rows_of(serving.run_draw_rate_by_year(spark, folder)) == [(1904, 10, 10, 100.0)]
