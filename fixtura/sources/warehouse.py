@@ -23,7 +23,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -70,6 +69,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_dir = f"{self.root}/_commits"
+        self._cached = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -79,18 +79,32 @@ class Warehouse:
                 return None
             raise
 
-    def _paths_by_table(self, where=None) -> dict:
-        log = self._log()
-        if log is None:
-            return {}
-        if where is not None:
-            log = log.where(where)
-        rows = log.select("table_name", "committed_at", "seq", "path", "mode", "token").orderBy(
-            "committed_at", "seq"
-        ).collect()
+    def _records(self) -> list:
+        """The commit records in commit order, read once and kept until this object commits.
+
+        The log holds one small record per published table version, so it
+        stays small; another writer's commits are seen after ``refresh()``.
+        """
+        if self._cached is None:
+            log = self._log()
+            self._cached = (
+                []
+                if log is None
+                else log.select("table_name", "committed_at", "seq", "path", "mode", "token")
+                .orderBy("committed_at", "seq")
+                .collect()
+            )
+        return self._cached
+
+    def refresh(self) -> None:
+        self._cached = None
+
+    def _paths_by_table(self, keep=None) -> dict:
         paths: dict = {}
         seen_tokens: set = set()
-        for r in rows:
+        for r in self._records():
+            if keep is not None and not keep(r["table_name"]):
+                continue
             if r["token"] is not None:
                 # A retried batch commits its token again; only the first counts.
                 key = (r["table_name"], r["token"])
@@ -105,12 +119,12 @@ class Warehouse:
 
     def table_paths(self, name: str) -> list[str]:
         """Folders that make up the committed state of a table, oldest first."""
-        return self._paths_by_table(F.col("table_name") == name).get(name, [])
+        return self._paths_by_table(lambda t: t == name).get(name, [])
 
     def partition_paths(self, name: str) -> dict:
         """Committed folders of each partition ``name/<partition>`` of a partitioned table."""
         prefix = f"{name}/"
-        found = self._paths_by_table(F.col("table_name").startswith(prefix))
+        found = self._paths_by_table(lambda t: t.startswith(prefix))
         return {t[len(prefix):]: p for t, p in found.items()}
 
     def read_partitioned(self, name: str, schema: T.StructType | None = None, partitions=None) -> DataFrame | None:
@@ -129,16 +143,10 @@ class Warehouse:
 
     def tokens(self) -> set:
         """Every token committed so far (source files loaded, stream batches applied)."""
-        log = self._log()
-        if log is None:
-            return set()
-        return {r["token"] for r in log.where(F.col("token").isNotNull()).select("token").distinct().collect()}
+        return {r["token"] for r in self._records() if r["token"] is not None}
 
     def has_token(self, token: str) -> bool:
-        log = self._log()
-        if log is None:
-            return False
-        return log.where(F.col("token") == token).limit(1).count() > 0
+        return token in self.tokens()
 
     def has_table(self, name: str) -> bool:
         return bool(self.table_paths(name))
@@ -172,6 +180,7 @@ class Warehouse:
             .write.mode("append")
             .json(self.log_dir)
         )
+        self._cached = None
 
 
 def warehouse_for(spark: SparkSession, name: str) -> Warehouse:
