@@ -245,6 +245,18 @@ def named_matches(star: StarSchema) -> DataFrame:
     )
 
 
+def register_views(star: StarSchema, prefix: str = "") -> list[str]:
+    """Register the four tables and both serving views as temporary views for ``spark.sql``.
+
+    Names are ``countries``, ``tournaments``, ``matches``, ``ratings``,
+    ``match_view`` and ``rating_view``, each with ``prefix`` in front.
+    """
+    views = dict(star.as_dict(), match_view=match_view(star), rating_view=rating_view(star))
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in views]
+
+
 # The load job ----------------------------------------------------------------------
 
 class LoadRejected(RuntimeError):

@@ -101,3 +101,15 @@ def test_incremental_append_matches_full_load(spark, sf, tmp_path):
     assert rows_of(star.named_matches(loaded)) == rows_of(_named_rated(spark, sf))
     assert set(ids_after_first) <= set(rows_of(loaded.countries))
     assert star.star_schema_check(loaded).count() == 0
+
+
+def test_sql_over_registered_views(spark, sf, tmp_path):
+    loaded = star.load_star_schema(read_feeds(spark, sf), Warehouse(spark, str(tmp_path / "wh")))
+    names = star.register_views(loaded, prefix="t_")
+    assert "t_match_view" in names
+    got = spark.sql(
+        "SELECT count(*) AS n FROM t_matches m JOIN t_countries c ON m.home_team_id = c.country_id"
+    ).first()["n"]
+    assert got == loaded.matches.count()
+    view_rows = spark.sql("SELECT * FROM t_match_view")
+    assert rows_of(view_rows) == rows_of(star.match_view_from_rated(ratings.run_rate_matches(spark, sf)))
