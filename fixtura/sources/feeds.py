@@ -73,8 +73,12 @@ def spread_narrow_scan(df: DataFrame, keys) -> DataFrame:
     would otherwise run all of its cleaning in one task.  Large inputs scan
     as many splits and are returned unchanged, so they pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as planned
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *[F.col(k) for k in keys])
 
