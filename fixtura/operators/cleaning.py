@@ -143,7 +143,7 @@ def clean_ratings(ratings_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
     return fixed.select(*CLEAN_RATINGS_COLUMNS, *keep)
 
 
-# Reference SQL (DuckDB dialect) of the cleaning steps.
+# Equivalent DuckDB SQL of the cleaning steps.
 
 _MIXED_DATE_SQL = (
     "CAST(coalesce(try_strptime({c}, '%Y-%m-%d'), try_strptime({c}, '%m/%d/%Y'), "

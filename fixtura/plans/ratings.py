@@ -209,7 +209,7 @@ def run_rating_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_change_audit(read_feeds(spark, data_dir).clean_ratings(keep=("change",)))
 
 
-# Reference SQL (DuckDB dialect); DuckDB's native ASOF join is an independent
+# Equivalent DuckDB SQL; DuckDB's native ASOF join is an independent
 # implementation of the same lookup.
 
 

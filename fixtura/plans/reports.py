@@ -188,7 +188,7 @@ def run_latest_result_per_match(spark: SparkSession, data_dir: str) -> DataFrame
     return latest_result_per_match(read_feeds(spark, data_dir).clean_results(keep=("received_at",)))
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent DuckDB SQL.
 
 NORMALIZE_TEAM_NAMES_SQL = sql_with(
     [

@@ -255,7 +255,7 @@ def run_dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_snapshot(feed_match_view(spark, data_dir), feed_rating_view(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) of the dashboard questions, over the views of
+# Equivalent DuckDB SQL of the dashboard questions, over the views of
 # ``fixtura.plans.star``.  round_even(x * 100, 0) / 100 is the same
 # halves-to-even rounding as ``round2``.
 

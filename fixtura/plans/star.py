@@ -378,7 +378,7 @@ def run_rating_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_view(build_star_schema(read_feeds(spark, data_dir)))
 
 
-# Reference SQL (DuckDB dialect).  Ids are open, so the views are stated on
+# Equivalent DuckDB SQL.  Ids are open, so the views are stated on
 # names: the id round trip through the star schema is lossless.
 
 MATCH_VIEW_CTE = """match_view AS (

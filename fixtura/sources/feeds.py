@@ -138,7 +138,7 @@ def read_ratings_feed_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS)
     return tokens_to_null(raw, RATINGS_TEXT_COLUMNS, tokens)
 
 
-# Reference SQL (DuckDB dialect) over tables named match_feed, rating_feed and
+# Equivalent DuckDB SQL over tables named match_feed, rating_feed and
 # name_fixes.  Query SQL elsewhere builds on these common table expressions.
 
 

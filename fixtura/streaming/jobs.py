@@ -516,7 +516,7 @@ def run_stream_rate_with_late_ratings(spark: SparkSession, data_dir: str) -> Dat
     return read_rated_matches(place)
 
 
-# Reference SQL (DuckDB dialect) of the stream outputs without a batch twin.
+# Equivalent DuckDB SQL of the stream outputs without a batch twin.
 
 DISTINCT_FEED_LINES_SQL = "SELECT DISTINCT * FROM match_feed"
 

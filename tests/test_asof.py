@@ -1,4 +1,4 @@
-"""The as-of lookup against a brute-force reference on generated rows."""
+"""The as-of lookup against a brute-force version on generated rows."""
 
 import datetime as dt
 import random

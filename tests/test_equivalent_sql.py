@@ -1,4 +1,4 @@
-"""Each batch job against its DuckDB reference SQL, on the small tables and on the odd ones."""
+"""Each batch job against its equivalent DuckDB SQL, on the small tables and on the odd ones."""
 
 import os
 
@@ -72,7 +72,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, folder, name):
+def test_job_equals_equivalent_sql(spark, folder, name):
     path, con = folder
     job, sql = CASES[name]
     got = job(spark, path)
