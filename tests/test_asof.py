@@ -67,3 +67,19 @@ def test_two_roles_keep_row_count(spark):
     got = asof_attach(left, obs, {"home": "hr", "away": "ar"}, "day", "country", "date", "rating")
     assert got.count() == 200
     assert got.where((F.col("day") < F.lit("1990-01-05").cast("date")) & F.col("hr").isNotNull()).count() == 0
+
+
+def test_hot_team_is_collapsed_to_its_days(spark):
+    # One made-up team plays a third of all matches, on only 30 distinct days.
+    base = dt.date(2000, 1, 1)
+    rows = [(i, "hot" if i % 3 == 0 else f"t{i % 50}", "x", base + dt.timedelta(days=i % 30)) for i in range(30000)]
+    left = spark.createDataFrame(rows, "i int, home string, away string, day date").repartition(8)
+    obs = spark.createDataFrame(
+        [("hot", base + dt.timedelta(days=d), 1000 + d) for d in range(0, 30, 7)], "country string, date date, rating int"
+    )
+    got = asof_attach(left, obs, {"home": "hr", "away": "ar"}, "day", "country", "date", "rating")
+    assert got.count() == 30000
+    hot = got.where(F.col("home") == "hot").groupBy("day").agg(F.countDistinct("hr").alias("n"))
+    assert hot.where(F.col("n") != 1).count() == 0
+    probes = left.select(F.explode(F.array("home", "away")).alias("country"), F.col("day").alias("date")).distinct()
+    assert probes.where(F.col("country") == "hot").count() == 30
