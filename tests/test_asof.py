@@ -70,7 +70,7 @@ def test_two_roles_keep_row_count(spark):
 
 
 def test_hot_team_is_collapsed_to_its_days(spark):
-    # One made-up team plays a third of all matches, on only 30 distinct days.
+    # One made-up team plays a third of all matches, on a handful of distinct days.
     base = dt.date(2000, 1, 1)
     rows = [(i, "hot" if i % 3 == 0 else f"t{i % 50}", "x", base + dt.timedelta(days=i % 30)) for i in range(30000)]
     left = spark.createDataFrame(rows, "i int, home string, away string, day date").repartition(8)
@@ -82,4 +82,5 @@ def test_hot_team_is_collapsed_to_its_days(spark):
     hot = got.where(F.col("home") == "hot").groupBy("day").agg(F.countDistinct("hr").alias("n"))
     assert hot.where(F.col("n") != 1).count() == 0
     probes = left.select(F.explode(F.array("home", "away")).alias("country"), F.col("day").alias("date")).distinct()
-    assert probes.where(F.col("country") == "hot").count() == 30
+    hot_days = {d for (_, home, _, d) in rows if home == "hot"}
+    assert probes.where(F.col("country") == "hot").count() == len(hot_days)
