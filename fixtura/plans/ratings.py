@@ -186,26 +186,32 @@ def run_rate_matches_strictly_before(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_daily_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per team and day from the rating feed of ``data_dir``."""
     return daily_team_ratings(read_feeds(spark, data_dir).clean_ratings())
 
 
 def run_current_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's latest rating from the rating feed of ``data_dir``."""
     return current_team_ratings(read_feeds(spark, data_dir).clean_ratings())
 
 
 def run_ratings_on_date(spark: SparkSession, data_dir: str, on_date="2025-12-31") -> DataFrame:
+    """Every team's as-of rating on ``on_date`` from the rating feed of ``data_dir``."""
     return ratings_on_date(read_feeds(spark, data_dir).clean_ratings(), on_date)
 
 
 def run_year_end_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest as-of ratings on every 31 December."""
     return year_end_top10(read_feeds(spark, data_dir).clean_ratings())
 
 
 def run_monthly_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's as-of rating at each month end since its first rating."""
     return monthly_team_ratings(read_feeds(spark, data_dir).clean_ratings())
 
 
 def run_rating_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating row with its change recomputed from the team's previous rating day."""
     return rating_change_audit(read_feeds(spark, data_dir).clean_ratings(keep=("change",)))
 
 

@@ -145,46 +145,56 @@ def latest_result_per_match(clean_matches_received: DataFrame) -> DataFrame:
 # Runners ------------------------------------------------------------------------------
 
 def run_read_results_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw results feed of ``data_dir`` as text, missing tokens as null."""
     return read_feeds(spark, data_dir).results
 
 
 def run_read_ratings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rating feed of ``data_dir`` as text, missing tokens as null."""
     return read_feeds(spark, data_dir).ratings
 
 
 def run_clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, repaired match rows of ``data_dir``."""
     return read_feeds(spark, data_dir).clean_results()
 
 
 def run_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, repaired rating rows of ``data_dir``."""
     return read_feeds(spark, data_dir).clean_ratings()
 
 
 def run_normalize_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw team or venue spelling with its cleaned name and cell count."""
     f = read_feeds(spark, data_dir)
     return normalize_team_names(f.results, f.ratings, f.fixes)
 
 
 def run_parse_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw date text with the day it denotes."""
     f = read_feeds(spark, data_dir)
     return parse_feed_dates(f.results, f.ratings)
 
 
 def run_dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows cleaning drops, per feed and first missing field."""
     f = read_feeds(spark, data_dir)
     return dropped_rows_report(f.results, f.ratings)
 
 
 def run_feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file: rows, kept rows, repeats, first and last arrival."""
     return feed_file_audit(read_feeds(spark, data_dir).results)
 
 
 def run_unrated_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team names of cleaned matches that never occur among rated countries."""
     f = read_feeds(spark, data_dir)
     return unrated_team_names(f.clean_results(), f.clean_ratings())
 
 
 def run_latest_result_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current version per match key with its delivery count."""
     return latest_result_per_match(read_feeds(spark, data_dir).clean_results(keep=("received_at",)))
 
 

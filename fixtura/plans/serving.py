@@ -89,23 +89,28 @@ def _after_year(year: int) -> Column:
 
 
 def run_rated_match_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated matches of 2000 to February 2026."""
     return q.rated_match_window(feed_match_view(spark, data_dir, _upset_rows()))
 
 
 def run_favorite_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favorite win rate in decisive rated matches per gap bin."""
     return q.favorite_calibration(feed_match_view(spark, data_dir, _calibration_rows()))
 
 
 def run_calibration_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favorite win rate per tournament and gap bin."""
     return q.calibration_by_tournament(feed_match_view(spark, data_dir, _calibration_rows()))
 
 
 def run_favorite_outcomes_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favorite wins, draws and losses per gap bin."""
     rows = _dates(q.ERA_START, q.CALIBRATION_END)
     return q.favorite_outcomes_by_gap(feed_match_view(spark, data_dir, rows))
 
 
 def run_match_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated match of the upset window with favorite, underdog and upset flags."""
     return q.match_favorites(q.rated_match_window(feed_match_view(spark, data_dir, _upset_rows())))
 
 
@@ -118,74 +123,91 @@ def _upset_window(spark: SparkSession, data_dir: str, tournament: str | None) ->
 
 
 def run_underdog_upsets(spark: SparkSession, data_dir: str, tournament: str = "FIFA World Cup") -> DataFrame:
+    """Upset rates of underdogs in one major (any other name: all six)."""
     return q.underdog_upsets(_upset_window(spark, data_dir, tournament), tournament)
 
 
 def run_top_upsetters(spark: SparkSession, data_dir: str, tournament: str = "FIFA World Cup") -> DataFrame:
+    """The five highest non-zero upset rates for one tournament choice."""
     return q.top_upsetters(_upset_window(spark, data_dir, tournament), tournament)
 
 
 def run_upsets_by_major(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upset tables of all six majors at once."""
     return q.upsets_by_major(_upset_window(spark, data_dir, None))
 
 
 def run_tournament_competitiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median rating gap per major."""
     return q.tournament_competitiveness(_upset_window(spark, data_dir, None))
 
 
 def run_approx_median_gap_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based median rating gap per major."""
     return q.approx_median_gap_by_tournament(_upset_window(spark, data_dir, None))
 
 
 def run_goals_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total goals per major."""
     return q.goals_by_tournament(feed_match_scores(spark, data_dir, _majors()))
 
 
 def run_goals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total goals per year."""
     return q.goals_by_year(feed_match_scores(spark, data_dir))
 
 
 def run_goal_margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute goal difference per year."""
     return q.goal_margin_by_year(feed_match_scores(spark, data_dir))
 
 
 def run_goal_trends(spark: SparkSession, data_dir: str, tournament: str = q.ALL_TOURNAMENTS) -> DataFrame:
+    """Yearly goals and margins for one tournament choice, in long form."""
     return q.goal_trends(feed_match_scores(spark, data_dir, _tournament_rows(tournament)), tournament)
 
 
 def run_goal_trends_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly goals and margins for every chart choice, in long form."""
     return q.goal_trends_by_tournament(feed_match_scores(spark, data_dir))
 
 
 def run_draw_rate_by_year(spark: SparkSession, data_dir: str, tournament: str = q.ALL_TOURNAMENTS) -> DataFrame:
+    """Yearly draw share for one tournament choice."""
     rows = _after_year(q.FIRST_DRAW_YEAR_EXCLUDED)
     only = _tournament_rows(tournament)
     return q.draw_rate_by_year(feed_match_scores(spark, data_dir, rows if only is None else rows & only), tournament)
 
 
 def run_draw_rate_by_tournament_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly draw share for every chart choice."""
     scores = feed_match_scores(spark, data_dir, _after_year(q.FIRST_DRAW_YEAR_EXCLUDED))
     return q.draw_rate_by_tournament_year(scores)
 
 
 def run_head_to_head_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meetings, wins, draws and goals per pair of teams."""
     return q.head_to_head_record(feed_match_scores(spark, data_dir))
 
 
 def run_rating_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how many matches found home, away and both ratings."""
     feeds = read_feeds(spark, data_dir)
     return q.rating_coverage_by_year(rate_matches(feeds.clean_results(), feeds.clean_ratings()))
 
 
 def run_rating_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten positive ratings on the rating view's latest date."""
     return q.rating_leaderboard(feed_rating_view(spark, data_dir))
 
 
 def run_rating_history(spark: SparkSession, data_dir: str, countries=q.DEFAULT_HISTORY_COUNTRIES) -> DataFrame:
+    """Rating view rows of the chosen countries."""
     return q.rating_history(feed_rating_view(spark, data_dir), countries)
 
 
 def run_rated_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct country names of the rating view."""
     return q.rated_countries(feed_rating_view(spark, data_dir))
 
 
@@ -211,6 +233,7 @@ def favorite_win_logistic(match_view: DataFrame) -> DataFrame:
 
 
 def run_favorite_win_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic fit of the favorite's win probability on the rating gap."""
     return favorite_win_logistic(feed_match_view(spark, data_dir, _calibration_rows()))
 
 
@@ -252,6 +275,7 @@ def dashboard_snapshot(match_view: DataFrame, rating_view: DataFrame) -> DataFra
 
 
 def run_dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four start-up charts in one long table."""
     return dashboard_snapshot(feed_match_view(spark, data_dir), feed_rating_view(spark, data_dir))
 
 

@@ -348,18 +348,22 @@ def run_match_rating_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_countries_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country dimension built from ``data_dir``."""
     return build_star_schema(read_feeds(spark, data_dir)).countries
 
 
 def run_tournaments_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tournament dimension built from ``data_dir``."""
     return tournaments_table(read_feeds(spark, data_dir).clean_results())
 
 
 def run_matches_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match fact table built from ``data_dir``."""
     return build_star_schema(read_feeds(spark, data_dir)).matches
 
 
 def run_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating fact table built from ``data_dir``."""
     return build_star_schema(read_feeds(spark, data_dir)).ratings
 
 

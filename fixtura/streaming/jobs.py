@@ -458,30 +458,35 @@ def _fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_draw_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the results feed as a stream; the running yearly draw table."""
     place = _place(spark, data_dir, "year-counts")
     keep_year_counts(spark, _table_stream(spark, data_dir, RESULTS_TABLE, results_stream), _fixes(spark, data_dir), place)
     return draw_rate_from_counts(place.warehouse.read("year_counts"))
 
 
 def run_stream_goals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the results feed as a stream; the running yearly goals table."""
     place = _place(spark, data_dir, "year-counts")
     keep_year_counts(spark, _table_stream(spark, data_dir, RESULTS_TABLE, results_stream), _fixes(spark, data_dir), place)
     return goals_by_year_from_counts(place.warehouse.read("year_counts"))
 
 
 def run_stream_latest_rating_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the rating feed as a stream; each team's current rating."""
     place = _place(spark, data_dir, "team-ratings")
     keep_latest_ratings(spark, _table_stream(spark, data_dir, RATINGS_TABLE, ratings_stream), _fixes(spark, data_dir), place)
     return place.warehouse.read("team_ratings")
 
 
 def run_stream_upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the results feed as a stream; one current version per match."""
     place = _place(spark, data_dir, "current-results")
     keep_current_results(spark, _table_stream(spark, data_dir, RESULTS_TABLE, results_stream), _fixes(spark, data_dir), place)
     return read_current_results(place)
 
 
 def run_stream_drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the results feed as a stream; each distinct line once."""
     place = _place(spark, data_dir, "distinct-lines")
     out = f"{place.warehouse.root}/distinct_lines"
     raw = _table_stream(spark, data_dir, RESULTS_TABLE, results_stream, null_tokens=False)
@@ -490,6 +495,7 @@ def run_stream_drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_stream_rate_new_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the results feed as a stream; rated matches appended per batch."""
     place = _place(spark, data_dir, "rate-new-results")
     ratings = read_ratings_feed(spark, table_path(data_dir, RATINGS_TABLE))
     rate_new_results(
@@ -499,12 +505,14 @@ def run_stream_rate_new_results(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_stream_results_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the results feed as a stream; the quarantined rows with reasons."""
     place = _place(spark, data_dir, "quarantine")
     quarantine_results(spark, _table_stream(spark, data_dir, RESULTS_TABLE, results_stream), _fixes(spark, data_dir), place)
     return place.warehouse.read("quarantine")
 
 
 def run_stream_rate_with_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both feeds as one stream; matches revised as late ratings arrive."""
     place = _place(spark, data_dir, "late-ratings")
     rate_with_late_ratings(
         spark,
