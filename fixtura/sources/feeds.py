@@ -72,6 +72,8 @@ def spread_narrow_scan(df: DataFrame, keys) -> DataFrame:
     A feed delivered as one unsplittable file (a single Parquet row group)
     would otherwise run all of its cleaning in one task.  Large inputs scan
     as many splits and are returned unchanged, so they pay no extra shuffle.
+    The feeds hash on ``date``, which every cleaning job reads anyway, so the
+    spread does not widen the columns read.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -85,13 +87,13 @@ def spread_narrow_scan(df: DataFrame, keys) -> DataFrame:
 
 def read_results_feed(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw results feed, all text, with missing tokens turned into null; repeats stay."""
-    raw = spread_narrow_scan(_read_declared(spark, path, RESULTS_FEED_SCHEMA), ARRIVAL_COLUMNS)
+    raw = spread_narrow_scan(_read_declared(spark, path, RESULTS_FEED_SCHEMA), ("date",))
     return tokens_to_null(raw, RESULTS_TEXT_COLUMNS, tokens)
 
 
 def read_ratings_feed(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw rating feed, all text, with missing tokens turned into null; repeats stay."""
-    raw = spread_narrow_scan(_read_declared(spark, path, RATING_FEED_SCHEMA), ARRIVAL_COLUMNS)
+    raw = spread_narrow_scan(_read_declared(spark, path, RATING_FEED_SCHEMA), ("date",))
     return tokens_to_null(raw, RATINGS_TEXT_COLUMNS, tokens)
 
 
