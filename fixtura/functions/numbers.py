@@ -14,7 +14,8 @@ def whole_number(col: Column | str, what: str = "number", strict: bool = True) -
     """Read text as a number and truncate it toward zero ('2.0' is 2, '1650.9' is 1650).
 
     Null stays null.  Text that is not a number fails the job when ``strict``
-    (a bad score must not load silently); otherwise it becomes null.
+    (a bad score must not load silently); otherwise it becomes null, and so do
+    numbers that no int holds.
     """
     c = _col(col)
     as_double = c.try_cast("double")
@@ -25,7 +26,7 @@ def whole_number(col: Column | str, what: str = "number", strict: bool = True) -
                 F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c)).cast("double"),
             )
         )
-    return as_double.cast("int")
+    return as_double.cast("int") if strict else as_double.try_cast("int")
 
 
 def round2(col: Column | str) -> Column:

@@ -22,7 +22,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixtura.functions.dates import require_date
+from fixtura.functions.dates import parse_mixed_date, require_date
 from fixtura.functions.numbers import whole_number
 from fixtura.functions.text import repair_spaces
 
@@ -78,6 +78,15 @@ def apply_name_fixes(df: DataFrame, fixes: DataFrame, columns) -> DataFrame:
     return out
 
 
+def readable(col: str, parsed: Column, what: str) -> Column:
+    """True, or a failure of the job for text that ``parsed`` could not read.
+
+    For use in a filter, which stays in the plan when nothing reads the column.
+    """
+    fail = F.raise_error(F.concat(F.lit(f"unreadable {what}: "), F.col(col))).cast("boolean")
+    return F.when(F.col(col).isNull() | parsed.isNotNull(), F.lit(True)).otherwise(fail)
+
+
 def clean_results(results_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFrame:
     """Typed match rows from the raw results feed.
 
@@ -94,7 +103,11 @@ def clean_results(results_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
         repair_spaces("country").alias("country"),
         *[F.col(k) for k in keep],
     )
-    complete = repaired.where(~any_null(RESULTS_REQUIRED))
+    complete = repaired.where(~any_null(RESULTS_REQUIRED)).where(
+        readable("date", parse_mixed_date("date"), "date")
+        & readable("home_score", whole_number("home_score", strict=False), "home score")
+        & readable("away_score", whole_number("away_score", strict=False), "away score")
+    )
     typed = complete.select(
         require_date("date").alias("match_date"),
         "home_team",
@@ -132,7 +145,10 @@ def clean_ratings(ratings_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
         F.col("rating"),
         *[F.col(k) for k in keep],
     )
-    complete = repaired.where(~any_null(RATINGS_REQUIRED))
+    complete = repaired.where(~any_null(RATINGS_REQUIRED)).where(
+        readable("date", parse_mixed_date("date"), "date")
+        & readable("rating", whole_number("rating", strict=False), "rating")
+    )
     typed = complete.select(
         require_date("date").alias("date"),
         F.col("team").alias("country"),

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class NotConverged(ArithmeticError):
+    """The likelihood has no finite maximum, or the steps did not reach it."""
+
+
 def grouped_trials(df: DataFrame, feature, label) -> DataFrame:
     """(x, n, k): per distinct feature value, the row count and the number of positive labels."""
     return df.groupBy(feature.alias("x")).agg(
@@ -23,7 +27,10 @@ def grouped_trials(df: DataFrame, feature, label) -> DataFrame:
 
 
 def fit_logistic(grouped: DataFrame, max_iter: int = 50, tol: float = 1e-12) -> tuple[float, float]:
-    """Maximum-likelihood (intercept, slope) of P(y=1) = 1 / (1 + exp(-(a + b x)))."""
+    """Maximum-likelihood (intercept, slope) of P(y=1) = 1 / (1 + exp(-(a + b x))).
+
+    Not-a-number for both without rows; ``NotConverged`` if there is no maximum.
+    """
     a, b = 0.0, 0.0
     for _ in range(max_iter):
         eta = F.lit(a) + F.lit(b) * F.col("x")
@@ -40,11 +47,11 @@ def fit_logistic(grouped: DataFrame, max_iter: int = 50, tol: float = 1e-12) ->
         if s is None or s["haa"] is None:
             return float("nan"), float("nan")
         det = s["haa"] * s["hbb"] - s["hab"] ** 2
-        if det == 0 or math.isnan(det):
+        if not det > 1e-12 * s["haa"] * s["hbb"] or math.isinf(det):
             break
         da = (s["hbb"] * s["ga"] - s["hab"] * s["gb"]) / det
         db = (s["haa"] * s["gb"] - s["hab"] * s["ga"]) / det
         a, b = a + da, b + db
         if max(abs(da), abs(db)) < tol * (1.0 + max(abs(a), abs(b))):
-            break
-    return a, b
+            return a, b
+    raise NotConverged("no finite maximum was reached: the label may be separable by the feature, or the feature constant")

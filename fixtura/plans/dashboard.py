@@ -256,6 +256,55 @@ def top_upsetters(
     ).limit(k)
 
 
+def rating_gap_drift_by_year(rated_window: DataFrame) -> DataFrame:
+    """Matches and exact median rating gap per calendar year."""
+    per_year = rated_window.groupBy(F.year("match_date").alias("year"))
+    return per_year.agg(F.count(F.lit(1)).alias("matches"), F.median(rating_gap()).alias("median_elo_gap")).orderBy("year")
+
+
+def tournament_overperformance(rated_window: DataFrame) -> DataFrame:
+    """Per major and team: points won (a draw is half of one), points its ratings led one to expect, and the difference."""
+    def side(own: str, other: str) -> Column:
+        score, against = F.col(f"{own}_team_score"), F.col(f"{other}_team_score")
+        gap = F.col(f"{other}_team_rating") - F.col(f"{own}_team_rating")
+        return F.struct(
+            F.col(f"{own}_team").alias("team_name"),
+            F.when(score > against, 1.0).when(score == against, 0.5).otherwise(0.0).alias("point"),
+            (1 / (1 + F.pow(F.lit(10.0), gap / 400))).alias("expected"),
+        )
+
+    sides = major_only(rated_window).select("tournament_name", F.explode(F.array(side("home", "away"), side("away", "home"))).alias("s"))
+    return (
+        sides.groupBy("tournament_name", F.col("s.team_name").alias("team_name"))
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.sum("s.point").alias("points"),
+            round2(F.sum("s.expected")).alias("expected_points"),
+            round2(F.sum("s.point") - F.sum("s.expected")).alias("surplus"),
+        )
+        .orderBy("tournament_name", "team_name")
+    )
+
+
+def favorite_win_rate_by_venue(match_view: DataFrame) -> DataFrame:
+    """Favorite win rate in decisive rated matches by where the favorite played.
+
+    ``neutral`` is the feed's text: only 'true' and 'false', in any case, are
+    known; matches with any other are counted as of unknown venue.
+    """
+    flag = F.lower("neutral")
+    venue = (
+        F.when(flag == "true", "neutral")
+        .when(flag == "false", F.when(F.col("home_team_rating") > F.col("away_team_rating"), "home").otherwise("away"))
+        .otherwise("unknown")
+    )
+    decisive = decisive_rated_era(match_view).where(rating_gap() > 0)
+    counted = decisive.groupBy(venue.alias("venue")).agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if(favorite_won()).alias("fav_wins")
+    )
+    return counted.withColumn("fav_win_pct", percent("fav_wins", "matches")).orderBy("venue")
+
+
 def upsets_by_major(
     rated_window: DataFrame,
     min_matches: int = MIN_UNDERDOG_MATCHES,

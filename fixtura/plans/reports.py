@@ -22,8 +22,17 @@ from fixtura.operators.cleaning import (
     clean_ctes,
     mixed_date_sql,
 )
-from fixtura.plans.inputs import read_feeds
-from fixtura.sources.feeds import RATINGS_READ_CTE, RESULTS_READ_CTE, RESULTS_TEXT_COLUMNS, sql_with
+from fixtura.plans.inputs import RESULTS_TABLE, read_feeds
+from fixtura.sources.feeds import (
+    RATINGS_READ_CTE,
+    RESULTS_READ_CTE,
+    RESULTS_TEXT_COLUMNS,
+    read_results_feed,
+    read_text_sql,
+    sql_with,
+    table_path,
+    tokens_to_null,
+)
 
 
 def normalize_team_names(results_feed: DataFrame, ratings_feed: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -76,9 +85,12 @@ def feed_file_audit(results_feed: DataFrame) -> DataFrame:
 
     Repeats are counted by grouping identical rows first (nulls compare
     equal), so a file made mostly of one repeated line is combined map-side.
+    ``results_feed`` holds the text as delivered: lines that write a missing
+    value in different ways are no repeats of each other.
     """
     cols = results_feed.columns
     lines = results_feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    lines = tokens_to_null(lines, RESULTS_TEXT_COLUMNS)
     kept = ~any_null(RESULTS_REQUIRED)
     return (
         lines.groupBy("source_file")
@@ -184,7 +196,7 @@ def run_dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery file: rows, kept rows, repeats, first and last arrival."""
-    return feed_file_audit(read_feeds(spark, data_dir).results)
+    return feed_file_audit(read_results_feed(spark, table_path(data_dir, RESULTS_TABLE), tokens=()))
 
 
 def run_unrated_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,9 +251,9 @@ GROUP BY ALL ORDER BY 1, 2""",
 )
 _FEED_COLUMNS = ", ".join(f'"{c}"' for c in RESULTS_TEXT_COLUMNS) + ", received_at, source_file"
 FEED_FILE_AUDIT_SQL = sql_with(
-    [RESULTS_READ_CTE, f"lines AS (SELECT {_FEED_COLUMNS}, count(*) AS copies FROM results_read GROUP BY ALL)"],
+    [f"lines AS (SELECT {_FEED_COLUMNS}, count(*) AS copies FROM match_feed GROUP BY ALL)"],
     f"""SELECT source_file, CAST(sum(copies) AS BIGINT) AS "rows",
-       CAST(sum(CASE WHEN {_any_null_sql(RESULTS_REQUIRED)} THEN 0 ELSE copies END) AS BIGINT) AS kept,
+       CAST(sum(CASE WHEN {" OR ".join(f"{read_text_sql(c)} IS NULL" for c in RESULTS_REQUIRED)} THEN 0 ELSE copies END) AS BIGINT) AS kept,
        CAST(sum(copies) - count(*) AS BIGINT) AS repeats,
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM lines GROUP BY source_file ORDER BY source_file""",

@@ -122,14 +122,35 @@ def _upset_window(spark: SparkSession, data_dir: str, tournament: str | None) ->
     return q.rated_match_window(feed_match_view(spark, data_dir, rows))
 
 
-def run_underdog_upsets(spark: SparkSession, data_dir: str, tournament: str = "FIFA World Cup") -> DataFrame:
-    """Upset rates of underdogs in one major (any other name: all six)."""
-    return q.underdog_upsets(_upset_window(spark, data_dir, tournament), tournament)
+def run_underdog_upsets(spark: SparkSession, data_dir: str, tournament: str = "FIFA World Cup", **limits: int) -> DataFrame:
+    """Upset rates of underdogs in one major (any other name: all six).
+
+    ``limits`` may set ``min_matches``, ``loss_gap`` and ``draw_gap``.
+    """
+    return q.underdog_upsets(_upset_window(spark, data_dir, tournament), tournament, **limits)
+
+
+def run_top_upsetters(spark: SparkSession, data_dir: str, tournament: str = "FIFA World Cup", **limits: int) -> DataFrame:
+    """The five highest non-zero upset rates for one tournament choice; ``limits`` as for ``run_underdog_upsets``, and ``k``."""
+    return q.top_upsetters(_upset_window(spark, data_dir, tournament), tournament, **limits)
 
 
-def run_top_upsetters(spark: SparkSession, data_dir: str, tournament: str = "FIFA World Cup") -> DataFrame:
-    """The five highest non-zero upset rates for one tournament choice."""
-    return q.top_upsetters(_upset_window(spark, data_dir, tournament), tournament)
+def run_rating_gap_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median rating gap of rated matches per year: whether fixtures became more even."""
+    return q.rating_gap_drift_by_year(q.rated_match_window(feed_match_view(spark, data_dir, _upset_rows())))
+
+
+def run_tournament_overperformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of each team in each major against what its ratings led one to expect."""
+    return q.tournament_overperformance(_upset_window(spark, data_dir, None))
+
+
+def run_favorite_win_rate_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the higher-rated team wins decisive matches at home, away and on neutral ground."""
+    feeds = read_feeds(spark, data_dir)
+    matches = feeds.clean_results(keep=("neutral",)).where(q.in_window("match_date", q.ERA_START, q.CALIBRATION_END))
+    view = match_view_from_rated(rate_matches(matches, feeds.clean_ratings()), keep=("neutral",))
+    return q.favorite_win_rate_by_venue(view)
 
 
 def run_upsets_by_major(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,6 +410,28 @@ TOURNAMENT_COMPETITIVENESS_SQL = _dash(
     f"""SELECT tournament_name, CAST(count(*) AS BIGINT) AS matches, {_r2(f"median({_GAP})")} AS median_elo_gap
 FROM rated_window WHERE tournament_name IN ({_MAJORS_SQL}) GROUP BY tournament_name ORDER BY median_elo_gap""",
 )
+RATING_GAP_DRIFT_BY_YEAR_SQL = _dash(
+    [_WINDOW_CTE],
+    f"""SELECT CAST(year(match_date) AS INTEGER) AS "year", CAST(count(*) AS BIGINT) AS matches,
+       CAST(median({_GAP}) AS DOUBLE) AS median_elo_gap
+FROM rated_window GROUP BY 1 ORDER BY 1""",
+)
+TOURNAMENT_OVERPERFORMANCE_SQL = _dash(
+    [
+        _WINDOW_CTE,
+        """sides AS (
+  SELECT tournament_name, home_team AS team_name, home_team_score AS own, away_team_score AS other,
+         home_team_rating AS own_rating, away_team_rating AS other_rating FROM rated_window
+  UNION ALL SELECT tournament_name, away_team, away_team_score, home_team_score, away_team_rating, home_team_rating
+  FROM rated_window)""",
+        """scored AS (
+  SELECT *, CASE WHEN own > other THEN 1.0 WHEN own = other THEN 0.5 ELSE 0.0 END::DOUBLE AS point,
+         1 / (1 + pow(10, (other_rating - own_rating) / 400.0)) AS expected FROM sides)""",
+    ],
+    f"""SELECT tournament_name, team_name, CAST(count(*) AS BIGINT) AS matches, sum(point) AS points,
+       {_r2("sum(expected)")} AS expected_points, {_r2("sum(point) - sum(expected)")} AS surplus
+FROM scored WHERE tournament_name IN ({_MAJORS_SQL}) GROUP BY ALL ORDER BY 1, 2""",
+)
 GOALS_BY_TOURNAMENT_SQL = _dash(
     [],
     f"""SELECT tournament_name, {_r2("avg(home_team_score + away_team_score)")} AS avg_goals

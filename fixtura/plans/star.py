@@ -25,7 +25,7 @@ from fixtura.operators.quality import TableRules, check_tables
 from fixtura.plans.dashboard import CALIBRATION_END, ERA_START, in_window
 from fixtura.plans.inputs import Feeds, read_feeds
 from fixtura.plans.ratings import rate_matches, rated_ctes
-from fixtura.sources.feeds import sql_with
+from fixtura.sources.feeds import read_ratings_feed_csv, read_results_feed_csv, sql_with
 from fixtura.sources.warehouse import REPLACE, Warehouse, ensure_checkpoint_dir, new_run_id, warehouse_for
 
 NAME_LIMIT = 100
@@ -183,8 +183,8 @@ def match_view(star: StarSchema) -> DataFrame:
     )
 
 
-def match_view_from_rated(rated: DataFrame) -> DataFrame:
-    """The match view computed straight from rated matches.
+def match_view_from_rated(rated: DataFrame, keep=()) -> DataFrame:
+    """The match view computed straight from rated matches, with the columns ``keep`` besides.
 
     Replacing names by ids and back is lossless, so this equals ``match_view``
     of the loaded schema; single-pass jobs that start from the raw feeds use
@@ -199,6 +199,7 @@ def match_view_from_rated(rated: DataFrame) -> DataFrame:
         "away_team_score",
         "home_team_rating",
         "away_team_rating",
+        *keep,
     )
 
 
@@ -322,6 +323,21 @@ def load_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str | None = No
     return read_star_schema(warehouse)
 
 
+def load_csv_files(spark: SparkSession, results_path: str, ratings_path: str, fixes: DataFrame, warehouse: Warehouse) -> StarSchema:
+    """Load headed CSV files of results and ratings as ``load_star_schema`` loads the stored feeds.
+
+    A path names a file or a folder of files whose headers agree.
+    """
+    results = stage_feed(read_results_feed_csv(spark, results_path))
+    return load_star_schema(Feeds(results, stage_feed(read_ratings_feed_csv(spark, ratings_path)), fixes), warehouse)
+
+
+def stage_feed(feed: DataFrame) -> DataFrame:
+    """A feed parsed once; the load reads it several times."""
+    ensure_checkpoint_dir(feed.sparkSession)
+    return feed.checkpoint()
+
+
 def read_star_schema(warehouse: Warehouse) -> StarSchema:
     """The committed tables of a warehouse."""
     return StarSchema(
@@ -340,31 +356,37 @@ def _warehouse_name(data_dir: str, purpose: str) -> str:
     return f"{purpose}-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
 
 
+def _loaded(spark: SparkSession, data_dir: str) -> StarSchema:
+    return load_star_schema(read_feeds(spark, data_dir), warehouse_for(spark, _warehouse_name(data_dir, "star")))
+
+
 def run_match_rating_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds of ``data_dir`` into a warehouse in the shared folder; the loaded matches by name."""
-    wh = warehouse_for(spark, _warehouse_name(data_dir, "star"))
-    star = load_star_schema(read_feeds(spark, data_dir), wh)
-    return named_matches(star)
+    return named_matches(_loaded(spark, data_dir))
+
+
+# One table's ids mean something only beside the others', so loading a table
+# replaces all four in one commit; each job returns its own as written.
 
 
 def run_countries_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country dimension built from ``data_dir``."""
-    return build_star_schema(read_feeds(spark, data_dir)).countries
+    """Load the feeds of ``data_dir``; the country dimension as written."""
+    return _loaded(spark, data_dir).countries
 
 
 def run_tournaments_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tournament dimension built from ``data_dir``."""
-    return tournaments_table(read_feeds(spark, data_dir).clean_results())
+    """Load the feeds of ``data_dir``; the tournament dimension as written."""
+    return _loaded(spark, data_dir).tournaments
 
 
 def run_matches_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match fact table built from ``data_dir``."""
-    return build_star_schema(read_feeds(spark, data_dir)).matches
+    """Load the feeds of ``data_dir``; the match fact table as written."""
+    return _loaded(spark, data_dir).matches
 
 
 def run_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating fact table built from ``data_dir``."""
-    return build_star_schema(read_feeds(spark, data_dir)).ratings
+    """Load the feeds of ``data_dir``; the rating fact table as written."""
+    return _loaded(spark, data_dir).ratings
 
 
 def run_star_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,13 +395,14 @@ def run_star_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_match_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving match view over the star schema built from ``data_dir``."""
-    return match_view(build_star_schema(read_feeds(spark, data_dir)))
+    """The serving match view of the feeds in ``data_dir``."""
+    feeds = read_feeds(spark, data_dir)
+    return match_view_from_rated(rate_matches(feeds.clean_results(), feeds.clean_ratings()))
 
 
 def run_rating_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving rating view over the star schema built from ``data_dir``."""
-    return rating_view(build_star_schema(read_feeds(spark, data_dir)))
+    """The serving rating view of the feeds in ``data_dir``."""
+    return rating_view_from_clean(read_feeds(spark, data_dir).clean_ratings())
 
 
 # Equivalent DuckDB SQL.  Ids are open, so the views are stated on

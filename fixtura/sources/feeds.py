@@ -66,34 +66,15 @@ def _read_declared(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def spread_narrow_scan(df: DataFrame, keys) -> DataFrame:
-    """Hash-spread a scan that yields fewer splits than the cluster has cores.
-
-    A feed delivered as one unsplittable file (a single Parquet row group)
-    would otherwise run all of its cleaning in one task.  Large inputs scan
-    as many splits and are returned unchanged, so they pay no extra shuffle.
-    The feeds hash on ``date``, which every cleaning job reads anyway, so the
-    spread does not widen the columns read.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as planned
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *[F.col(k) for k in keys])
-
-
 def read_results_feed(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw results feed, all text, with missing tokens turned into null; repeats stay."""
-    raw = spread_narrow_scan(_read_declared(spark, path, RESULTS_FEED_SCHEMA), ("date",))
+    raw = _read_declared(spark, path, RESULTS_FEED_SCHEMA)
     return tokens_to_null(raw, RESULTS_TEXT_COLUMNS, tokens)
 
 
 def read_ratings_feed(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw rating feed, all text, with missing tokens turned into null; repeats stay."""
-    raw = spread_narrow_scan(_read_declared(spark, path, RATING_FEED_SCHEMA), ("date",))
+    raw = _read_declared(spark, path, RATING_FEED_SCHEMA)
     return tokens_to_null(raw, RATINGS_TEXT_COLUMNS, tokens)
 
 
@@ -103,15 +84,9 @@ def read_name_fixes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, columns) -> DataFrame:
-    schema = T.StructType([T.StructField(c, _TEXT, True) for c in columns])
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
+    """The named columns of headed CSV files, as text; quoted values may hold line breaks and spaces at their ends."""
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("mode", "FAILFAST")
+    return reader.csv(path).select(*columns, "_metadata.file_path")
 
 
 def read_results_feed_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
@@ -124,7 +99,7 @@ def read_results_feed_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS)
     raw = raw.select(
         *RESULTS_TEXT_COLUMNS,
         F.localtimestamp().alias("received_at"),
-        F.col("_metadata.file_path").alias("source_file"),
+        F.col("file_path").alias("source_file"),
     )
     return tokens_to_null(raw, RESULTS_TEXT_COLUMNS, tokens)
 
@@ -135,7 +110,7 @@ def read_ratings_feed_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS)
     raw = raw.select(
         *RATINGS_TEXT_COLUMNS,
         F.localtimestamp().alias("received_at"),
-        F.col("_metadata.file_path").alias("source_file"),
+        F.col("file_path").alias("source_file"),
     )
     return tokens_to_null(raw, RATINGS_TEXT_COLUMNS, tokens)
 
@@ -149,19 +124,20 @@ def sql_with(ctes, body: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
-def _token_case(col: str) -> str:
+def read_text_sql(col: str) -> str:
+    """A feed column as text, null for missing tokens."""
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-    return f'CASE WHEN "{col}" IN ({tokens}) THEN NULL ELSE "{col}" END AS "{col}"'
+    return f'CASE WHEN "{col}" IN ({tokens}) THEN NULL ELSE "{col}" END'
 
 
 RESULTS_READ_CTE = (
     "results_read AS (SELECT "
-    + ", ".join(_token_case(c) for c in RESULTS_TEXT_COLUMNS)
+    + ", ".join(f'{read_text_sql(c)} AS "{c}"' for c in RESULTS_TEXT_COLUMNS)
     + ", received_at, source_file FROM match_feed)"
 )
 RATINGS_READ_CTE = (
     "ratings_read AS (SELECT "
-    + ", ".join(_token_case(c) for c in RATINGS_TEXT_COLUMNS)
+    + ", ".join(f'{read_text_sql(c)} AS "{c}"' for c in RATINGS_TEXT_COLUMNS)
     + ", received_at, source_file FROM rating_feed)"
 )
 READ_RESULTS_FEED_SQL = sql_with([RESULTS_READ_CTE], "SELECT * FROM results_read")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixtura.functions.dates import parse_mixed_date
-from fixtura.functions.numbers import percent, round2
+from fixtura.functions.numbers import percent, round2, whole_number
 from fixtura.functions.text import MISSING_TOKENS
 from fixtura.operators.cleaning import RESULTS_REQUIRED, clean_ratings, clean_results, mixed_date_sql
 from fixtura.plans.dashboard import FIRST_DRAW_YEAR_EXCLUDED, MIN_DRAW_YEAR_MATCHES
@@ -39,15 +39,14 @@ from fixtura.sources.feeds import (
     RATING_FEED_SCHEMA,
     RATINGS_TEXT_COLUMNS,
     RESULTS_FEED_SCHEMA,
-    RESULTS_READ_CTE,
     RESULTS_TEXT_COLUMNS,
+    read_text_sql,
     tokens_to_null,
     read_name_fixes,
     read_ratings_feed,
-    sql_with,
     table_path,
 )
-from fixtura.sources.warehouse import APPEND, REPLACE, Warehouse, new_run_id, shared_work_dir
+from fixtura.sources.warehouse import APPEND, REPLACE, Warehouse, ensure_checkpoint_dir, new_run_id, shared_work_dir
 
 # Stream sources -------------------------------------------------------------------
 
@@ -86,9 +85,14 @@ def ratings_stream(
 
 
 def _table_stream(spark: SparkSession, data_dir: str, table: str, make, **options) -> DataFrame:
-    """A stream over a stored table: its folder, or the data folder filtered to its single file."""
+    """A stream over a stored table: its folder, or the data folder filtered to its single file.
+
+    The path's own file system says which it is, so the feeds can lie in any
+    store that Spark reads; a missing path fails here.
+    """
     path = table_path(data_dir, table)
-    if os.path.isdir(path):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
         return make(spark, path, **options)
     return make(spark, data_dir, file_glob=os.path.basename(path), **options)
 
@@ -321,7 +325,9 @@ def _publish_appends(place: StreamPlace, build):
 
 def rate_new_results(spark: SparkSession, results: DataFrame, ratings: DataFrame, fixes: DataFrame, place: StreamPlace, available_now=True):
     """Append each batch of cleaned results, rated against all cleaned ratings, to ``rated_matches``."""
-    clean_r = clean_ratings(ratings, fixes)
+    # Computed once before the stream starts, not in every batch.
+    ensure_checkpoint_dir(spark)
+    clean_r = clean_ratings(ratings, fixes).checkpoint()
 
     def build(batch: DataFrame) -> dict:
         return {"rated_matches": rate_matches(clean_results(batch, fixes), clean_r)}
@@ -334,7 +340,7 @@ def quarantine_reason(df: DataFrame) -> F.Column:
     """Why a raw result row cannot be loaded, or null when it can."""
     reason = None
     for c in reversed(("date", "home_score", "away_score")):
-        unreadable = parse_mixed_date(c).isNull() if c == "date" else F.col(c).try_cast("double").isNull()
+        unreadable = parse_mixed_date(c).isNull() if c == "date" else whole_number(c, strict=False).isNull()
         reason = F.when(unreadable, F.lit(f"unreadable:{c}")).otherwise(reason if reason is not None else F.lit(None))
     for c in reversed(RESULTS_REQUIRED):
         reason = F.when(F.col(c).isNull(), F.lit(f"missing:{c}")).otherwise(reason)
@@ -342,11 +348,17 @@ def quarantine_reason(df: DataFrame) -> F.Column:
 
 
 def split_quarantine(batch: DataFrame, fixes: DataFrame) -> dict:
-    """{'quarantine': raw rows with a reason, 'clean_results': the rest, cleaned}."""
-    tagged = batch.withColumn("reason", quarantine_reason(batch))
+    """{'quarantine': raw rows with a reason, 'clean_results': the rest, cleaned}.
+
+    ``batch`` holds the text as delivered.  Missing tokens decide the reason as
+    nulls do, and the quarantined rows keep them.
+    """
+    raw = F.struct(*batch.columns)
+    read = tokens_to_null(batch.withColumn("raw", raw), RESULTS_TEXT_COLUMNS)
+    tagged = read.withColumn("reason", quarantine_reason(read))
     return {
-        "quarantine": tagged.where(F.col("reason").isNotNull()),
-        "clean_results": clean_results(tagged.where(F.col("reason").isNull()).drop("reason"), fixes),
+        "quarantine": tagged.where(F.col("reason").isNotNull()).select("raw.*", "reason"),
+        "clean_results": clean_results(tagged.where(F.col("reason").isNull()), fixes),
     }
 
 
@@ -507,7 +519,7 @@ def run_stream_rate_new_results(spark: SparkSession, data_dir: str) -> DataFrame
 def run_stream_results_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the results feed as a stream; the quarantined rows with reasons."""
     place = _place(spark, data_dir, "quarantine")
-    quarantine_results(spark, _table_stream(spark, data_dir, RESULTS_TABLE, results_stream), _fixes(spark, data_dir), place)
+    quarantine_results(spark, _table_stream(spark, data_dir, RESULTS_TABLE, results_stream, null_tokens=False), _fixes(spark, data_dir), place)
     return place.warehouse.read("quarantine")
 
 
@@ -530,12 +542,9 @@ DISTINCT_FEED_LINES_SQL = "SELECT DISTINCT * FROM match_feed"
 
 _REASON_SQL = (
     "CASE "
-    + " ".join(f"WHEN \"{c}\" IS NULL THEN 'missing:{c}'" for c in RESULTS_REQUIRED)
+    + " ".join(f"WHEN {read_text_sql(c)} IS NULL THEN 'missing:{c}'" for c in RESULTS_REQUIRED)
     + f" WHEN {mixed_date_sql('\"date\"')} IS NULL THEN 'unreadable:date'"
-    + " WHEN TRY_CAST(home_score AS DOUBLE) IS NULL THEN 'unreadable:home_score'"
-    + " WHEN TRY_CAST(away_score AS DOUBLE) IS NULL THEN 'unreadable:away_score' END"
-)
-RESULTS_QUARANTINE_SQL = sql_with(
-    [RESULTS_READ_CTE],
-    f"SELECT * FROM (SELECT *, {_REASON_SQL} AS reason FROM results_read) WHERE reason IS NOT NULL",
+    + " WHEN TRY_CAST(trunc(TRY_CAST(home_score AS DOUBLE)) AS INTEGER) IS NULL THEN 'unreadable:home_score'"
+    + " WHEN TRY_CAST(trunc(TRY_CAST(away_score AS DOUBLE)) AS INTEGER) IS NULL THEN 'unreadable:away_score' END"
 )
+RESULTS_QUARANTINE_SQL = f"SELECT * FROM (SELECT *, {_REASON_SQL} AS reason FROM match_feed) WHERE reason IS NOT NULL"

@@ -8,7 +8,7 @@ from fixtura.plans import dashboard as q
 from fixtura.plans import serving
 from fixtura.sources.feeds import read_results_feed, read_results_feed_csv
 
-NB = " "
+NB = "\u00a0"
 
 
 def test_csv_delivery_reads_as_text(spark, tmp_path):
