@@ -61,18 +61,18 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     the same text.  Null texts stay null; a text of which nothing is left is
     empty.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64(id_col, text_col)).withColumn("chunks", line_chunks(F.col(text_col)))
-    each = (keyed.select(F.col(id_col).alias("id"), "row_key", F.posexplode("chunks").alias("place", "chunk"))
+    keyed = docs.withColumn("_row_key", F.xxhash64(id_col, text_col)).withColumn("_chunks", line_chunks(F.col(text_col)))
+    each = (keyed.select(F.col(id_col).alias("id"), F.col("_row_key").alias("row_key"), F.posexplode("_chunks").alias("place", "chunk"))
             .where("chunk.counts").where(F.col("chunk.text").rlike(r"\S"))
             .select("id", "row_key", "place", F.col("chunk.text").alias("text"), F.xxhash64("chunk.text").alias("hash")))
     where = F.struct("id", "row_key", "place")
     repeated = (each.groupBy("hash").agg(F.min(where).alias("first"), F.max(where).alias("last"), F.min("text").alias("a"), F.max("text").alias("b"))
                 .where("first <> last AND a = b").select("hash", "first"))
     gone = (each.select("hash", where.alias("at")).join(repeated, "hash").where("at <> first")
-            .groupBy("at.row_key").agg(F.collect_set("at.place").alias("gone")))
-    kept = F.array_join(F.filter("chunks", lambda c, i: ~F.array_contains("gone", i))["text"], "\n")
-    return (keyed.join(gone, "row_key", "left").withColumn(text_col, F.when(F.col("gone").isNull(), F.col(text_col)).otherwise(kept))
-            .select(*docs.columns, F.greatest(F.lit(0), F.coalesce(F.size("gone"), F.lit(0))).alias("removed_chunks")))
+            .groupBy(F.col("at.row_key").alias("_row_key")).agg(F.collect_set("at.place").alias("_gone")))
+    kept = F.array_join(F.filter("_chunks", lambda c, i: ~F.array_contains("_gone", i))["text"], "\n")
+    return (keyed.join(gone, "_row_key", "left").withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept))
+            .select(*docs.columns, F.greatest(F.lit(0), F.coalesce(F.size("_gone"), F.lit(0))).alias("removed_chunks")))
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,13 +94,13 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", tex
 
     Rows of ``docs`` that repeat id and text share evenly what was taken of them.
     """
-    drawn = mix.where("taken > 0").groupBy("row_key").agg(
-        F.floor(F.sum("taken") / F.count("*")).alias("taken"), F.first("size").alias("size"))
-    copies = F.expr("transform(sequence(1, cast(ceil(taken / size) AS int)), i -> least(size, taken - (i - 1) * size))")
+    drawn = mix.where("taken > 0").groupBy(F.col("row_key").alias("_row_key")).agg(
+        F.floor(F.sum("taken") / F.count("*")).alias("_taken"), F.first("size").alias("_size"))
+    copies = F.expr("transform(sequence(1, cast(ceil(_taken / _size) AS int)), i -> least(_size, _taken - (i - 1) * _size))")
     words = F.split(F.col(text_col), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
-    text = F.when(F.col("words") == F.col("size"), F.col(text_col)).otherwise(cut)
-    rows = docs.withColumn("row_key", F.xxhash64(id_col, text_col)).join(drawn, "row_key").withColumn("words", F.explode(copies))
+    cut = F.array_join(F.slice(words, 1, F.col("_words").cast("int")), "")
+    text = F.when(F.col("_words") == F.col("_size"), F.col(text_col)).otherwise(cut)
+    rows = docs.withColumn("_row_key", F.xxhash64(id_col, text_col)).join(drawn, "_row_key").withColumn("_words", F.explode(copies))
     return rows.withColumn(text_col, text).select(docs.columns)
 
 

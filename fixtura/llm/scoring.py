@@ -106,8 +106,15 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def summarize(counts: DataFrame, frequent: int = FREQUENT) -> Counts:
-    """The totals and the ``frequent`` most frequent tokens of a counted corpus."""
-    top = counts.orderBy(F.desc("times"), "hash").limit(frequent).toPandas()
+    """The totals and the most frequent tokens of a counted corpus, at most ``frequent``.
+
+    A histogram over the logarithm of the counts says from which count on the
+    tokens are few enough, so no more than those are sent to the driver.
+    """
+    level = F.floor(8 * F.log2("times"))
+    sizes = sorted(map(tuple, counts.groupBy(level).count().collect()), reverse=True)
+    enough = [k for (k, _), held in zip(sizes, np.cumsum([n for _, n in sizes])) if held <= frequent]
+    top = counts.where(level >= F.lit(enough[-1] if enough else 1 << 30)).toPandas().sort_values(["times", "hash"], ascending=[False, True])
     by_tail = counts.groupBy("tail").agg(F.sum("times").alias("times"), F.count("*").alias("n")).toPandas()
     own = top.head(OWN_FORMS)
     mass = np.zeros(FORMS)
