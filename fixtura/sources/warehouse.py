@@ -80,10 +80,10 @@ class Warehouse:
             raise
 
     def _records(self) -> list:
-        """The commit records in commit order, read once and kept until this object commits.
+        """The commit records in commit order: the log as first read, and what this object commits since.
 
-        The log holds one small record per published table version, so it
-        stays small; another writer's commits are seen after ``refresh()``.
+        A running stream therefore reads the log once, not in every batch;
+        another writer's commits are seen after ``refresh()``.
         """
         if self._cached is None:
             log = self._log()
@@ -180,7 +180,8 @@ class Warehouse:
             .write.mode("append")
             .json(self.log_dir)
         )
-        self._cached = None
+        if self._cached is not None:
+            self._cached += [dict(zip(COMMIT_SCHEMA.names, r)) for r in records]
 
 
 def warehouse_for(spark: SparkSession, name: str) -> Warehouse:

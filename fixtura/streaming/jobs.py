@@ -7,15 +7,16 @@ shared folder, so a restart continues where it stopped:
 * running aggregates (draws and goals per year) are Spark streaming
   aggregations; their state lives in the state store and the complete
   result is published after each batch;
-* keyed tables (each team's current rating, one current version per match)
-  are streaming aggregations in update mode whose changed keys are merged
-  into the published table; the changed rows carry their full values, so
-  applying a batch twice gives the same table;
+* each team's current rating is a streaming aggregation in update mode whose
+  changed keys are merged into the published table; the changed rows carry
+  their full values, so applying a batch twice gives the same table;
+* the current version of each match is merged batch by batch into the
+  published table, which is the only place that remembers earlier matches;
 * row-by-row outputs that need a batch operator (the as-of rating, the
   quarantine split) run in ``foreachBatch`` and publish each batch with an
   idempotency token, so a retried batch is never counted twice;
 * exact repeat lines are removed with ``dropDuplicates`` whose state holds
-  the lines seen so far.
+  a hash of each line seen so far, on disk.
 """
 
 from __future__ import annotations
@@ -109,10 +110,20 @@ class StreamPlace:
         return StreamPlace(Warehouse(spark, root), f"{root.rstrip('/')}/_checkpoint")
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer, checkpoint: str, available_now: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    # A stream takes the session's settings when it starts; the session gets its own back.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -146,7 +157,7 @@ def keep_year_counts(spark: SparkSession, results: DataFrame, fixes: DataFrame,
     """Maintain the ``year_counts`` table from a results stream."""
     counts = stream_year_counts(results, fixes)
     writer = counts.writeStream.outputMode("complete").foreachBatch(_publish_complete(place, "year_counts"))
-    return _run(writer, place.checkpoint, available_now)
+    return _run(spark, writer, place.checkpoint, available_now)
 
 
 def draw_rate_from_counts(counts: DataFrame) -> DataFrame:
@@ -213,75 +224,51 @@ def keep_latest_ratings(spark: SparkSession, ratings: DataFrame, fixes: DataFram
     writer = daily.writeStream.outputMode("update").foreachBatch(
         _merge_keyed(place, "team_ratings", _latest_per_country)
     )
-    return _run(writer, place.checkpoint, available_now)
+    return _run(spark, writer, place.checkpoint, available_now)
 
 
-def stream_match_versions(results: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Running per match key: the winning version so far and the number of deliveries."""
-    clean = clean_results(results, fixes, keep=("received_at",))
-    version = F.struct("received_at", "home_team_score", "away_team_score", "tournament", "match_location")
-    return clean.groupBy(*MATCH_KEY).agg(F.max(version).alias("v"), F.count(F.lit(1)).alias("deliveries"))
+def current_versions(rows: DataFrame) -> DataFrame:
+    """One row per match of cleaned ``rows``: its latest version, and the sum of their ``deliveries``."""
+    version = ("received_at", "home_team_score", "away_team_score", "tournament", "match_location")
+    best = rows.groupBy(*MATCH_KEY).agg(F.max(F.struct(*version)).alias("v"), F.sum("deliveries").alias("deliveries"))
+    return best.select(*MATCH_KEY, "v.*", "deliveries", F.year("match_date").alias("match_year"))
 
 
-def _flatten_versions(df: DataFrame) -> DataFrame:
-    return df.select(
-        *MATCH_KEY,
-        F.col("v.home_team_score").alias("home_team_score"),
-        F.col("v.away_team_score").alias("away_team_score"),
-        F.col("v.tournament").alias("tournament"),
-        F.col("v.match_location").alias("match_location"),
-        F.col("v.received_at").alias("received_at"),
-        "deliveries",
-    )
-
-
-def _replace_keys(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    if stored is None:
-        return fresh
-    # Null-safe key match: a stored row is replaced when its key changed.
-    kept = stored.join(fresh.select(*MATCH_KEY), [stored[k].eqNullSafe(fresh[k]) for k in MATCH_KEY], "left_anti")
-    return kept.unionByName(fresh)
+CURRENT_RESULTS = "current_results"
 
 
-CURRENT_RESULTS = "current_results"
+def _write_by_year(wh: Warehouse, table: str, df: DataFrame, run_id: str, mode: str, years) -> list:
+    """Write ``df`` (with a ``match_year`` column) partitioned by year; commit entries for ``years``."""
+    path = f"{wh.root}/{table}/run={run_id}"
+    df.write.mode("errorifexists").partitionBy("match_year").parquet(path)
+    return [(f"{table}/match_year={y}", f"{path}/match_year={y}", mode) for y in years]
 
 
-def _merge_by_year(place: StreamPlace):
-    """foreachBatch: replace the changed match keys, rewriting only the years they fall in.
+def keep_current_results(spark: SparkSession, results: DataFrame, fixes: DataFrame, place: StreamPlace, available_now=True):
+    """Merge streamed results into the ``current_results`` table, one current version per match.
 
     The table is stored as one partition per match year.  A batch reads the
-    partitions its keys touch, replaces those keys, and publishes the new
-    partitions in one commit, so the cost of a batch follows the years it
-    touches, not the size of the table.  Changed rows carry full values, so a
-    retried batch produces the same partitions.
+    partitions that its matches fall in, merges them with its own rows, and
+    publishes the new partitions in one commit, so its cost follows the years
+    it touches.  A batch that was published before is not merged again.
     """
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        wh = place.warehouse
-        fresh = _flatten_versions(changed).withColumn("match_year", F.year("match_date")).persist()
-        years = [str(r["match_year"]) for r in fresh.select("match_year").distinct().collect()]
-        if not years:
-            fresh.unpersist()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        wh, token = place.warehouse, f"{CURRENT_RESULTS}:{batch_id}"
+        if wh.has_token(token):
             return
-        stored = wh.read_partitioned(CURRENT_RESULTS, partitions=[f"match_year={y}" for y in years])
-        if stored is not None:
-            stored = stored.withColumn("match_year", F.year("match_date"))
-        merged = _replace_keys(stored, fresh)
-        run_id = new_run_id()
-        path = f"{wh.root}/{CURRENT_RESULTS}/run={run_id}"
-        merged.write.mode("errorifexists").partitionBy("match_year").parquet(path)
-        entries = [(f"{CURRENT_RESULTS}/match_year={y}", f"{path}/match_year={y}", REPLACE) for y in years]
-        wh.commit(entries, run_id, token=f"{CURRENT_RESULTS}:{batch_id}")
+        clean = clean_results(batch, fixes, keep=("received_at",)).withColumn("deliveries", F.lit(1))
+        fresh = current_versions(clean).persist()
+        years = [r["match_year"] for r in fresh.select("match_year").distinct().collect()]
+        if years:
+            stored = wh.read_partitioned(CURRENT_RESULTS, partitions=[f"match_year={y}" for y in years])
+            known = fresh.drop("match_year")
+            merged = fresh if stored is None else current_versions(stored.select(known.columns).unionByName(known))
+            run_id = new_run_id()
+            wh.commit(_write_by_year(wh, CURRENT_RESULTS, merged, run_id, REPLACE, years), run_id, token=token)
         fresh.unpersist()
 
-    return merge
-
-
-def keep_current_results(spark: SparkSession, results: DataFrame, fixes: DataFrame, place: StreamPlace, available_now=True):
-    """Merge streamed results into the ``current_results`` table, one current version per match."""
-    versions = stream_match_versions(results, fixes)
-    writer = versions.writeStream.outputMode("update").foreachBatch(_merge_by_year(place))
-    return _run(writer, place.checkpoint, available_now)
+    return _run(spark, results.writeStream.foreachBatch(merge), place.checkpoint, available_now)
 
 
 def read_current_results(place: StreamPlace) -> DataFrame:
@@ -295,14 +282,15 @@ def read_current_results(place: StreamPlace) -> DataFrame:
 
 
 def drop_repeated_lines(results: DataFrame) -> DataFrame:
-    """Each distinct feed line once; the state remembers every line seen."""
-    return results.dropDuplicates(results.columns)
+    """Each distinct feed line once; the state remembers a hash of every line seen."""
+    line = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in results.columns]))
+    return results.withColumn("line_hash", F.unhex(F.sha2(line, 256))).dropDuplicates(["line_hash"]).drop("line_hash")
 
 
 def keep_distinct_lines(spark: SparkSession, results: DataFrame, out_path: str, checkpoint: str, available_now=True):
     """Append each new distinct line to a Parquet folder (exactly once through the file sink)."""
     writer = drop_repeated_lines(results).writeStream.format("parquet").outputMode("append").option("path", out_path)
-    return _run(writer, checkpoint, available_now)
+    return _run(spark, writer, checkpoint, available_now)
 
 
 # Batch operators inside a stream -------------------------------------------------------------
@@ -333,7 +321,7 @@ def rate_new_results(spark: SparkSession, results: DataFrame, ratings: DataFrame
         return {"rated_matches": rate_matches(clean_results(batch, fixes), clean_r)}
 
     writer = results.writeStream.foreachBatch(_publish_appends(place, build))
-    return _run(writer, place.checkpoint, available_now)
+    return _run(spark, writer, place.checkpoint, available_now)
 
 
 def quarantine_reason(df: DataFrame) -> F.Column:
@@ -365,7 +353,7 @@ def split_quarantine(batch: DataFrame, fixes: DataFrame) -> dict:
 def quarantine_results(spark: SparkSession, results: DataFrame, fixes: DataFrame, place: StreamPlace, available_now=True):
     """Split streamed rows into ``quarantine`` (with reasons) and ``clean_results``, one commit per batch."""
     writer = results.writeStream.foreachBatch(_publish_appends(place, lambda b: split_quarantine(b, fixes)))
-    return _run(writer, place.checkpoint, available_now)
+    return _run(spark, writer, place.checkpoint, available_now)
 
 
 # Matches revised by late ratings -------------------------------------------------------------
@@ -376,13 +364,6 @@ SEEN_RATINGS = "seen_ratings"
 RATED_MATCHES = "rated_matches"
 
 
-def _write_by_year(wh: Warehouse, table: str, df: DataFrame, run_id: str, mode: str, years) -> list:
-    """Write ``df`` (with a ``match_year`` column) partitioned by year; commit entries for ``years``."""
-    path = f"{wh.root}/{table}/run={run_id}"
-    df.write.mode("errorifexists").partitionBy("match_year").parquet(path)
-    return [(f"{table}/match_year={y}", f"{path}/match_year={y}", mode) for y in years]
-
-
 def rate_with_late_ratings(
     spark: SparkSession, results: DataFrame, ratings: DataFrame, fixes: DataFrame, place: StreamPlace, available_now=True
 ):
@@ -396,28 +377,17 @@ def rate_with_late_ratings(
     just those year partitions of ``rated_matches``.  Recent late ratings
     therefore touch only recent years.
     """
-    tagged = results.select(
-        F.lit("results").alias("feed"),
-        F.to_json(F.struct(*RESULTS_TEXT_COLUMNS)).alias("payload"),
-    ).unionByName(
-        ratings.select(F.lit("ratings").alias("feed"), F.to_json(F.struct(*RATINGS_TEXT_COLUMNS)).alias("payload"))
+    both = results.select(*RESULTS_TEXT_COLUMNS, F.lit(True).alias("is_result")).unionByName(
+        ratings.select(*RATINGS_TEXT_COLUMNS, F.lit(False).alias("is_result")), allowMissingColumns=True
     )
-    results_schema = ", ".join(f"{c} string" for c in RESULTS_TEXT_COLUMNS)
-    ratings_schema = ", ".join(f"{c} string" for c in RATINGS_TEXT_COLUMNS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         wh = place.warehouse
         if wh.has_token(f"batch:{batch_id}"):
             return
         batch = batch.persist()
-        new_results = batch.where(F.col("feed") == "results").select(
-            F.from_json("payload", results_schema).alias("r")
-        ).select("r.*")
-        new_ratings = batch.where(F.col("feed") == "ratings").select(
-            F.from_json("payload", ratings_schema).alias("r")
-        ).select("r.*")
-        new_m = clean_results(new_results, fixes).withColumn("match_year", F.year("match_date")).persist()
-        new_r = clean_ratings(new_ratings, fixes).persist()
+        new_m = clean_results(batch.where("is_result"), fixes).withColumn("match_year", F.year("match_date")).persist()
+        new_r = clean_ratings(batch.where("NOT is_result"), fixes).persist()
         new_years = {r["match_year"] for r in new_m.select("match_year").distinct().collect()}
         earliest = new_r.select(F.min("date")).first()[0]
 
@@ -443,8 +413,8 @@ def rate_with_late_ratings(
         new_r.unpersist()
         batch.unpersist()
 
-    writer = tagged.writeStream.foreachBatch(apply)
-    return _run(writer, place.checkpoint, available_now)
+    writer = both.writeStream.foreachBatch(apply)
+    return _run(spark, writer, place.checkpoint, available_now)
 
 
 def read_rated_matches(place: StreamPlace) -> DataFrame:

@@ -1,13 +1,16 @@
 """Stream jobs over a feed split into delivery files, stopped halfway and restarted."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fixtura.plans import dashboard as q
 from fixtura.plans import ratings, reports
 from fixtura.plans.inputs import read_feeds
+from fixtura.sources.warehouse import Warehouse
 from fixtura.streaming import jobs
 
 from conftest import rows_of
@@ -99,3 +102,76 @@ def test_repeated_lines_removed_once(spark, feeds_dir, tmp_path):
     jobs.keep_distinct_lines(spark, jobs.results_stream(spark, results_dir, 2, null_tokens=False), out, ckpt)
     raw = spark.read.parquet(os.path.join(sf, "match_feed.parquet"))
     assert rows_of(spark.read.parquet(out).select(*raw.columns)) == rows_of(raw.distinct())
+
+
+class StoppingWarehouse(Warehouse):
+    """Fails right after its ``last``th commit, before Spark can note that the batch is done."""
+
+    def __init__(self, spark, root, last):
+        super().__init__(spark, root)
+        self.left = last
+
+    def commit(self, *args, **options):
+        super().commit(*args, **options)
+        self.left -= 1
+        if not self.left:
+            raise RuntimeError("stopped after publishing")
+
+
+def _year_counts(spark, results, ratings_feed, feeds, place):
+    jobs.keep_year_counts(spark, results, feeds.fixes, place)
+    return lambda: jobs.goals_by_year_from_counts(place.warehouse.read("year_counts"))
+
+
+def _team_ratings(spark, results, ratings_feed, feeds, place):
+    jobs.keep_latest_ratings(spark, ratings_feed, feeds.fixes, place)
+    return lambda: place.warehouse.read("team_ratings")
+
+
+def _current_results(spark, results, ratings_feed, feeds, place):
+    jobs.keep_current_results(spark, results, feeds.fixes, place)
+    return lambda: jobs.read_current_results(place)
+
+
+def _clean_results(spark, results, ratings_feed, feeds, place):
+    jobs.quarantine_results(spark, results, feeds.fixes, place)
+    return lambda: place.warehouse.read("clean_results")
+
+
+def _late_ratings(spark, results, ratings_feed, feeds, place):
+    jobs.rate_with_late_ratings(spark, results, ratings_feed, feeds.fixes, place)
+    return lambda: jobs.read_rated_matches(place)
+
+
+@pytest.mark.parametrize(
+    "job, last, expected",
+    [
+        (_year_counts, 1, lambda f: jobs.goals_by_year_from_counts(jobs.stream_year_counts(f.results, f.fixes))),
+        (_team_ratings, 2, lambda f: ratings.current_team_ratings(f.clean_ratings())),
+        (_current_results, 2, lambda f: reports.latest_result_per_match(f.clean_results(keep=("received_at",)))),
+        (_clean_results, 1, lambda f: f.clean_results()),
+        (_late_ratings, 1, lambda f: ratings.rate_matches(f.clean_results(), f.clean_ratings())),
+        (_late_ratings, 2, lambda f: ratings.rate_matches(f.clean_results(), f.clean_ratings())),
+    ],
+)
+def test_restart_after_a_published_batch_with_new_files(spark, feeds_dir, tmp_path, job, last, expected):
+    sf, root = feeds_dir
+    feeds, work = read_feeds(spark, sf), str(tmp_path / "work")
+
+    def deliver(numbers):
+        for feed in ("results", "ratings"):
+            os.makedirs(tmp_path / feed, exist_ok=True)
+            for i in numbers:
+                shutil.copy(f"{root}/{feed}/part_{i:03d}.parquet", tmp_path / feed)
+
+    def start(warehouse):
+        place = jobs.StreamPlace(warehouse, f"{work}/_checkpoint")
+        streams = jobs.results_stream(spark, str(tmp_path / "results"), 2), jobs.ratings_stream(spark, str(tmp_path / "ratings"), 2)
+        return job(spark, *streams, feeds, place)
+
+    deliver(range(4))
+    with pytest.raises(StreamingQueryException):
+        start(StoppingWarehouse(spark, work, last))
+    deliver(range(4, FILES))
+    found, wanted = start(Warehouse(spark, work))(), expected(feeds)
+    assert rows_of(found.select(*wanted.columns)) == rows_of(wanted)
