@@ -116,6 +116,23 @@ def test_repeated_passages_go_and_the_rest_stays(make_docs, none):
     assert lines.remove_repeated_chunks(none).count() == 0
 
 
+def test_passages_of_short_lines_go_whatever_surrounds_them(make_docs):
+    passages = [[made_text("en", 60 // n + 1, 1000 * n + 100 * r + k) for k in range(n)] for n in (2, 4, 5, 10, 20, 50) for r in range(4)]
+    passages[0].insert(1, "")
+    docs = make_docs([(100 * d + i, "\n".join([made_text("de", 5, 9 * i + d), *p, made_text("de", 5, 7 * i + d + 5000)]), None, None)
+                      for i, p in enumerate(passages) for d in range(3)])
+    before = {r["doc_id"]: r["text"].split("\n") for r in docs.collect()}
+    for r in lines.remove_repeated_chunks(docs).collect():
+        whole = before[r["doc_id"]]
+        assert r["text"].split("\n") == (whole if r["doc_id"] < 100 else [whole[0], whole[-1]])
+        assert r["removed_chunks"] == (r["doc_id"] >= 100)
+
+
+def test_a_passage_that_overlaps_itself_stays_once(make_docs):
+    docs = make_docs([(1, "\n".join([made_text("en", 10, 1)] * 20), None, None)])
+    assert lines.remove_repeated_chunks(docs).first()["text"].count("\n") == 4
+
+
 def test_sketches_estimate_overlap(spark, make_docs):
     a, b = made_text("en", 1000, 1).split(), made_text("en", 1000, 2).split()
     rows = make_docs([(1, " ".join(a), None, None), (2, " ".join(a[:500] + b[:500]), None, None), (3, " ".join(a).upper(), None, None), (4, None, None, None), (5, "two words", None, None)])
