@@ -59,11 +59,11 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, i
         for j in range(len(q)):
             some = left[j] if left[j] is not None else np.arange(n)
             score = final[:, place[j]] if left[j] is None else rows[some] @ q[j]
-            if len(some) > k + 1:
-                keep = score >= np.partition(score, len(some) - k - 1)[len(some) - k - 1]
-                some, score = some[keep], score[keep]
             keep = ids[some] != own[j]
             some, score = some[keep], score[keep]
+            if len(some) > k:
+                keep = score >= np.partition(score, len(some) - k)[len(some) - k]
+                some, score = some[keep], score[keep]
             top = np.lexsort((ids[some], -score))[:k]
             out.append((np.full(len(top), first + j), ids[some[top]], score[top]))
     return [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 3
@@ -76,12 +76,13 @@ def quantized(vector: Column, scale: int = 1024) -> Column:
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, block: int = 8192, query_block: int = 2048,
           id_col: str = "vec_id", vector_col: str = "vector") -> DataFrame:
-    """The ``k`` rows with the largest inner product for each row that is a query; all, if there are fewer.
+    """The ``k`` rows with the largest inner product for each id that is a query; all, if there are fewer.
 
     Columns ``query_id``, ``rank`` from 1, the id and ``score``.  Vectors hold
     whole numbers.  Null vectors and vectors with a null component take no
     part; a query meets the vectors of its own length.  Rows with the query's
-    id are its own.
+    id are its own; if several of them are queries, the vector that sorts first
+    asks for all.
     """
     good = vectors.where(F.col(vector_col).isNotNull() & ~F.exists(vector_col, lambda x: x.isNull()) & F.col(id_col).isNotNull())
     rows = good.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), F.size(vector_col).alias("width"), is_query.alias("asks"))
@@ -93,7 +94,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, block: int = 8192,
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
 
     candidates = rows.select("id", "v", "width", F.pmod(place, F.lit(row_blocks)).alias("r"), spread(query_blocks).alias("q"))
-    queries = rows.where("asks").select("id", "v", "width", F.pmod(place, F.lit(query_blocks)).alias("q"), spread(row_blocks).alias("r"))
+    asked_once = rows.where("asks").groupBy("id").agg(F.min("v").alias("v"))
+    queries = asked_once.select("id", "v", F.size("v").alias("width"), F.pmod(place, F.lit(query_blocks)).alias("q"), spread(row_blocks).alias("r"))
 
     def search(asked: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or found.empty:

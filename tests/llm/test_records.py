@@ -22,6 +22,15 @@ def test_search_equals_brute_force(spark):
     assert topk.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_ids_ask_once_and_lose_no_neighbour(spark):
+    vectors = np.random.default_rng(1).integers(-50, 50, (100, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(0, vectors[0].tolist())] * 4
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 0).collect()
+    score = vectors @ vectors[0]
+    want = [i for i in np.lexsort((np.arange(100), -score)) if i != 0][:10]
+    assert [x["vec_id"] for x in sorted(found, key=lambda x: x["rank"])] == want
+
+
 RECORDS = [
     ('{"prompt": "a<|im_end|>", "response": "b<\\\\|c"}', [("user", "a<|im_end|>"), ("assistant", "b<\\|c")]),
     ('{"input": "q", "instruction": null, "output": "x"}', [("system", ""), ("user", "q"), ("assistant", "x")]),
