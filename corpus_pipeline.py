@@ -35,9 +35,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; of rows that share an id, one."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates; of rows that repeat id and text, one.
+
+    Ids may be null or shared by different texts; null ids come last.
+    """
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash")))
+    kept = near_duplicates(keyed, id_col="_key").where("_key <=> component_id").select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
