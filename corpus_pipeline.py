@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixtura.llm.language import UNKNOWN, identify
+from fixtura.llm.language import fit_tagger, held_out, tag_documents
 from fixtura.llm.lines import remove_repeated_chunks
 from fixtura.llm.mixing import label_weights, mix_sources, mixed_documents
 from fixtura.llm.packing import packed_pieces
@@ -24,9 +24,15 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a language, which ``lang`` then names; null texts and texts without a letter go."""
-    found = identify(docs, keep=docs.columns)
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Documents with their language as ``lang``; null texts and texts without a letter go.
+
+    Where no document to learn from has a language, ``lang`` stays as it is.
+    """
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = fit_tagger(written.where(~held_out(5)))
+    if model is None:
+        return written
+    return tag_documents(written, model, docs.columns).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

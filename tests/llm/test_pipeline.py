@@ -17,3 +17,9 @@ def test_near_duplicates_with_null_and_shared_ids(spark, make_docs):
     kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(0, a), (0, b), (1, c), (1, d), (2, e)])
+
+
+def test_documents_without_any_language_stay(spark, make_docs):
+    docs = make_docs([(1, "some words", None, None), (2, "12 !!", None, None), (3, None, None, None), (4, "é", None, None)])
+    found = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in found) == [(1, None), (4, None)]
