@@ -12,7 +12,7 @@ from fixtura.plans import dashboard as q
 from fixtura.plans import ratings, reports, serving, star
 from fixtura.plans.inputs import read_feeds
 
-from conftest import rows_of, write_feeds
+from helpers import rows_of, write_feeds
 
 NB = " "
 D = dt.date

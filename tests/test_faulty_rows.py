@@ -3,7 +3,7 @@
 import shutil
 
 import pytest
-from conftest import rows_of, write_feeds
+from helpers import rows_of, write_feeds
 
 from fixtura.operators.logistic import NotConverged, fit_logistic
 from fixtura.plans import reports, serving, star

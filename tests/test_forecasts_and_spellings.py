@@ -8,7 +8,7 @@ import pytest
 from fixtura.operators.logistic import NotConverged
 from fixtura.plans import forecasts, spellings
 
-from conftest import rows_of, write_feeds
+from helpers import rows_of, write_feeds
 
 COUNTS = "x double, n double, matches long, home_wins long, away_wins long"
 

@@ -10,7 +10,7 @@ from fixtura.plans import incremental, ratings, star
 from fixtura.plans.inputs import read_feeds
 from fixtura.sources.warehouse import Warehouse
 
-from conftest import rows_of
+from helpers import rows_of
 
 
 def _named_rated(spark, data_dir):

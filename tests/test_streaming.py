@@ -13,7 +13,7 @@ from fixtura.plans.inputs import read_feeds
 from fixtura.sources.warehouse import Warehouse
 from fixtura.streaming import jobs
 
-from conftest import rows_of
+from helpers import rows_of
 
 FILES = 6
 
