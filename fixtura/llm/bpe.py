@@ -3,9 +3,9 @@
 A tokenizer treats every word by itself, and a corpus has far fewer distinct
 words than words.  Texts are split in Spark.  Blocks of texts number their
 words, so that a text becomes a short list of numbers and each word leaves its
-block once.  The words of all blocks meet in one table, where each distinct
-word is encoded once; its ids go back to the blocks that asked, and there take
-the places of the numbers.
+block once.  The words of all blocks meet in one table sorted by word, where
+each distinct word is encoded once; its ids are joined back to the blocks that
+asked, and there take the positions of the numbers.
 """
 
 from __future__ import annotations
@@ -13,16 +13,16 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fixtura.sources.feeds import table_path
 
@@ -30,6 +30,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # How the tokenizer splits a text, with spaces and letters of all scripts.
 WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_WORDS = 5_000_000
+TABLE_WORDS = 500_000
+PACKED = "block long, packed binary"
 
 
 @lru_cache(maxsize=2)
@@ -102,52 +104,79 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block)), pa.array(np.arange(len(words)), pa.int32()), words], ["block", "number", "word"])
 
     def number_words(batches):
-        packer = zstandard.ZstdCompressor(3)
         for rows, block, _, number in _blocks(batches):
-            columns = [pa.array([block]), _as_one(rows.column(1)), _as_one(pc.list_value_length(rows.column(0))), pa.array([packer.compress(number.tobytes())], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "id", "size", "numbers"])
+            numbers = pa.ListArray.from_arrays(_offsets(pc.list_value_length(rows.column(0))), pa.array(number))
+            yield _packed([block], [pa.record_batch([rows.column(1), numbers], ["id", "numbers"])])
 
     def encode(batches):
         tokenizer = _tokenizer(tokenizer_file)
-        for batch in batches:
-            found = tokenizer.encode_batch(batch.column(0).to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.array(x.ids, "<u4").tobytes() for x in found], pa.binary())], ["word", "ids"])
+        for words in _gathered(batches, TABLE_WORDS):
+            distinct = pc.dictionary_encode(words["word"].combine_chunks())
+            found = [x.ids for x in tokenizer.encode_batch(distinct.dictionary.to_pylist(), add_special_tokens=False)]
+            answers = pa.record_batch([words["number"].combine_chunks(), pa.array(found, pa.list_(pa.uint32())).take(distinct.indices)], ["number", "ids"])
+            block = words["block"].to_numpy()
+            order = np.lexsort((words["number"].to_numpy(), block))
+            cuts = [0, *(np.flatnonzero(np.diff(block[order])) + 1).tolist(), len(order)]
+            yield _packed(block[order[cuts[:-1]]], [answers.take(pa.array(order[a:b])) for a, b in zip(cuts, cuts[1:])])
+
+    words = split.mapInArrow(list_words, "block long, number int, word string").repartition("word").sortWithinPartitions("word")
+    answers, texts = words.mapInArrow(encode, PACKED), split.mapInArrow(number_words, PACKED)
+    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("ids", T.BinaryType())])
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda t, a: _put_ids(t, a, to_arrow_schema(schema)), schema)
+
+
+def _offsets(lengths: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(lengths.to_numpy())]), pa.int32())
+
 
-    used = split.mapInArrow(list_words, "block long, number int, word string").repartition("word")
-    table = used.select("word").distinct().mapInArrow(encode, "word string, ids binary")
-    answers = used.join(table, "word").select("block", "number", "ids")
-    id_type = docs.schema[id_col].dataType
-    texts = split.mapInArrow(number_words, T.StructType([
-        T.StructField("block", T.LongType()), T.StructField("id", T.ArrayType(id_type)),
-        T.StructField("size", T.ArrayType(T.IntegerType())), T.StructField("numbers", T.BinaryType())]))
-    schema = T.StructType([T.StructField(id_col, id_type), T.StructField("ids", T.BinaryType())])
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda t, a: _put_ids(t, a, schema.names), schema)
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches joined to tables of at least so many rows; only the last may have fewer."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(x.num_rows for x in waiting) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if any(x.num_rows for x in waiting):
+        yield pa.Table.from_batches(waiting)
+
+
+def _packed(blocks: Sequence[int], parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row per part, compressed, as the shuffle moves them."""
+    out = []
+    for part in parts:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(part)
+        out.append(sink.getvalue().to_pybytes())
+    return pa.record_batch([pa.array(blocks, pa.int64()), pa.array(out, pa.binary())], ["block", "packed"])
 
 
-def _as_one(values: pa.Array) -> pa.Array:
-    """All values as the only list of an array."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _unpacked(rows: pa.Table) -> Iterator[pa.Table]:
+    for packed in rows["packed"]:
+        yield pa.ipc.open_stream(packed.as_buffer()).read_all()
 
 
-def _put_ids(texts: pa.Table, answers: pa.Table, names: list[str]) -> pa.Table:
+def _put_ids(texts: pa.Table, answers: pa.Table, schema: pa.Schema) -> pa.Table:
     """The texts of one block with ids in place of their words' numbers."""
-    number = answers["number"].to_numpy()
+    found = [*_unpacked(answers)]
+    ids = pa.concat_tables(found).combine_chunks() if found else pa.table({"number": pa.array([], pa.int32()), "ids": pa.array([], pa.list_(pa.uint32()))})
+    number = ids["number"].to_numpy()
     place = np.full(int(number.max(initial=-1)) + 1, -1)
     place[number] = np.arange(len(number))
-    ids = pa.concat_arrays([*answers["ids"].cast(pa.large_binary()).chunks, pa.array([], pa.large_binary())]).take(pa.array(place))
     out = []
-    for row in texts.select(["id", "size", "numbers"]).to_batches():
-        for i in range(row.num_rows):
-            used = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.column(2)[i].as_py()), np.uint32)
-            if used.max(initial=0) >= max(1, len(place)) or (place < 0).any():
-                raise RuntimeError("the texts changed while they were read; store them first")
-            found = ids.take(pa.array(used))
-            ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy())])
-            size = row.column(1)[i].values.to_numpy()
-            offsets = ends[np.concatenate([[0], np.cumsum(size)])]
-            whole = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(offsets), found.buffers()[2]])
-            out.append(pa.table([row.column(0)[i].values, whole.cast(pa.binary())], names=names))
-    return pa.concat_tables(out) if out else pa.table([pa.array([], texts.schema.field("id").type.value_type), pa.array([], pa.binary())], names=names)
+    for rows in _unpacked(texts):
+        used = rows["numbers"].combine_chunks()
+        if (place < 0).any() or pc.max(used.values).as_py() not in (None, len(place) - 1):
+            raise RuntimeError("the texts changed while they were read; store them first")
+        if len(place):
+            each = pa.concat_arrays(ids["ids"].chunks).take(pa.array(place[used.values.to_numpy()]))
+            joined, ends = each.flatten(), _offsets(pc.list_value_length(each)).to_numpy()[used.offsets.to_numpy()]
+        else:
+            joined, ends = pa.array([], pa.uint32()), np.zeros(len(used) + 1, np.int32)
+        whole = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(ends * np.int32(4)), pa.py_buffer(joined.to_numpy().tobytes())])
+        out.append(pa.table([pa.concat_arrays(rows["id"].chunks), whole], schema=schema))
+    return pa.concat_tables(out) if out else schema.empty_table()
 
 
 def pieces(tokenizer_file: str) -> pa.Array:
