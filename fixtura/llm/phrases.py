@@ -117,7 +117,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = LONGEST, l
 
         def run(batches, length=length, shared=shared):
             for batch in batches:
-                for rows in portions(batch):
+                for rows in portions(batch, 6_000_000):
                     yield phrase_counts(rows.column(0), rows.column(1), length, shared.value)
 
         counted = texts.mapInArrow(run, COUNT_SCHEMA).groupBy("lang", "phrase").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"))
