@@ -29,7 +29,7 @@ from fixtura.sources.feeds import table_path
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How the tokenizer splits a text, with spaces and letters of all scripts.
 WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLOCK_WORDS = 5_000_000
+BLOCK_WORDS = 4_000_000
 TABLE_WORDS = 500_000
 PACKED = "block long, packed binary"
 
@@ -112,8 +112,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         tokenizer = _tokenizer(tokenizer_file)
         for words in _gathered(batches, TABLE_WORDS):
             distinct = pc.dictionary_encode(words["word"].combine_chunks())
-            found = [x.ids for x in tokenizer.encode_batch(distinct.dictionary.to_pylist(), add_special_tokens=False)]
-            answers = pa.record_batch([words["number"].combine_chunks(), pa.array(found, pa.list_(pa.uint32())).take(distinct.indices)], ["number", "ids"])
+            each = distinct.dictionary
+            found = pa.concat_arrays([pa.array([x.ids for x in tokenizer.encode_batch_fast(each[i : i + 10_000].to_pylist(), add_special_tokens=False)], pa.list_(pa.uint32()))
+                                      for i in range(0, len(each), 10_000)])
+            answers = pa.record_batch([words["number"].combine_chunks(), found.take(distinct.indices)], ["number", "ids"])
             block = words["block"].to_numpy()
             order = np.lexsort((words["number"].to_numpy(), block))
             cuts = [0, *(np.flatnonzero(np.diff(block[order])) + 1).tolist(), len(order)]
