@@ -15,6 +15,7 @@ the phrases that are one word longer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -32,7 +33,20 @@ GAPS, ENDS = b" \t", b".,;:!?\n\x0b\x0c\r"
 LONGEST = 4
 BITMAP_BITS = 1 << 26
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-COUNT_SCHEMA = "lang string, phrase string, hash long, n long"
+COUNT_SCHEMA = "lang string, phrase string, n long"
+
+
+def _spelled(values: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(values.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+
+
+def _hashed(lang: np.ndarray, words: Sequence[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases, from those of their language and of each of their words."""
+    value = lang
+    for word in words:
+        value = (value ^ word) * _MIX
+        value ^= value >> np.uint64(29)
+    return value
 
 
 def _passed(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
@@ -44,7 +58,7 @@ def _passed(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
 
 
 def phrase_counts(texts: pa.Array, langs: pa.Array, length: int, bits: np.ndarray | None = None) -> pa.RecordBatch:
-    """Phrases of ``length`` words in the texts, by language, with a hash and their number.
+    """Phrases of ``length`` words in the texts, by language, with their number.
 
     ``bits`` has the hashes of the phrases one word shorter that may be frequent.
     With a length of 1, a row with an empty phrase has the number of all words.
@@ -52,24 +66,14 @@ def phrase_counts(texts: pa.Array, langs: pa.Array, length: int, bits: np.ndarra
     words = cut_words(texts, GAPS, ENDS, lower=True)
     lang = pc.dictionary_encode(pc.fill_null(langs.cast(pa.string()), "und"))
     of = lang.indices.to_numpy()[words.row].astype(np.int64)
-    seed = pd.util.hash_array(lang.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    seed = _spelled(lang.dictionary)
     coded = pc.dictionary_encode(words.text)
     code = coded.indices.to_numpy().astype(np.int64)
-    spelled = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)[code]
-
-    def hashed(k: int) -> np.ndarray:
-        """Of the k words from each word on that has so many behind it."""
-        n = max(0, len(code) - k + 1)
-        value = seed[of[:n]]
-        for i in range(k):
-            value = (value ^ spelled[i : i + n]) * _MIX
-            value ^= value >> np.uint64(29)
-        return value
-
     n = max(0, len(code) - length + 1)
     at = np.flatnonzero(words.piece[:n] == words.piece[length - 1 :])
     if length > 1:
-        parts = _passed(bits, hashed(length - 1))
+        spelled = _spelled(coded.dictionary)[code]
+        parts = _passed(bits, _hashed(seed[of[: n + 1]], [spelled[i : i + n + 1] for i in range(length - 1)]))
         at = at[parts[at] & parts[at + 1]]
     # Words, then pairs, are numbered; a phrase's key is made of those numbers, so unlike phrases never share one.
     key = code[at] * max(1, len(lang.dictionary)) + of[at]
@@ -84,19 +88,24 @@ def phrase_counts(texts: pa.Array, langs: pa.Array, length: int, bits: np.ndarra
     first = at[first]
     parts = [coded.dictionary.take(pa.array(code[first + i])) for i in range(length)]
     phrase = pc.binary_join_element_wise(*parts, " ")
-    columns = [lang.dictionary.take(pa.array(of[first])), phrase, pa.array(hashed(length)[first].view(np.int64)), pa.array(number, pa.int64())]
+    columns = [lang.dictionary.take(pa.array(of[first])), phrase, pa.array(number, pa.int64())]
     if length == 1:
         total = np.bincount(of, minlength=len(lang.dictionary))
-        whole = [lang.dictionary, pa.array([""] * len(total), pa.string()), pa.array(np.zeros(len(total), np.int64)), pa.array(total, pa.int64())]
+        whole = [lang.dictionary, pa.array([""] * len(total), pa.string()), pa.array(total, pa.int64())]
         columns = [pa.concat_arrays(c) for c in zip(columns, whole)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "hash", "n"])
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+
 
+def _bitmap(counts: DataFrame, length: int) -> np.ndarray:
+    """The hashes of phrases of ``length`` words in a bitmap; its size does not depend on their number."""
+    def places(batches):
+        for batch in batches:
+            words = _spelled(pc.split_pattern(batch.column(1), " ").flatten()).reshape(-1, length)
+            place = _hashed(_spelled(batch.column(0)), list(words.T)) & np.uint64(BITMAP_BITS - 1)
+            yield pa.record_batch([pa.array(place.astype(np.int64))], ["place"])
 
-def _bitmap(counts: DataFrame) -> np.ndarray:
-    """The hashes of ``counts`` in a bitmap; its size does not depend on their number."""
-    place = F.col("hash").bitwiseAND(F.lit(BITMAP_BITS - 1))
-    rows = (counts.groupBy(F.shiftright(place, 6).alias("at"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, int(hash & 63))")).alias("bits")).toArrow())
+    rows = (counts.select("lang", "phrase").mapInArrow(places, "place long").groupBy(F.shiftright("place", 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits")).toArrow())
     out = np.zeros(BITMAP_BITS // 64, np.uint64)
     out[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return out
@@ -117,14 +126,14 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = LONGEST, l
 
         def run(batches, length=length, shared=shared):
             for batch in batches:
-                for rows in portions(batch, 6_000_000):
+                for rows in portions(batch, 5_000_000):
                     yield phrase_counts(rows.column(0), rows.column(1), length, shared.value)
 
-        counted = texts.mapInArrow(run, COUNT_SCHEMA).groupBy("lang", "phrase").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"))
+        counted = texts.mapInArrow(run, COUNT_SCHEMA).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         level = stored(counted.where((F.col("n") >= least) | (F.col("phrase") == "")))
         levels.append(level.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(length).alias("words"), "n"))
         if length < longest:
-            bits = _bitmap(level.where("phrase <> ''"))
+            bits = _bitmap(level.where("phrase <> ''"), length)
     return reduce(DataFrame.unionByName, levels)
 
 
