@@ -326,7 +326,7 @@ def load_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str | None = No
 def load_csv_files(spark: SparkSession, results_path: str, ratings_path: str, fixes: DataFrame, warehouse: Warehouse) -> StarSchema:
     """Load headed CSV files of results and ratings as ``load_star_schema`` loads the stored feeds.
 
-    A path names a file or a folder of files whose headers agree.
+    A path names a file or a folder of files; each file's header says which column is which.
     """
     results = stage_feed(read_results_feed_csv(spark, results_path))
     return load_star_schema(Feeds(results, stage_feed(read_ratings_feed_csv(spark, ratings_path)), fixes), warehouse)

@@ -8,7 +8,10 @@ once, for every later step.
 
 from __future__ import annotations
 
+import csv
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,10 +86,42 @@ def read_name_fixes(spark: SparkSession, path: str) -> DataFrame:
     return _read_declared(spark, path, NAME_FIXES_SCHEMA)
 
 
+def _csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header line; empty files have none and are left out."""
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).where("length > 0").select("path").collect()]
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def header(file: str) -> tuple[str, ...]:
+        place = jvm.org.apache.hadoop.fs.Path(file)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(place.getFileSystem(conf).open(place), "UTF-8"))
+        try:
+            return tuple(next(csv.reader([reader.readLine().removeprefix("\ufeff")]), ()))
+        finally:
+            reader.close()
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for names, file in zip(pool.map(header, files), files):
+            found.setdefault(names, []).append(file)
+    return found
+
+
 def _read_csv(spark: SparkSession, path: str, columns) -> DataFrame:
-    """The named columns of headed CSV files, as text; quoted values may hold line breaks and spaces at their ends."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("mode", "FAILFAST")
-    return reader.csv(path).select(*columns, "_metadata.file_path")
+    """The named columns of headed CSV files, as text; quoted values may hold line breaks and spaces at their ends.
+
+    Every file may list its columns in an order of its own, and others besides.
+    """
+    parts = []
+    for names, files in sorted(_csv_headers(spark, path).items()):
+        if missing := [c for c in columns if names.count(c) != 1]:
+            raise ValueError(f"{files[0]}: the header must name {', '.join(missing)} once")
+        schema = T.StructType([T.StructField(n, _TEXT, True) for n in names])
+        reader = spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+        rows = reader.option("multiLine", True).option("escape", '"').option("mode", "FAILFAST").csv(files)
+        parts.append(rows.select(*columns, "_metadata.file_path"))
+    if not parts:
+        raise ValueError(f"{path}: no CSV file with a header")
+    return reduce(DataFrame.unionAll, parts)
 
 
 def read_results_feed_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtura.plans import dashboard as q
@@ -55,3 +56,16 @@ def test_snapshot_has_the_four_charts(spark, data_root):
 def test_parquet_feed_keeps_every_row(spark, data_root):
     path = os.path.join(data_root, "odd", "match_feed.parquet")
     assert read_results_feed(spark, path).count() == spark.read.parquet(path).count()
+
+
+def test_csv_columns_are_found_by_name_in_every_file(spark, tmp_path):
+    # Made-up deliveries: the second lists the teams the other way round and has a column more.
+    (tmp_path / "a.csv").write_text("date,home_team,away_team,home_score,away_score,tournament,city,country,neutral\n2020-01-01,A,B,1,0,Cup,X,A,FALSE\n")
+    (tmp_path / "b.csv").write_text('note,away_team,home_team,date,home_score,away_score,tournament,city,country,neutral\n"x\ny",D,"C, old",2020-01-02,2,2,Cup,,C,TRUE\n')
+    (tmp_path / "empty.csv").write_text("")
+    rows = read_results_feed_csv(spark, str(tmp_path)).orderBy("date").collect()
+    assert [(r["date"], r["home_team"], r["away_team"], r["home_score"], r["city"]) for r in rows] == [
+        ("2020-01-01", "A", "B", "1", "X"), ("2020-01-02", "C, old", "D", "2", None)]
+    (tmp_path / "c.csv").write_text("date,home_team\n2020-01-01,A\n")
+    with pytest.raises(ValueError, match="away_team"):
+        read_results_feed_csv(spark, str(tmp_path))
