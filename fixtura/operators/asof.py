@@ -1,31 +1,31 @@
 """Keyed as-of lookup: the latest observation at or before a probe time.
 
 Spark has no public as-of join, and a range join would emit every
-(probe, observation) pair of a key.  This operator instead works in three
-steps, each a plain shuffle:
-
-1. **Collapse both sides.**  Observations become one row per (key, time),
-   keeping the preferred value among same-time duplicates (partial
-   aggregation, so a hot key is combined map-side).  Probes become the
-   distinct (key, time) pairs of the left side, over every role column at
-   once (home and away teams share one lookup).
-2. **Carry forward.**  The two collapsed sides are unioned and a window
-   partitioned by key and ordered by time carries the last observation
-   forward onto each probe.  Per key that is at most one row per distinct
-   time on each side, so a key holding a third of all matches still gives a
-   partition bounded by its number of distinct days, not by its row count.
-3. **Join back.**  Each role of the left side gets the resolved value with
-   an equi-join on (key, time).  The resolved table is unique on its key, so
-   every left row comes out exactly once.  Adaptive execution turns the join
-   into a broadcast when the measured resolved table is small and splits
-   skewed (key, time) partitions otherwise.
-
-``inclusive=True`` lets an observation dated on the probe time count
+(probe, observation) pair of a key.  Time is cut into years instead:
+
+1. **One table of observations.**  They are reduced to one row per (key,
+   time), keeping the preferred value among same-time duplicates (partial
+   aggregation, so a hot key is combined map-side).  Each key then gets a row
+   for every year from its first observation on, with the observations of that
+   year in order and, before them, the last one of the years before.
+2. **One equi-join per role.**  A left row joins the year it falls in and takes
+   the last observation up to its own time from that short list.  The left
+   side is never reduced, sorted by time or joined to itself; only the small
+   table moves if it can be broadcast.
+
+A list has at most one entry per day of its year, however many rows a key has,
+and the table is unique on (key, year), so every left row comes out exactly
+once.  Where the join has to shuffle, a hot key is spread over its years, and
+adaptive execution splits what is still too large.
+
+``inclusive=True`` lets an observation dated on the row's own time count
 (a same-day rating); ``inclusive=False`` takes only strictly earlier ones.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,27 +111,33 @@ def asof_attach(
     (or the one ``prefer`` ranks highest).  No match gives null.  Left rows
     are never dropped or repeated.
     """
-    collapsed = collapse_observations(observations, obs_key, obs_time, [value], prefer)
-    # One scan of the left side yields the probes of every role.
-    probes = (
-        left.select(F.explode(F.array(*[F.col(k) for k in roles])).alias(obs_key), F.col(left_time).alias(obs_time))
-        .where(F.col(obs_key).isNotNull() & F.col(obs_time).isNotNull())
-        .distinct()
-    )
-    resolved = resolve_asof(probes, collapsed, obs_key, obs_time, [value], inclusive)
-
-    # Every role joins the very same resolved plan, so Spark computes it once
-    # and reuses its exchange for the other roles.
+    lists = yearly_lists(collapse_observations(observations, obs_key, obs_time, [value], prefer), obs_key, obs_time, value)
     out = left
     for i, (k, out_name) in enumerate(roles.items()):
-        l_alias, r_alias = f"__l{i}", f"__r{i}"
-        cols = out.columns
-        cond = (F.col(f"{l_alias}.{k}") == F.col(f"{r_alias}.{obs_key}")) & (
-            F.col(f"{l_alias}.{left_time}") == F.col(f"{r_alias}.{obs_time}")
-        )
-        out = (
-            out.alias(l_alias)
-            .join(resolved.alias(r_alias), cond, "left")
-            .select(*[F.col(f"{l_alias}.{c}").alias(c) for c in cols], F.col(f"{r_alias}.{value}").alias(out_name))
-        )
+        side = lists.select(*[F.col(c).alias(f"__{c}{i}") for c in lists.columns])
+        same = (F.col(k) == F.col(f"__key{i}")) & (_year(F.col(left_time)) == F.col(f"__year{i}"))
+        known = F.filter(f"__seen{i}", lambda x: (x["at"] <= F.col(left_time)) if inclusive else (x["at"] < F.col(left_time)))
+        out = out.join(side, same, "left").select(*out.columns, F.try_element_at(known, F.lit(-1))["value"].alias(out_name))
     return out
+
+
+def _year(time: Column) -> Column:
+    """The year of ``time``; all years after the present one are one."""
+    return F.least(F.year(time), F.lit(dt.date.today().year + 1))
+
+
+def yearly_lists(collapsed: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Per key and year, from the key's first observation on, what was ``seen`` in it and last before it, in order.
+
+    ``collapsed`` is unique on (key, time).
+    """
+    # Once per key and day, the rows are few and even; both steps below then need no further shuffle.
+    days = collapsed.select(F.col(key).alias("key"), _year(F.col(time)).alias("year"), F.struct(F.col(time).alias("at"), F.col(value).alias("value")).alias("one"))
+    years = days.repartition("key").groupBy("key", "year").agg(F.sort_array(F.collect_list("one")).alias("seen"))
+    order = Window.partitionBy("key").orderBy("year")
+    spans = years.withColumns({
+        "before": F.lag(F.slice("seen", -1, 1)).over(order),
+        "until": F.coalesce(F.lead("year").over(order) - 1, F.lit(dt.date.today().year + 1))})
+    filled = spans.select("*", F.explode(F.sequence("year", "until")).alias("now"))
+    own = F.when(F.col("before").isNull(), F.col("seen")).otherwise(F.concat("before", "seen"))
+    return filled.select("key", F.col("now").alias("year"), F.when(F.col("now") == F.col("year"), own).otherwise(F.slice("seen", -1, 1)).alias("seen"))
