@@ -189,20 +189,25 @@ def train(texts: list[str], labels: list[str], passes: int = 2, joined: int = 4,
     return Tagger(languages, grams, whole[often], shares[often], lexicon_weight, moves.astype(np.float32))
 
 
+def share_of_hashes(wanted: int, rows: int) -> int:
+    """The largest 64-bit hash to take if about ``wanted`` of ``rows`` rows are to be drawn by their hashes."""
+    return min(2**63 - 1, wanted * 2**64 // max(1, rows) - 2**63)
+
+
 def fit_tagger(docs: DataFrame, label_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
                docs_per_language: int = 500, runs_per_language: int = 1500, run_words: int = 25) -> Tagger | None:
     """Train on a bounded sample of the labelled rows of ``docs``; None if there are none.
 
     Per language about ``docs_per_language`` documents are drawn by a hash of
-    their id and text length, whole, and of their runs of ``run_words`` words
+    their id, whole, and of their runs of ``run_words`` words
     ``runs_per_language``, again by hash.
     """
     docs = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {r[0]: r[1] for r in docs.groupBy(label_col).count().collect()}
     if not counts:
         return None
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(1e6 * min(1, docs_per_language / n)))])
-    drawn = docs.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < share[F.col(label_col)])
+    most = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, share_of_hashes(docs_per_language, n))])
+    drawn = docs.where(F.xxhash64(id_col, F.lit("sample")) <= most[F.col(label_col)])
     words = F.split(F.trim(text_col), r"[\x20\x09-\x0D]+")
     runs = drawn.select(F.col(label_col).alias("label"), words.alias("w")).select(
         "label", F.explode(F.transform(F.sequence(F.lit(0), F.floor((F.size("w") - 1) / run_words).cast("int")),

@@ -230,3 +230,10 @@ def test_quality_by_text_and_site(spark, make_docs, none):
     assert found[500]["quality"] == found[501]["quality"] == 0 and found[500]["evidence"] is None
     assert found[0]["path_rate"] < found[1]["path_rate"]
     assert quality.rate_documents(none, model, F.col("source"), F.col("lang")).count() == 0
+
+
+@pytest.mark.parametrize("rows", [1, 400, 10**6, 10**13])
+def test_samples_of_any_table_have_the_size_asked_for(rows):
+    """However many rows there are, the hashes up to the limit are the share that is wanted."""
+    share = (language.share_of_hashes(500, rows) + 2**63 + 1) / 2**64
+    assert share == pytest.approx(min(1, 500 / rows), rel=1e-6) and language.share_of_hashes(500, rows) > -(2**63)
