@@ -160,10 +160,10 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def stage(self, name: str, df: DataFrame, run_id: str) -> str:
+    def stage(self, name: str, df: DataFrame, run_id: str, partition_by=()) -> str:
         """Write ``df`` into a new folder for ``name``; invisible until committed."""
         path = f"{self.root}/{name}/run={run_id}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def commit(self, entries, run_id: str, token: str | None = None) -> None:
