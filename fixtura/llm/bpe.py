@@ -30,7 +30,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # How the tokenizer splits a text, with spaces and letters of all scripts.
 WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_WORDS = 4_000_000
-TABLE_WORDS = 500_000
+TABLE_WORDS = 250_000
 PACKED = "block long, packed binary"
 
 
@@ -83,7 +83,9 @@ def _key(words: pa.Array, number: np.ndarray, lengths: np.ndarray) -> int:
 
     h = xxhash.xxh3_64(number.tobytes())
     h.update(lengths.tobytes())
-    h.update("\0".join(words.to_pylist()).encode())
+    offsets, letters = words.buffers()[1:]
+    h.update(memoryview(offsets)[: 4 * len(words) + 4])
+    h.update(memoryview(letters or b"")[: pc.sum(pc.binary_length(words)).as_py() or 0])
     return h.intdigest() - 2**63
 
 
@@ -164,7 +166,7 @@ def _put_ids(texts: pa.Table, answers: pa.Table, schema: pa.Schema) -> pa.Table:
     found = [*_unpacked(answers)]
     ids = pa.concat_tables(found).combine_chunks() if found else pa.table({"number": pa.array([], pa.int32()), "ids": pa.array([], pa.list_(pa.uint32()))})
     number = ids["number"].to_numpy()
-    place = np.full(int(number.max(initial=-1)) + 1, -1)
+    place = np.full(int(number.max(initial=-1)) + 1, -1, np.int32)
     place[number] = np.arange(len(number))
     out = []
     for rows in _unpacked(texts):
@@ -173,10 +175,10 @@ def _put_ids(texts: pa.Table, answers: pa.Table, schema: pa.Schema) -> pa.Table:
             raise RuntimeError("the texts changed while they were read; store them first")
         if len(place):
             each = pa.concat_arrays(ids["ids"].chunks).take(pa.array(place[used.values.to_numpy()]))
-            joined, ends = each.flatten(), _offsets(pc.list_value_length(each)).to_numpy()[used.offsets.to_numpy()]
+            joined, ends = each.values, _offsets(pc.list_value_length(each)).to_numpy()[used.offsets.to_numpy()]
         else:
             joined, ends = pa.array([], pa.uint32()), np.zeros(len(used) + 1, np.int32)
-        whole = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(ends * np.int32(4)), pa.py_buffer(joined.to_numpy().tobytes())])
+        whole = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(ends * np.int32(4)), joined.buffers()[1]])
         out.append(pa.table([pa.concat_arrays(rows["id"].chunks), whole], schema=schema))
     return pa.concat_tables(out) if out else schema.empty_table()
 
