@@ -76,6 +76,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             number, words = rank[number], coded.dictionary.take(pa.array(order))
             lengths = pc.list_value_length(rows.column(0)).to_numpy()
             yield rows, _key(words, number, lengths), words, number
+            pa.default_memory_pool().release_unused()
 
 
 def _key(words: pa.Array, number: np.ndarray, lengths: np.ndarray) -> int:
@@ -122,6 +123,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             order = np.lexsort((words["number"].to_numpy(), block))
             cuts = [0, *(np.flatnonzero(np.diff(block[order])) + 1).tolist(), len(order)]
             yield _packed(block[order[cuts[:-1]]], [answers.take(pa.array(order[a:b])) for a, b in zip(cuts, cuts[1:])])
+            pa.default_memory_pool().release_unused()
 
     words = split.mapInArrow(list_words, "block long, number int, word string").repartition("word").sortWithinPartitions("word")
     answers, texts = words.mapInArrow(encode, PACKED), split.mapInArrow(number_words, PACKED)
@@ -168,18 +170,17 @@ def _put_ids(texts: pa.Table, answers: pa.Table, schema: pa.Schema) -> pa.Table:
     number = ids["number"].to_numpy()
     place = np.full(int(number.max(initial=-1)) + 1, -1, np.int32)
     place[number] = np.arange(len(number))
-    out = []
+    out, encoded = [], pa.concat_arrays(ids["ids"].chunks)
+    del found, ids
     for rows in _unpacked(texts):
-        used = rows["numbers"].combine_chunks()
-        if (place < 0).any() or pc.max(used.values).as_py() not in (None, len(place) - 1):
+        if (place < 0).any() or pc.max(rows["numbers"].combine_chunks().values).as_py() not in (None, len(place) - 1):
             raise RuntimeError("the texts changed while they were read; store them first")
-        if len(place):
-            each = pa.concat_arrays(ids["ids"].chunks).take(pa.array(place[used.values.to_numpy()]))
-            joined, ends = each.values, _offsets(pc.list_value_length(each)).to_numpy()[used.offsets.to_numpy()]
-        else:
-            joined, ends = pa.array([], pa.uint32()), np.zeros(len(used) + 1, np.int32)
-        whole = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(ends * np.int32(4)), joined.buffers()[1]])
-        out.append(pa.table([pa.concat_arrays(rows["id"].chunks), whole], schema=schema))
+        for part in rows.to_batches(max_chunksize=500):  # a few texts at a time, as their ids take several copies
+            each = encoded.take(pa.array(place[part.column(1).flatten().to_numpy()]))
+            ends = _offsets(pc.list_value_length(each)).to_numpy()[_offsets(pc.list_value_length(part.column(1))).to_numpy()]
+            whole = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(ends * np.int32(4)), each.values.buffers()[1]])
+            out.append(pa.table([part.column(0), whole], schema=schema))
+    pa.default_memory_pool().release_unused()
     return pa.concat_tables(out) if out else schema.empty_table()
 
 
