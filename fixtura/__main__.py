@@ -15,13 +15,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from fixtura.plans import charts, forecasts, incremental, ratings, reports, serving, spellings, star, strengths
+from fixtura.plans import charts, forecasts, incremental, ratings, reports, running_charts, serving, spellings, star, streaks, strengths
 from fixtura.plans.inputs import read_feeds
 from fixtura.session import local_session
 from fixtura.sources.warehouse import Warehouse
 from fixtura.streaming import jobs as streams
 
-JOB_MODULES = (reports, ratings, serving, star, incremental, charts, forecasts, spellings, strengths, streams)
+JOB_MODULES = (reports, ratings, serving, star, incremental, charts, running_charts, forecasts, spellings, streaks, strengths, streams)
 
 
 def job_names() -> list[str]:

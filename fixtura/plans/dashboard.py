@@ -122,11 +122,14 @@ def _binned(df: DataFrame) -> DataFrame:
 
 def favorite_calibration(match_view: DataFrame) -> DataFrame:
     """Favorite win rate in decisive rated matches of 2000-2025, per rating-gap bin of width 50."""
-    agg = (
-        _binned(decisive_rated_era(match_view))
-        .groupBy("__bin")
-        .agg(F.count(F.lit(1)).alias("matches"), F.count_if(favorite_won()).alias("fav_wins"))
-    )
+    per_gap = decisive_rated_era(match_view).groupBy(rating_gap().alias("gap"))
+    return calibration_from_gaps(per_gap.agg(F.count(F.lit(1)).alias("matches"), F.count_if(favorite_won()).alias("fav_wins")))
+
+
+def calibration_from_gaps(counts: DataFrame) -> DataFrame:
+    """``favorite_calibration`` from ``matches`` and ``fav_wins`` per rating ``gap``."""
+    binned = counts.withColumn("__bin", gap_bin_index("gap")).where(F.col("__bin").isNotNull() & (F.col("matches") > 0))
+    agg = binned.groupBy("__bin").agg(F.sum("matches").alias("matches"), F.sum("fav_wins").alias("fav_wins"))
     return agg.orderBy("__bin").select(
         gap_bin_label("__bin").alias("elo_gap_bin"),
         "matches",
@@ -217,13 +220,18 @@ def select_upset_tournaments(rated_window: DataFrame, tournament: str) -> DataFr
     return rated_window.where(F.col("tournament_name").isin(*names))
 
 
-def _upset_counts(labelled: DataFrame, group_cols, min_matches: int) -> DataFrame:
+def upset_counts(labelled: DataFrame, *group_cols: str) -> DataFrame:
+    """Counted matches and upsets of ``match_favorites`` rows."""
     return (
         labelled.where(F.col("counted"))
         .groupBy(*group_cols)
         .agg(F.count(F.lit(1)).alias("underdog_matches"), F.count_if(F.col("is_upset")).alias("underdog_upsets"))
-        .where(F.col("underdog_matches") >= min_matches)
-        .withColumn("underdog_upset_pct", percent("underdog_upsets", "underdog_matches"))
+    )
+
+
+def _upset_rates(counts: DataFrame, min_matches: int) -> DataFrame:
+    return counts.where(F.col("underdog_matches") >= min_matches).withColumn(
+        "underdog_upset_pct", percent("underdog_upsets", "underdog_matches")
     )
 
 
@@ -236,7 +244,7 @@ def underdog_upsets(
 ) -> DataFrame:
     """Per underdog team: counted matches, upsets and upset rate, highest rate first."""
     labelled = match_favorites(select_upset_tournaments(rated_window, tournament), loss_gap, draw_gap)
-    return _upset_counts(labelled, ["underdog_team"], min_matches).orderBy(
+    return _upset_rates(upset_counts(labelled, "underdog_team"), min_matches).orderBy(
         F.desc("underdog_upset_pct"), F.asc("underdog_team")
     )
 
@@ -312,11 +320,14 @@ def upsets_by_major(
     draw_gap: int = DRAW_GAP,
 ) -> DataFrame:
     """The upset table of every major at once, in one grouped aggregation."""
-    labelled = match_favorites(major_only(rated_window), loss_gap, draw_gap).withColumnRenamed(
-        "tournament_name", "tournament_choice"
-    )
+    labelled = match_favorites(major_only(rated_window), loss_gap, draw_gap)
+    return upsets_from_counts(upset_counts(labelled, "tournament_name", "underdog_team"), min_matches)
+
+
+def upsets_from_counts(counts: DataFrame, min_matches: int = MIN_UNDERDOG_MATCHES) -> DataFrame:
+    """``upsets_by_major`` from the ``upset_counts`` per major and underdog."""
     return (
-        _upset_counts(labelled, ["tournament_choice", "underdog_team"], min_matches)
+        _upset_rates(counts.withColumnRenamed("tournament_name", "tournament_choice"), min_matches)
         .select("tournament_choice", "underdog_team", "underdog_matches", "underdog_upsets", "underdog_upset_pct")
         .orderBy("tournament_choice", F.desc("underdog_upset_pct"), "underdog_team")
     )
@@ -363,7 +374,8 @@ def goals_by_tournament(match_view: DataFrame) -> DataFrame:
     )
 
 
-def _year_sums(df: DataFrame, extra_group=()) -> DataFrame:
+def year_sums(df: DataFrame, extra_group=()) -> DataFrame:
+    """Matches, goals, margins and draws per year and ``extra_group``."""
     return df.groupBy(F.year("match_date").alias("year"), *extra_group).agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum(total_goals()).alias("goals"),
@@ -428,7 +440,12 @@ def _explode_choices(sums: DataFrame) -> DataFrame:
 
 def goal_trends_by_tournament(match_view: DataFrame) -> DataFrame:
     """``goal_trends`` for 'All' and each major at once, from one pre-aggregation by (year, tournament)."""
-    per_choice = _explode_choices(_year_sums(match_view, [F.col("tournament_name")]))
+    return goal_trends_from_sums(year_sums(match_view, [F.col("tournament_name")]))
+
+
+def goal_trends_from_sums(sums: DataFrame) -> DataFrame:
+    """``goal_trends_by_tournament`` from the ``year_sums`` per tournament."""
+    per_choice = _explode_choices(sums)
     wide = per_choice.select(
         "tournament_choice",
         "year",
@@ -462,7 +479,14 @@ def draw_rate_by_tournament_year(
 ) -> DataFrame:
     """``draw_rate_by_year`` for 'All' and each major at once."""
     base = match_view.where(F.year("match_date") > after_year)
-    per_choice = _explode_choices(_year_sums(base, [F.col("tournament_name")]))
+    return draw_rates_from_sums(year_sums(base, [F.col("tournament_name")]), min_matches, after_year)
+
+
+def draw_rates_from_sums(
+    sums: DataFrame, min_matches: int = MIN_DRAW_YEAR_MATCHES, after_year: int = FIRST_DRAW_YEAR_EXCLUDED
+) -> DataFrame:
+    """``draw_rate_by_tournament_year`` from the ``year_sums`` per tournament."""
+    per_choice = _explode_choices(sums.where(F.col("year") > after_year))
     return (
         per_choice.where(F.col("matches") >= min_matches)
         .select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from fixtura.plans.inputs import Feeds, read_feeds
 from fixtura.plans.ratings import rate_matches
 
 LEARN_FROM = "2000-01-01"
+SCORE_UNTIL = "2026-03-01"
+RESULTS = ("home_wins", "draws", "away_wins")
 FIXTURE_COLUMNS = ("match_date", "home_team", "away_team", "tournament", "neutral")
 
 
@@ -115,6 +118,86 @@ def forecast_fixtures(feeds: Feeds, learn_from: str = LEARN_FROM) -> DataFrame:
     )
 
 
+def fit_steady(x: np.ndarray, n: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Coefficients as of ``fit_results``, held near zero by half the sum of their squares, so there is always a maximum.
+
+    ``counts`` has a column for each of ``RESULTS`` and a row for each ``x`` and ``n``.
+    """
+    features, total, found = np.stack([np.ones_like(x), x, n], axis=1), counts.sum(axis=1), np.zeros((2, 3))
+
+    def worth(c: np.ndarray) -> float:
+        return float((counts * np.log(result_chances(c, x, n))).sum() - (c**2).sum() / 2)
+
+    for _ in range(100):
+        p = result_chances(found, x, n)[:, [0, 2]]
+        slope = (counts[:, [0, 2]] - total[:, None] * p).T @ features - found
+        spread = (np.eye(2) * p[:, :, None] - p[:, :, None] * p[:, None, :]) * total[:, None, None]
+        curvature = np.einsum("krs,ki,kj->risj", spread, features, features).reshape(6, 6) + np.eye(6)
+        step, share = np.linalg.solve(curvature, slope.ravel()).reshape(2, 3), 1.0
+        while share > 1e-6 and worth(found + share * step) < worth(found):
+            share /= 2
+        found = found + share * step
+        if np.abs(step).max() < 1e-11:
+            break
+    return found
+
+
+def result_chances(coefficients: np.ndarray, x: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The chances of each of ``RESULTS`` for every ``x`` and ``n``."""
+    home, away = (c[0] + c[1] * x + c[2] * n for c in coefficients)
+    odds = np.stack([home, np.zeros_like(x), away], axis=1)
+    odds = np.exp(odds - odds.max(axis=1, keepdims=True))
+    return np.maximum(odds / odds.sum(axis=1, keepdims=True), 1e-300)
+
+
+def _score_year(rows: pd.DataFrame) -> pd.DataFrame:
+    """How well the model fitted to the ``past_`` counts forecasts the year's own."""
+    past, own = (rows[[f"{when}_{r}" for r in RESULTS]].to_numpy(float) for when in ("past", "own"))
+    x, n, played = rows["x"].to_numpy(float), rows["n"].to_numpy(float), own.sum()
+    if not played:
+        return pd.DataFrame(columns=["year", "matches", "log_loss", "brier", "base_log_loss"])
+    p = result_chances(fit_steady(x, n, past), x, n)
+    missed = (p**2).sum(axis=1, keepdims=True) - 2 * p + 1
+    usual = (past.sum(axis=0) + 1) / (past.sum() + 3)
+    return pd.DataFrame({
+        "year": rows["year"].iloc[:1], "matches": int(played), "log_loss": -(own * np.log(p)).sum() / played,
+        "brier": (own * missed).sum() / played, "base_log_loss": -(own * np.log(usual)).sum() / played})
+
+
+def forecast_backtest(matches: DataFrame, ratings: DataFrame, start: str = LEARN_FROM, end: str = SCORE_UNTIL) -> DataFrame:
+    """Per year after the first, how well a model of all earlier years forecasts its matches.
+
+    ``matches`` are cleaned results with ``neutral``; each is judged by ratings
+    dated before its day.  The losses are means over the year's matches: the
+    negative log of the chance given to the actual result, the squared error of all
+    three chances, and the log loss of always giving each result its earlier share.
+
+    A year's model is fitted in one task from counts per rating difference and
+    ground, whose number the range of ratings bounds, not the number of matches.
+    """
+    first, last = int(start[:4]), int(end[:4])
+    played = matches.where((F.col("match_date") >= F.lit(start).cast("date")) & (F.col("match_date") < F.lit(end).cast("date")))
+    ahead = F.col("home_team_score") - F.col("away_team_score")
+    counted = (
+        rate_matches(played, ratings, inclusive=False)
+        .where("home_team_rating IS NOT NULL AND away_team_rating IS NOT NULL")
+        .groupBy(F.year("match_date").alias("played"), _difference().alias("x"), _is_neutral().cast("double").alias("n"))
+        .agg(*[F.count_if(c).alias(r) for r, c in zip(RESULTS, (ahead > 0, ahead == 0, ahead < 0))])
+    )
+    # A year's counts are its own and, for every later year, part of the past.
+    years = counted.withColumn("year", F.explode(F.sequence("played", F.lit(last)))).where(F.col("year") > first)
+    own = F.col("played") == F.col("year")
+    sums = [F.sum(F.when(c, F.col(r)).otherwise(0)).alias(f"{when}_{r}") for when, c in (("past", ~own), ("own", own)) for r in RESULTS]
+    return years.groupBy("year", "x", "n").agg(*sums).groupBy("year").applyInPandas(
+        _score_year, "year int, matches bigint, log_loss double, brier double, base_log_loss double").orderBy("year")
+
+
+def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well ratings forecast the matches of each year of ``data_dir``."""
+    feeds = read_feeds(spark, data_dir)
+    return forecast_backtest(feeds.clean_results(keep=("neutral",)), feeds.clean_ratings())
+
+
 def run_forecast_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chances of each result for every scheduled fixture of ``data_dir``."""
     return forecast_fixtures(read_feeds(spark, data_dir))

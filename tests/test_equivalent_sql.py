@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from fixtura.operators import cleaning
-from fixtura.plans import ratings, reports, serving, star
+from fixtura.plans import ratings, reports, serving, star, streaks
 from fixtura.sources import feeds
 
 CASES = {
@@ -49,6 +49,8 @@ CASES = {
     "dropped_rows_report": (reports.run_dropped_rows_report, reports.DROPPED_ROWS_REPORT_SQL),
     "feed_file_audit": (reports.run_feed_file_audit, reports.FEED_FILE_AUDIT_SQL),
     "unrated_team_names": (reports.run_unrated_team_names, reports.UNRATED_TEAM_NAMES_SQL),
+    "longest_unbeaten_runs": (streaks.run_longest_unbeaten_runs, streaks.LONGEST_UNBEATEN_RUNS_SQL),
+    "top_rated_reigns": (streaks.run_top_rated_reigns, streaks.TOP_RATED_REIGNS_SQL),
     "latest_result_per_match": (reports.run_latest_result_per_match, reports.LATEST_RESULT_PER_MATCH_SQL),
 }
 
