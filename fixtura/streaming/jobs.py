@@ -34,7 +34,7 @@ from fixtura.functions.text import MISSING_TOKENS
 from fixtura.operators.cleaning import RESULTS_REQUIRED, clean_ratings, clean_results, mixed_date_sql
 from fixtura.plans.dashboard import FIRST_DRAW_YEAR_EXCLUDED, MIN_DRAW_YEAR_MATCHES
 from fixtura.plans.inputs import FIXES_TABLE, RATINGS_TABLE, RESULTS_TABLE
-from fixtura.plans.ratings import rate_matches
+from fixtura.plans.ratings import changed_days, mark_changed, rate_matches
 from fixtura.plans.reports import MATCH_KEY
 from fixtura.sources.feeds import (
     RATING_FEED_SCHEMA,
@@ -359,7 +359,6 @@ def quarantine_results(spark: SparkSession, results: DataFrame, fixes: DataFrame
 # Matches revised by late ratings -------------------------------------------------------------
 
 
-SEEN_MATCHES = "seen_matches"
 SEEN_RATINGS = "seen_ratings"
 RATED_MATCHES = "rated_matches"
 
@@ -369,49 +368,45 @@ def rate_with_late_ratings(
 ):
     """Rate streamed matches against streamed ratings, revising matches a late rating changes.
 
-    Both feeds stream into one query.  Each batch appends its cleaned rows to
-    ``seen_matches`` (one partition per match year) and ``seen_ratings``.  A
-    rating dated D can only change matches played on or after D, so the batch
-    re-rates the years of its new matches and every year from the earliest
-    date among its new ratings, against all ratings seen so far, and replaces
-    just those year partitions of ``rated_matches``.  Recent late ratings
-    therefore touch only recent years.
+    Both feeds stream into one query.  A rating counts from its day until the
+    team's next one, so a batch rates its new matches and, again, the stored ones
+    of those teams and days.  ``rated_matches`` has one partition per match year;
+    only years with such matches are replaced, and their other rows are copied with
+    the ratings they have.  Each batch is one commit.
     """
     both = results.select(*RESULTS_TEXT_COLUMNS, F.lit(True).alias("is_result")).unionByName(
         ratings.select(*RATINGS_TEXT_COLUMNS, F.lit(False).alias("is_result")), allowMissingColumns=True
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        wh = place.warehouse
-        if wh.has_token(f"batch:{batch_id}"):
+        wh, token = place.warehouse, f"batch:{batch_id}"
+        if wh.has_token(token):
             return
         batch = batch.persist()
-        new_m = clean_results(batch.where("is_result"), fixes).withColumn("match_year", F.year("match_date")).persist()
-        new_r = clean_ratings(batch.where("NOT is_result"), fixes).persist()
-        new_years = {r["match_year"] for r in new_m.select("match_year").distinct().collect()}
-        earliest = new_r.select(F.min("date")).first()[0]
-
+        new = clean_results(batch.where("is_result"), fixes).persist()
         run_id = new_run_id()
-        entries = _write_by_year(wh, SEEN_MATCHES, new_m, run_id, APPEND, sorted(new_years))
-        entries.append((SEEN_RATINGS, wh.stage(SEEN_RATINGS, new_r, run_id), APPEND))
-        wh.commit(entries, run_id, token=f"seen:{batch_id}")
-
-        seen_years = {int(k.split("=", 1)[1]) for k in wh.partition_paths(SEEN_MATCHES)}
-        redo = set(new_years)
-        if earliest is not None:
-            redo |= {y for y in seen_years if y >= earliest.year}
+        entries = [(SEEN_RATINGS, wh.stage(SEEN_RATINGS, clean_ratings(batch.where("NOT is_result"), fixes), run_id), APPEND)]
+        fresh = spark.read.parquet(entries[0][1])
+        known = wh.read(SEEN_RATINGS) if wh.has_table(SEEN_RATINGS) else fresh.where(F.lit(False))
+
+        stored_years = {int(k.split("=", 1)[1]) for k in wh.partition_paths(RATED_MATCHES)}
+        spans = changed_days(known, fresh.select("country", "date", "rating"), max(stored_years, default=0)).persist()
+        redo = {r[0] for r in spans.select("year").distinct().collect()} & stored_years
+        redo |= {r[0] for r in new.select(F.year("match_date")).distinct().collect()}
+        stored = wh.read_partitioned(RATED_MATCHES, partitions=[f"match_year={y}" for y in redo])
         if redo:
-            matches = wh.read_partitioned(SEEN_MATCHES, partitions=[f"match_year={y}" for y in sorted(redo)])
-            rated = rate_matches(matches, wh.read(SEEN_RATINGS)).withColumn("match_year", F.year("match_date"))
-            run_id2 = new_run_id()
-            wh.commit(
-                _write_by_year(wh, RATED_MATCHES, rated, run_id2, REPLACE, sorted(redo)),
-                run_id2,
-                token=f"batch:{batch_id}",
-            )
-        new_m.unpersist()
-        new_r.unpersist()
-        batch.unpersist()
+            ratings_now = known.unionByName(fresh)
+            if stored is None:
+                rated = rate_matches(new, ratings_now)
+            else:
+                marked = mark_changed(stored, spans)
+                again = marked.where("changed").select(*new.columns)
+                rated = marked.where("NOT changed").drop("changed").unionByName(rate_matches(new.unionByName(again), ratings_now))
+            rated = rated.withColumn("match_year", F.year("match_date"))
+            entries += _write_by_year(wh, RATED_MATCHES, rated, run_id, REPLACE, sorted(redo))
+        wh.commit(entries, run_id, token=token)
+        for df in (spans, new, batch):
+            df.unpersist()
 
     writer = both.writeStream.foreachBatch(apply)
     return _run(spark, writer, place.checkpoint, available_now)
