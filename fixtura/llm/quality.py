@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fixtura.llm.language import split_words
+from fixtura.llm.language import share_of_hashes, split_words
 from fixtura.llm.store import stored
 from fixtura.operators.lookup import broadcast_if_small
 from fixtura.sources.feeds import table_path
@@ -80,14 +80,16 @@ def train(texts: list[str], good: list[bool], least_texts: int = 8, steps: int =
     return Classifier(known, w, v, centre, scale, b)
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, most: int = 6000, id_col: str = "doc_id", text_col: str = "text") -> Classifier:
-    """Train on at most about ``most`` labelled documents, drawn by a hash of their id; ``labels`` has ``good``."""
+def fit_classifier(docs: DataFrame, labels: DataFrame, most: int = 6000, id_col: str = "doc_id", text_col: str = "text") -> Classifier | None:
+    """Train on at most about ``most`` labelled documents, drawn by a hash of their id; ``labels`` has ``good``.
+
+    None if no document with a text is labelled.
+    """
     labels = labels.where(F.col("good").isNotNull()).groupBy(id_col).agg(F.min("good").alias("good"))
-    share = int(1e6 * min(1.0, most / max(1, labels.count())))
-    drawn = labels.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < share)
+    drawn = labels.where(F.xxhash64(id_col, F.lit("sample")) <= share_of_hashes(most, max(1, labels.count())))
     rows = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(drawn), id_col).select(text_col, "good").collect()
     rows.sort(key=tuple)
-    return train([r[0] for r in rows], [r[1] for r in rows])
+    return train([r[0] for r in rows], [r[1] for r in rows]) if rows else None
 
 
 def text_evidence(docs: DataFrame, model: Classifier, id_col: str, text_col: str, keep: dict[str, Column]) -> DataFrame:
@@ -136,13 +138,16 @@ def _chance(odds: Column) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def rate_documents(docs: DataFrame, model: Classifier, host: Column, path: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def rate_documents(docs: DataFrame, model: Classifier | None, host: Column, path: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's id, ``quality`` from 0 to 1, ``evidence`` and ``path_rate``, what the rest of its path says.
 
     Null texts and texts without a word have quality 0 and no evidence, and say
     nothing about their site.  Null hosts and paths are sites like others.
-    Repeated rows are rated once each.
+    Repeated rows are rated once each.  Without a model, nothing is known of any
+    row and all three are null.
     """
+    if model is None:
+        return docs.select(id_col, *[F.lit(None).cast("double").alias(c) for c in ("quality", "evidence", "path_rate")])
     scored = stored(text_evidence(docs, model, id_col, text_col, {"host": host, "path": path}))
     rates, overall = site_rates(scored)
     rates = broadcast_if_small(rates.withColumnsRenamed({"host": "h", "path": "p"}))
@@ -159,6 +164,7 @@ def rate_documents(docs: DataFrame, model: Classifier, host: Column, path: Colum
 def run_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document of ``data_dir``; ``keep`` says whether it is more likely good than not.
 
+    Both are null if no document is labelled.
     Good means labelled as of quality and not as toxic.  The source is the
     host, and a language's documents within it are a path.
     """

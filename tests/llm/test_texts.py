@@ -230,6 +230,9 @@ def test_quality_by_text_and_site(spark, make_docs, none):
     assert found[500]["quality"] == found[501]["quality"] == 0 and found[500]["evidence"] is None
     assert found[0]["path_rate"] < found[1]["path_rate"]
     assert quality.rate_documents(none, model, F.col("source"), F.col("lang")).count() == 0
+    unknown = quality.fit_classifier(docs, labels.withColumn("good", F.lit(None).cast("boolean")))
+    rows = quality.rate_documents(docs, unknown, F.col("source"), F.col("lang")).collect()
+    assert unknown is None and len(rows) == 122 and all(r[1:] == (None, None, None) for r in rows)
 
 
 @pytest.mark.parametrize("rows", [1, 400, 10**6, 10**13])
