@@ -106,8 +106,10 @@ TOP_RATED_REIGNS_SQL = sql_with(
   FROM (SELECT DISTINCT "date" FROM daily))""",
         """places AS (SELECT day, step, until, country FROM steps CROSS JOIN (SELECT DISTINCT country FROM daily))""",
         """tops AS (
-  SELECT p.*, r.rating FROM places p ASOF JOIN daily r ON r.country = p.country AND r."date" <= p.day
-  WHERE r.rating > 0 QUALIFY r.rating = max(r.rating) OVER (PARTITION BY p.day))""",
+  SELECT * FROM (
+    SELECT p.*, last_value(r.rating IGNORE NULLS) OVER (PARTITION BY p.country ORDER BY p.day) AS rating
+    FROM places p LEFT JOIN daily r ON r.country = p.country AND r."date" = p.day)
+  WHERE rating > 0 QUALIFY rating = max(rating) OVER (PARTITION BY day))""",
         "runs AS (SELECT *, step - row_number() OVER (PARTITION BY country ORDER BY step) AS run FROM tops)",
     ],
     """SELECT country, min(day) AS start_date, max(until) AS end_date, CAST(max(until) - min(day) + 1 AS INTEGER) AS days,
