@@ -14,6 +14,10 @@ folders.  Readers see a table as the folders named by its latest committed
 
 Old versions stay on disk; expiring them is an operational choice left to
 the owner of the folder.
+
+Now and then a commit also writes a snapshot of the log, one file that stands
+for all records up to some time.  Opening a warehouse reads the latest snapshot
+and the records after it, however long the log has become.
 """
 
 from __future__ import annotations
@@ -21,8 +25,10 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -40,6 +46,10 @@ COMMIT_SCHEMA = T.StructType(
 REPLACE = "replace"
 APPEND = "append"
 
+SNAPSHOT_RECORDS = 500  # records after the last snapshot that call for a new one
+# Only records this old enter a snapshot: by then, other writers' commits of that time have reached the log.
+SETTLED_NS = 3600 * 10**9
+
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
@@ -69,16 +79,37 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_dir = f"{self.root}/_commits"
+        self.snapshot_dir = f"{self.root}/_snapshots"
         self._cached = None
+        self._covered = 0  # committed_at up to which the latest snapshot stands for the log
 
-    def _log(self) -> DataFrame | None:
+    def _read_if_there(self, reader, folder: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.log_dir)
-        except Exception as exc:  # a missing log folder means an empty warehouse
+            return reader.load(folder)
+        except Exception as exc:  # a missing folder means that nothing was written yet
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
             raise
 
+    def _log(self) -> DataFrame | None:
+        """Records after the latest snapshot; files written well before its end are not opened."""
+        reader = self.spark.read.schema(COMMIT_SCHEMA).format("json")
+        if self._covered:
+            since = datetime.fromtimestamp((self._covered - SETTLED_NS) / 1e9, timezone.utc)
+            reader = reader.option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
+        log = self._read_if_there(reader, self.log_dir)
+        return log if log is None else log.where(F.col("committed_at") > self._covered)
+
+    def _snapshot(self) -> list:
+        """The records of the latest snapshot, which says in ``covered`` how far it reaches."""
+        self._covered = 0
+        found = self._read_if_there(self.spark.read.schema("covered long").format("parquet"), self.snapshot_dir)
+        latest = found.agg(F.max("covered")).first()[0] if found is not None else None
+        if latest is None:
+            return []
+        self._covered = latest
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.snapshot_dir}/covered={latest}").orderBy("committed_at", "seq").collect()
+
     def _records(self) -> list:
         """The commit records in commit order: the log as first read, and what this object commits since.
 
@@ -86,23 +117,33 @@ class Warehouse:
         another writer's commits are seen after ``refresh()``.
         """
         if self._cached is None:
+            records = self._snapshot()
             log = self._log()
-            self._cached = (
-                []
-                if log is None
-                else log.select("table_name", "committed_at", "seq", "path", "mode", "token")
-                .orderBy("committed_at", "seq")
-                .collect()
-            )
+            self._cached = records + ([] if log is None else log.orderBy("committed_at", "seq").collect())
         return self._cached
 
+    def write_snapshot(self, settled_ns: int = SETTLED_NS) -> None:
+        """Write the log up to ``settled_ns`` ago as one file, without records that a later replacement made void.
+
+        Records with a token stay, as they keep a retried batch from counting twice.
+        """
+        self.refresh()
+        until = time.time_ns() - settled_ns
+        old = [r for r in self._records() if r["committed_at"] <= until]
+        if not old or old[-1]["committed_at"] <= self._covered:
+            return
+        live = {p for paths in self._paths_by_table(records=old).values() for p in paths}
+        rows = [tuple(r[c] for c in COMMIT_SCHEMA.names) for r in old if r["token"] is not None or r["path"] in live]
+        covered = old[-1]["committed_at"]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("ignore").parquet(f"{self.snapshot_dir}/covered={covered}")
+
     def refresh(self) -> None:
         self._cached = None
 
-    def _paths_by_table(self, keep=None) -> dict:
+    def _paths_by_table(self, keep=None, records: list | None = None) -> dict:
         paths: dict = {}
         seen_tokens: set = set()
-        for r in self._records():
+        for r in self._records() if records is None else records:
             if keep is not None and not keep(r["table_name"]):
                 continue
             if r["token"] is not None:
@@ -182,6 +223,10 @@ class Warehouse:
         )
         if self._cached is not None:
             self._cached += [dict(zip(COMMIT_SCHEMA.names, r)) for r in records]
+            settled = sum(self._covered < r["committed_at"] <= now - SETTLED_NS for r in self._cached)
+            if settled >= SNAPSHOT_RECORDS:
+                self.write_snapshot()
+                self.refresh()
 
 
 def warehouse_for(spark: SparkSession, name: str) -> Warehouse:

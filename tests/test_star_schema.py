@@ -103,6 +103,28 @@ def test_incremental_append_matches_full_load(spark, sf, tmp_path):
     assert star.star_schema_check(loaded).count() == 0
 
 
+def test_appends_write_ratings_only_when_they_changed(spark, sf, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "inc"))
+    feeds = read_feeds(spark, sf)
+    files = [r[0] for r in feeds.results.select("source_file").distinct().orderBy("source_file").collect()]
+
+    def deliver(names, ratings_feed):
+        incremental.append_result_files(wh, feeds.results.where(F.col("source_file").isin(names)), ratings_feed, feeds.fixes)
+        return wh.table_paths("ratings")
+
+    third = len(files) // 3
+    first = deliver(files[:third], feeds.ratings)
+    # The same rows in another order are no change.
+    assert deliver(files[third : 2 * third], feeds.ratings.orderBy(F.desc("received_at"))) == first
+    # A made-up later rating of a new team is one.
+    more = feeds.ratings.limit(1).withColumn("team", F.lit("Newland")).withColumn("date", F.lit("2026-01-01")).withColumn("rating", F.lit("1500"))
+    assert deliver(files[2 * third :], feeds.ratings.unionByName(more)) != first
+    loaded = incremental.read_loaded_schema(wh)
+    assert rows_of(star.named_matches(loaded)) == rows_of(_named_rated(spark, sf))
+    assert loaded.countries.where("country_name = 'Newland'").join(loaded.ratings, "country_id").count() == 1
+    assert star.star_schema_check(loaded).count() == 0
+
+
 def test_sql_over_registered_views(spark, sf, tmp_path):
     loaded = star.load_star_schema(read_feeds(spark, sf), Warehouse(spark, str(tmp_path / "wh")))
     names = star.register_views(loaded, prefix="t_")
