@@ -168,6 +168,31 @@ def test_scores_are_exact_and_better_on_unseen_texts(docs, none):
     assert scoring.fit_and_score(none, learn)[0].count() == 0
 
 
+def test_the_model_is_a_distribution_and_grows_with_its_texts():
+    r = np.random.default_rng(0)
+    sizes = []
+    for tokens, words in ((1_000, 5), (1_000_000, 200)):
+        chance = r.random(words + scoring.TAILS)
+        known = scoring.Counts(tokens, words, *[np.empty(0, np.uint64)] * 3, chance / chance.sum())
+        w, every = scoring.starting_weights(known), np.arange(len(chance))
+
+        def chances(before):
+            """Of all forms, after the three forms ``before``."""
+            features = np.repeat(scoring.contexts(np.array([*before, 0]), np.array([0, 4]))[:, 3:], len(every), axis=1)
+            rows, choice = scoring.weight_rows(known, features, every)
+            return scoring._predict(w, rows)[choice, np.arange(len(choice))].reshape(scoring.LEVELS, -1).prod(axis=0)
+
+        assert chances([1, 2, 3]) == pytest.approx(known.form_chance, rel=1e-3)
+        texts = np.tile([1, 2, 3, 4], 500)  # after 1, 2, 3 comes 4
+        squares = np.zeros(len(w), np.float32)
+        for _ in range(10):
+            scoring.take_steps(w, squares, known, scoring.contexts(texts, np.array([0, len(texts)])), texts, at_once=100)
+        learned = chances([1, 2, 3])
+        assert learned.sum() == pytest.approx(1, rel=1e-3) and learned[4] > 0.9
+        sizes.append(w.size)
+    assert sizes[1] > 5 * sizes[0]
+
+
 def test_rare_words_meet_their_counts_by_join(docs):
     counts = scoring.stored(scoring.count_tokens(docs.select("text")))
     few, all_ = scoring.summarize(counts, 20), scoring.summarize(counts)
