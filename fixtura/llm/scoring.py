@@ -46,8 +46,10 @@ LEVELS = 3
 SMOOTHING = 0.1
 FREQUENT = 200_000
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds a line end
-BLOCKS = 32
+BLOCKS = 128
+PART_TASKS = 64  # tasks whose weights are averaged first
 PORTION_BYTES = 4_000_000
+TOKEN_BYTES = 6  # of text, about
 AT_ONCE = 32_768
 RATE = 0.8
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -221,11 +223,13 @@ def train(texts: DataFrame, counts: Counts, rounds: int = 2) -> np.ndarray:
     """Fit the form model on all rows of the one text column, each in one of ``rounds``.
 
     A task's row of weights counts by the steps that the task took on it.  Rows are
-    averaged in blocks, first among some of the tasks, then all.
+    averaged in blocks, first among some of the tasks, then all.  Tasks take so
+    much text each that all their weights together are about as large as the texts.
     """
     context = texts.sparkSession.sparkContext
     known, w = context.broadcast(counts), starting_weights(counts)
     part = F.pmod(F.xxhash64(texts.columns[0], F.lit("round")), F.lit(rounds))
+    tasks = max(1, int(TOKEN_BYTES * counts.tokens / (rounds * (2 * w.size + 4 * len(w)))))
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         total, mean = 0, 0
@@ -248,13 +252,13 @@ def train(texts: DataFrame, counts: Counts, rounds: int = 2) -> np.ndarray:
                     take_steps(mine, squares, known.value, contexts(forms, starts), forms)
                     seen = True
             if seen:
-                part_id = TaskContext.get().partitionId() % 64
+                part_id = TaskContext.get().partitionId() // PART_TASKS
                 for b, (x, y) in enumerate(zip(np.array_split(squares + np.float32(1e-6), BLOCKS), np.array_split(mine.astype(np.float16), BLOCKS))):
                     yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([part_id], pa.int32()), pa.array([x.tobytes()]), pa.array([y.tobytes()])],
                                                      ["block", "part", "seen", "weights"])
 
         shape = "block int, part int, seen binary, weights binary"
-        parts = texts.where(part == k).mapInArrow(run, shape).groupBy("block", "part").applyInPandas(merge, shape)
+        parts = texts.where(part == k).coalesce(tasks).mapInArrow(run, shape).groupBy("block", "part").applyInPandas(merge, shape)
         merged = sorted(parts.groupBy("block").applyInPandas(merge, shape).select("block", "weights").collect())
         if merged:
             w = np.concatenate([np.frombuffer(r["weights"], np.float16) for r in merged]).reshape(w.shape).astype(np.float32)
