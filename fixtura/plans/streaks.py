@@ -29,7 +29,8 @@ def longest_unbeaten_runs(results: DataFrame) -> DataFrame:
     sides = results.select("match_date", F.inline(F.array(side("home", "away"), side("away", "home"))))
     days = sides.groupBy("team_name", "match_date").agg(
         F.count("*").alias("matches"), F.count_if(F.col("ahead") > 0).alias("wins"), F.bool_or(F.col("ahead") < 0).alias("lost"))
-    later = Window.partitionBy("team_name").orderBy("match_date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the last day back, so that each day only adds to what the window holds.
+    later = Window.partitionBy("team_name").orderBy(F.desc("match_date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     free = days.withColumn("ended_on", F.min(F.when(F.col("lost"), F.col("match_date"))).over(later)).where("NOT lost")
     runs = free.groupBy("team_name", "ended_on").agg(
         F.sum("matches").alias("matches"), F.sum("wins").alias("wins"), F.min("match_date").alias("first_date"), F.max("match_date").alias("last_date"))

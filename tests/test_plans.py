@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from fixtura.plans import ratings, reports, serving, star
+from fixtura.plans import ratings, reports, serving, star, streaks
 
 JOBS = [
     reports.run_clean_results,
@@ -53,3 +53,9 @@ def test_unused_columns_are_not_read(spark, data_root):
     plan = _plan(serving.run_rating_leaderboard(spark, os.path.join(data_root, "sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "rating_feed" in line]
     assert scans and all("change" not in line.split("ReadSchema:")[1] for line in scans)
+
+
+def test_runs_take_time_in_proportion_to_a_history(spark, data_root):
+    # For a frame that ends with the last row, Spark goes through all later rows again at every row.
+    plan = _plan(streaks.run_longest_unbeaten_runs(spark, os.path.join(data_root, "sf0.001")))
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
