@@ -59,3 +59,15 @@ def test_runs_take_time_in_proportion_to_a_history(spark, data_root):
     # For a frame that ends with the last row, Spark goes through all later rows again at every row.
     plan = _plan(streaks.run_longest_unbeaten_runs(spark, os.path.join(data_root, "sf0.001")))
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
+def test_ratings_are_looked_up_in_generated_code(spark, data_root):
+    # A function over a list's elements is interpreted, and takes time for every earlier rating of the year at every match.
+    plan = _plan(ratings.run_rate_matches(spark, os.path.join(data_root, "sf0.001")))
+    assert "array_position" in plan and "lambda" not in plan
+
+
+def test_changed_matches_are_found_in_generated_code(spark):
+    matches = spark.createDataFrame([], "match_date date, home_team string, away_team string")
+    spans = ratings.changed_days(*[spark.createDataFrame([], "country string, date date, rating int")] * 2, 2005)
+    assert "lambda" not in _plan(ratings.mark_changed(matches, spans))
