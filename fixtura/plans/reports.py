@@ -85,18 +85,21 @@ def feed_file_audit(results_feed: DataFrame) -> DataFrame:
 
     Repeats are counted by grouping identical rows first (nulls compare
     equal), so a file made mostly of one repeated line is combined map-side.
+    A task keeps a SHA-256 digest of each line's text instead of the text.
     ``results_feed`` holds the text as delivered: lines that write a missing
     value in different ways are no repeats of each other.
     """
-    cols = results_feed.columns
-    lines = results_feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    lines = tokens_to_null(lines, RESULTS_TEXT_COLUMNS)
+    # With its length before it, no value can pass for a part of its neighbour.
+    text = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in RESULTS_TEXT_COLUMNS]
+    digests = results_feed.select("source_file", "received_at", F.unhex(F.sha2(F.concat(*text), 256)).alias("line"), *RESULTS_REQUIRED)
     kept = ~any_null(RESULTS_REQUIRED)
+    lines = tokens_to_null(digests, RESULTS_REQUIRED).groupBy("source_file", "received_at", "line", kept.alias("kept")).agg(
+        F.count(F.lit(1)).alias("copies"))
     return (
         lines.groupBy("source_file")
         .agg(
             F.sum("copies").alias("rows"),
-            F.sum(F.when(kept, F.col("copies")).otherwise(F.lit(0))).alias("kept"),
+            F.sum(F.when(F.col("kept"), F.col("copies")).otherwise(F.lit(0))).alias("kept"),
             (F.sum("copies") - F.count(F.lit(1))).alias("repeats"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),

@@ -71,3 +71,9 @@ def test_changed_matches_are_found_in_generated_code(spark):
     matches = spark.createDataFrame([], "match_date date, home_team string, away_team string")
     spans = ratings.changed_days(*[spark.createDataFrame([], "country string, date date, rating int")] * 2, 2005)
     assert "lambda" not in _plan(ratings.mark_changed(matches, spans))
+
+
+def test_file_audit_keeps_no_text_per_line(spark, data_root):
+    plan = _plan(reports.run_feed_file_audit(spark, os.path.join(data_root, "sf0.001")))
+    kept = [line for line in plan.splitlines() if "Aggregate(" in line or "Exchange" in line]
+    assert kept and not [line for line in kept if "home_team" in line]
