@@ -152,6 +152,7 @@ def result_chances(coefficients: np.ndarray, x: np.ndarray, n: np.ndarray) -> np
 
 def _score_year(rows: pd.DataFrame) -> pd.DataFrame:
     """How well the model fitted to the ``past_`` counts forecasts the year's own."""
+    rows = rows.sort_values(["x", "n"])  # sums of fractions depend on their order
     past, own = (rows[[f"{when}_{r}" for r in RESULTS]].to_numpy(float) for when in ("past", "own"))
     x, n, played = rows["x"].to_numpy(float), rows["n"].to_numpy(float), own.sum()
     if not played:

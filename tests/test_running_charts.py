@@ -1,5 +1,6 @@
 """Charts kept current file by file against the same charts made of both whole feeds."""
 
+import datetime as dt
 import os
 from functools import reduce
 
@@ -8,7 +9,7 @@ from helpers import rows_of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixtura.plans import charts, ratings, running_charts
+from fixtura.plans import charts, incremental, ratings, running_charts
 from fixtura.plans.inputs import read_feeds
 from fixtura.sources.warehouse import Warehouse
 
@@ -53,3 +54,11 @@ def test_a_late_rating_concerns_the_days_until_the_next(spark):
     assert rows_of(spans) == [
         ("A", 2002, "2002-12-31", "2003-01-31", 1), ("A", 2003, "2002-12-31", "2003-01-31", 1),
         ("C", 2004, "2004-05-01", "2008-12-31", 1), ("C", 2005, "2004-05-01", "2008-12-31", 1)]
+
+
+def test_each_delivery_is_read_from_its_own_folder(spark, work_dir):
+    rows = [("a", "f1", dt.datetime(2024, 1, 2)), ("b", "f2", dt.datetime(2024, 5, 2)), (None, "f1", dt.datetime(2024, 6, 2)), ("b", "f2", dt.datetime(2024, 5, 2))]
+    feed = spark.createDataFrame(rows, "team string, source_file string, received_at timestamp_ntz")
+    folders = incremental.stage_deliveries(feed, incremental.delivery_waves(feed), work_dir)
+    assert {wave: rows_of(spark.read.schema(feed.schema).parquet(folder)) for wave, folder in folders.items()} == {
+        "2024-01-01": [rows[2], rows[0]], "2024-04-01": [rows[1], rows[3]]}
