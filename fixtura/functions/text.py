@@ -41,4 +41,4 @@ def missing_to_null(col: Column | str, tokens=MISSING_TOKENS) -> Column:
 def repair_spaces(col: Column | str) -> Column:
     """Turn every U+00A0 into an ordinary space; no trimming, no case folding."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.translate(c, NBSP, " ")
+    return F.replace(c, F.lit(NBSP), F.lit(" "))
