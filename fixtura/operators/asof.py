@@ -9,8 +9,9 @@ Spark has no public as-of join, and a range join would emit every
    for every year from its first observation on, with the observations of that
    year in order and, before them, the last one of the years before.
 2. **One equi-join per role.**  A left row joins the year it falls in and takes
-   the last observation up to its own time from that short list.  The left
-   side is never reduced, sorted by time or joined to itself; only the small
+   the last observation up to its own time from that short list.  A bit for each
+   day of the year tells how many observations that is, so the lookup takes the
+   same time however full the year is.  The left side is never reduced, sorted by time or joined to itself; only the small
    table moves if it can be broadcast.
 
 A list has at most one entry per day of its year, however many rows a key has,
@@ -29,6 +30,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+WORDS = 6  # of 64 bits, for the days of a year
+
 
 def collapse_observations(
     obs: DataFrame, key: str, time: str, values, prefer: Column | None = None
@@ -114,14 +117,27 @@ def asof_attach(
     lists = yearly_lists(collapse_observations(observations, obs_key, obs_time, [value], prefer), obs_key, obs_time, value)
     # The first day whose observations no longer count.
     end = F.unix_date(left_time) + (1 if inclusive else 0)
+    end_in_year = F.dayofyear(left_time) - (0 if inclusive else 1)
+    later = _year(F.col(left_time)) > dt.date.today().year
     out = left
     for i, (k, out_name) in enumerate(roles.items()):
         side = lists.select(*[F.col(c).alias(f"__{c}{i}") for c in lists.columns])
         same = (F.col(k) == F.col(f"__key{i}")) & (_year(F.col(left_time)) == F.col(f"__year{i}"))
-        out = out.join(side, same, "left").select(*out.columns, held_before(end, f"__days{i}", f"__held{i}").alias(out_name))
+        number = F.when(~later, marks_before(end_in_year, f"__marks{i}", f"__earlier{i}"))
+        held = F.when(later, held_before(end, f"__days{i}", f"__held{i}")).otherwise(F.get(f"__held{i}", F.coalesce(number, F.lit(0))))
+        out = out.join(side, same, "left").select(*out.columns, held.alias(out_name))
     return out
 
 
+def marks_before(end: Column, marks: str, earlier: str) -> Column:
+    """How many days of a year are marked among its first ``end``; null where none is marked at all.
+
+    ``marks`` has a bit for each day, 64 to a number, and ``earlier`` how many are set in the numbers before each.
+    """
+    word, below = F.shiftright(end, 6), F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), end.bitwiseAND(63)))
+    return F.get(earlier, word) + F.bit_count(F.get(marks, word).bitwiseAND(below))
+
+
 def held_before(end: Column, days: str, held: str) -> Column:
     """What holds just before day number ``end``: the first of ``held`` before all ``days``, then one more from each day on.
 
@@ -132,28 +148,36 @@ def held_before(end: Column, days: str, held: str) -> Column:
 
 
 def _year(time: Column) -> Column:
-    """The year of ``time``; all years after the present one are one."""
+    """The year of ``time``; all years after the present one are one, and so is a missing time."""
     return F.least(F.year(time), F.lit(dt.date.today().year + 1))
 
 
 def yearly_lists(collapsed: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Per key and year, from the key's first observation on: the ``days`` of its observations in order, as day numbers.
+    """Per key and year, from the key's first observation on: the values ``held`` in it.
 
-    ``held`` has the value before the first of these days, then the value from each of them on.
+    ``held`` has the value before the first observation of the year, then the value from each on.
+    ``marks`` and ``earlier`` tell their days as ``marks_before`` reads them.  The years after the
+    present one are one, and have the ``days`` in order, as day numbers, instead.
     ``collapsed`` is unique on (key, time).
     """
+    this_year = dt.date.today().year
     # Once per key and day, the rows are few and even; both steps below then need no further shuffle.
     one = F.struct(F.coalesce(F.unix_date(time), F.lit(0)).alias("at"), F.col(value).alias("value"))
-    days = collapsed.select(F.col(key).alias("key"), _year(F.col(time)).alias("year"), one.alias("one"))
-    years = days.repartition("key").groupBy("key", "year").agg(F.sort_array(F.collect_list("one")).alias("seen"))
+    day = F.dayofyear(time) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day.bitwiseAND(63))
+    days = collapsed.select(F.col(key).alias("key"), _year(F.col(time)).alias("year"), one.alias("one"), F.shiftright(day, 6).alias("word"), bit.alias("bit"))
+    words = [F.coalesce(F.bit_or(F.when(F.col("word") == k, F.col("bit"))), F.lit(0).cast("long")) for k in range(WORDS)]
+    years = days.repartition("key").groupBy("key", "year").agg(F.sort_array(F.collect_list("one")).alias("seen"), F.array(*words).alias("marks"))
     order = Window.partitionBy("key").orderBy("year")
     last = F.slice("seen.value", -1, 1)
     none = F.array(F.lit(None).cast(collapsed.schema[value].dataType))
     spans = years.select(
-        "key", "year", F.col("seen.at").alias("days"), F.concat(F.coalesce(F.lag(last).over(order), none), "seen.value").alias("held"), last.alias("last"),
+        "key", "year", "marks", F.col("seen.at").alias("days"), F.concat(F.coalesce(F.lag(last).over(order), none), "seen.value").alias("held"), last.alias("last"),
         F.coalesce(F.lead("year").over(order) - 1, F.lit(dt.date.today().year + 1)).alias("until"))
     filled = spans.select("*", F.explode(F.sequence("year", "until")).alias("now"))
-    own = F.col("now") == F.col("year")
+    own, later = F.col("now") == F.col("year"), F.col("now") > this_year
+    earlier = F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), lambda k: F.aggregate(F.slice("marks", F.lit(1), k), F.lit(0), lambda n, m: n + F.bit_count(m)))
     return filled.select(
-        "key", F.col("now").alias("year"), F.when(own, F.col("days")).otherwise(F.slice("days", 1, 0)).alias("days"),
+        "key", F.col("now").alias("year"), F.when(later, F.when(own, F.col("days")).otherwise(F.slice("days", 1, 0))).alias("days"),
+        F.when(own & ~later, F.col("marks")).alias("marks"), F.when(own & ~later, earlier).alias("earlier"),
         F.when(own, F.col("held")).otherwise(F.col("last")).alias("held"))

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fixtura.operators.asof import asof_attach
+from fixtura.operators.asof import asof_attach, yearly_lists
 
 
 def _brute(left, obs, inclusive):
@@ -55,6 +55,25 @@ def test_matches_brute_force_strict(spark):
     assert _run(spark, left, obs, False) == _brute(left, obs, False)
 
 
+def test_full_years_year_ends_and_days_to_come(spark):
+    rnd = random.Random(4)
+    first, next_year = dt.date(2019, 12, 1), dt.date(dt.date.today().year + 1, 1, 1)
+    days = [first + dt.timedelta(days=d) for d in range(800)] + [next_year + dt.timedelta(days=150 * d) for d in range(-3, 8)]
+    obs = [("full", d, rnd.randint(1, 2000)) for d in days[20:]] + [("few", d, i) for i, d in enumerate(days[31::97])]
+    obs += [("ends", dt.date(2020, 12, 31), 1), ("ends", dt.date(2021, 1, 1), 2)]
+    left = [(team, d) for team in ("full", "few", "ends") for d in days]
+    for inclusive in (True, False):
+        assert _run(spark, left, obs, inclusive) == _brute(left, obs, inclusive)
+
+
+def test_a_lookup_does_not_search_the_days_of_a_year(spark):
+    left = spark.createDataFrame([("a", dt.date(2020, 5, 1))], "team string, day date")
+    obs = spark.createDataFrame([("a", dt.date(2020, 1, 1), 1)], "country string, date date, rating int")
+    lists = yearly_lists(obs, "country", "date", "rating")
+    assert lists.where(F.col("year") <= dt.date.today().year).where("days IS NOT NULL").count() == 0
+    assert asof_attach(left, obs, {"team": "rating"}, "day", "country", "date", "rating").first()["rating"] == 1
+
+
 def test_partitioning_does_not_change_result(spark):
     left, obs = _generate(3)
     assert _run(spark, left, obs, True, partitions=1) == _run(spark, left, obs, True, partitions=7)
