@@ -17,12 +17,12 @@ Nothing is deduplicated: every kept feed row gives one output row.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixtura.functions.dates import parse_mixed_date, require_date
+from fixtura.functions.dates import parse_mixed_date
 from fixtura.functions.numbers import whole_number
 from fixtura.functions.text import repair_spaces
 
@@ -87,6 +87,20 @@ def readable(col: str, parsed: Column, what: str) -> Column:
     return F.when(F.col(col).isNull() | parsed.isNotNull(), F.lit(True)).otherwise(fail)
 
 
+def read_once(df: DataFrame, parsed: dict[str, tuple[str, Column]], others=()) -> DataFrame:
+    """Adds a typed column for each name in ``parsed``, which maps it to a text column and the expression that reads it.
+
+    Text that the expression cannot read fails the job, also where nothing uses the column.
+
+    Spark moves a filter below the columns it uses and then reads their text again for each
+    condition; for dates that takes longer than the rest of cleaning.  It moves none below an
+    ``inline``.  A condition on ``others`` stays above it too, so no row escapes the check.
+    """
+    row = F.struct(*[value.alias(name) for name, (_, value) in parsed.items()], *others)
+    read = df.select(*[c for c in df.columns if c not in others], F.inline_outer(F.array(row)))
+    return read.where(reduce(and_, [readable(text, F.col(name), text.replace("_", " ")) for name, (text, _) in parsed.items()]))
+
+
 def clean_results(results_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFrame:
     """Typed match rows from the raw results feed.
 
@@ -103,21 +117,13 @@ def clean_results(results_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
         repair_spaces("country").alias("country"),
         *[F.col(k) for k in keep],
     )
-    complete = repaired.where(~any_null(RESULTS_REQUIRED)).where(
-        readable("date", parse_mixed_date("date"), "date")
-        & readable("home_score", whole_number("home_score", strict=False), "home score")
-        & readable("away_score", whole_number("away_score", strict=False), "away score")
-    )
-    typed = complete.select(
-        require_date("date").alias("match_date"),
-        "home_team",
-        "away_team",
-        whole_number("home_score", "home score").alias("home_team_score"),
-        whole_number("away_score", "away score").alias("away_team_score"),
-        "tournament",
-        F.col("country").alias("match_location"),
-        *keep,
-    )
+    complete = repaired.where(~any_null(RESULTS_REQUIRED))
+    parsed = {
+        "match_date": ("date", parse_mixed_date("date")),
+        "home_team_score": ("home_score", whole_number("home_score", strict=False)),
+        "away_team_score": ("away_score", whole_number("away_score", strict=False)),
+    }
+    typed = read_once(complete, parsed, ("tournament", *keep)).withColumnRenamed("country", "match_location")
     fixed = apply_name_fixes(typed, fixes, ("home_team", "away_team", "match_location"))
     winner = (
         F.when(F.col("home_team_score") > F.col("away_team_score"), F.col("home_team"))
@@ -145,15 +151,10 @@ def clean_ratings(ratings_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
         F.col("rating"),
         *[F.col(k) for k in keep],
     )
-    complete = repaired.where(~any_null(RATINGS_REQUIRED)).where(
-        readable("date", parse_mixed_date("date"), "date")
-        & readable("rating", whole_number("rating", strict=False), "rating")
-    )
-    typed = complete.select(
-        require_date("date").alias("date"),
-        F.col("team").alias("country"),
-        whole_number("rating", "rating").alias("rating"),
-        *keep,
+    complete = repaired.where(~any_null(RATINGS_REQUIRED))
+    parsed = {"day": ("date", parse_mixed_date("date")), "points": ("rating", whole_number("rating", strict=False))}
+    typed = read_once(complete, parsed, keep).select(
+        F.col("day").alias("date"), F.col("team").alias("country"), F.col("points").alias("rating"), *keep
     )
     fixed = apply_name_fixes(typed, fixes, ("country",))
     return fixed.select(*CLEAN_RATINGS_COLUMNS, *keep)

@@ -5,8 +5,10 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtura.plans import ratings, reports, serving, star, streaks
+from fixtura.plans.inputs import read_feeds
 
 JOBS = [
     reports.run_clean_results,
@@ -77,3 +79,10 @@ def test_file_audit_keeps_no_text_per_line(spark, data_root):
     plan = _plan(reports.run_feed_file_audit(spark, os.path.join(data_root, "sf0.001")))
     kept = [line for line in plan.splitlines() if "Aggregate(" in line or "Exchange" in line]
     assert kept and not [line for line in kept if "home_team" in line]
+
+
+def test_a_date_is_read_once_whatever_is_asked_of_it(spark, data_root):
+    feeds = read_feeds(spark, os.path.join(data_root, "sf0.001"))
+    since = F.lit("2000-01-01").cast("date")
+    for rows, day in ((feeds.clean_results(), "match_date"), (feeds.clean_ratings(), "date")):
+        assert _plan(rows.where((F.col(day) >= since) & (F.year(day) < 2026))).count("M/d/yyyy") == 1
