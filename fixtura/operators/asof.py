@@ -17,7 +17,8 @@ Spark has no public as-of join, and a range join would emit every
 A list has at most one entry per day of its year, however many rows a key has,
 and the table is unique on (key, year), so every left row comes out exactly
 once.  Where the join has to shuffle, a hot key is spread over its years, and
-adaptive execution splits what is still too large.
+adaptive execution splits what is still too large.  The lists are hashed, so the
+left rows need no sorting.
 
 ``inclusive=True`` lets an observation dated on the row's own time count
 (a same-day rating); ``inclusive=False`` takes only strictly earlier ones.
@@ -125,7 +126,7 @@ def asof_attach(
         same = (F.col(k) == F.col(f"__key{i}")) & (_year(F.col(left_time)) == F.col(f"__year{i}"))
         number = F.when(~later, marks_before(end_in_year, f"__marks{i}", f"__earlier{i}"))
         held = F.when(later, held_before(end, f"__days{i}", f"__held{i}")).otherwise(F.get(f"__held{i}", F.coalesce(number, F.lit(0))))
-        out = out.join(side, same, "left").select(*out.columns, held.alias(out_name))
+        out = out.join(side.hint("shuffle_hash"), same, "left").select(*out.columns, held.alias(out_name))
     return out
 
 
@@ -176,7 +177,8 @@ def yearly_lists(collapsed: DataFrame, key: str, time: str, value: str) -> DataF
         F.coalesce(F.lead("year").over(order) - 1, F.lit(dt.date.today().year + 1)).alias("until"))
     filled = spans.select("*", F.explode(F.sequence("year", "until")).alias("now"))
     own, later = F.col("now") == F.col("year"), F.col("now") > this_year
-    earlier = F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), lambda k: F.aggregate(F.slice("marks", F.lit(1), k), F.lit(0), lambda n, m: n + F.bit_count(m)))
+    counts = [F.bit_count(F.get("marks", F.lit(k))) for k in range(WORDS - 1)]
+    earlier = F.array(*[sum(counts[:k], F.lit(0)) for k in range(WORDS)])
     return filled.select(
         "key", F.col("now").alias("year"), F.when(later, F.when(own, F.col("days")).otherwise(F.slice("days", 1, 0))).alias("days"),
         F.when(own & ~later, F.col("marks")).alias("marks"), F.when(own & ~later, earlier).alias("earlier"),

@@ -103,3 +103,18 @@ def test_hot_team_is_collapsed_to_its_days(spark):
     probes = left.select(F.explode(F.array("home", "away")).alias("country"), F.col("day").alias("date")).distinct()
     hot_days = {d for (_, home, _, d) in rows if home == "hot"}
     assert probes.where(F.col("country") == "hot").count() == len(hot_days)
+
+
+def test_left_rows_are_not_sorted(spark):
+    # Without broadcasts, as with many keys.
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        left, obs = _generate(5)
+        ldf = spark.createDataFrame(left, "team string, day date")
+        got = asof_attach(ldf, spark.createDataFrame(obs, "country string, date date, rating int"), {"team": "rating"}, "day", "country", "date", "rating")
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert got.count() == len(left)
+    finally:
+        spark.conf.set(name, before)
