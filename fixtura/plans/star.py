@@ -5,9 +5,9 @@
 The match winner's id is derived from the two team ids already looked up,
 so a match needs three country lookups and one tournament lookup.
 
-The load job materializes the four tables once (``checkpoint`` in the shared
-checkpoint folder), validates those exact rows, and only then publishes
-them, dimensions before facts, through the warehouse's commit log.
+The load job writes each of the four tables once, into a folder that no reader
+sees yet, validates those exact rows, and only then publishes them, dimensions
+before facts, through the warehouse's commit log.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fixtura.operators.asof import asof_attach
 from fixtura.operators.keys import dense_ids, row_ids
 from fixtura.operators.lookup import broadcast_if_small
 from fixtura.operators.quality import TableRules, check_tables
@@ -106,8 +107,12 @@ def country_names(clean_matches: DataFrame, clean_ratings: DataFrame) -> DataFra
 
 def countries_table(clean_matches: DataFrame, clean_ratings: DataFrame) -> DataFrame:
     """Country dimension: one row per cleaned name with a dense id."""
-    named = dense_ids(country_names(clean_matches, clean_ratings), "country_name", "country_id")
-    return named.select("country_id", "country_name")
+    return number_countries(country_names(clean_matches, clean_ratings))
+
+
+def number_countries(names: DataFrame) -> DataFrame:
+    """Distinct names, in the column ``country_name``, with a dense id each."""
+    return dense_ids(names, "country_name", "country_id").select("country_id", "country_name")
 
 
 def tournaments_table(clean_matches: DataFrame) -> DataFrame:
@@ -123,7 +128,12 @@ def _lookup(df: DataFrame, dim: DataFrame, name_col: str, dim_name: str, dim_id:
 
 def matches_table(rated: DataFrame, countries: DataFrame, tournaments: DataFrame, first_id=1) -> DataFrame:
     """Match fact: rated matches with names replaced by dimension ids; ids start at ``first_id``."""
-    out = _lookup(rated, countries, "home_team", "country_name", "country_id", "home_team_id")
+    return row_ids(with_ids(rated, countries, tournaments), "match_id", first_id).select(*MATCHES_COLUMNS)
+
+
+def with_ids(matches: DataFrame, countries: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Matches with the ids of both teams, the venue, the tournament and the winner besides the names."""
+    out = _lookup(matches, countries, "home_team", "country_name", "country_id", "home_team_id")
     out = _lookup(out, countries, "away_team", "country_name", "country_id", "away_team_id")
     out = _lookup(out, countries, "match_location", "country_name", "country_id", "location_country_id")
     out = _lookup(out, tournaments, "tournament", "tournament_name", "tournament_id", "tournament_id")
@@ -131,7 +141,7 @@ def matches_table(rated: DataFrame, countries: DataFrame, tournaments: DataFrame
         F.when(F.col("home_team_score") > F.col("away_team_score"), F.col("home_team_id"))
         .when(F.col("home_team_score") < F.col("away_team_score"), F.col("away_team_id"))
     )
-    return row_ids(out.withColumn("winner_id", winner), "match_id", first_id).select(*MATCHES_COLUMNS)
+    return out.withColumn("winner_id", winner)
 
 
 def ratings_table(clean_ratings: DataFrame, countries: DataFrame) -> DataFrame:
@@ -269,41 +279,39 @@ class LoadRejected(RuntimeError):
         super().__init__(f"star schema rejected: {lines}")
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    # A reliable checkpoint in the shared folder: the rows validated are the
-    # rows written, and a lost executor never recomputes the as-of join.
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stage_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str) -> tuple[StarSchema, dict[str, str]]:
+    """The four tables, each computed once and written to a folder of its own, and those folders.
 
-
-def materialize_star_schema(feeds: Feeds) -> StarSchema:
-    """The four tables computed once and checkpointed in the shared folder.
-
-    Dimensions are materialized first and the facts are built from those
-    exact rows, so every id a fact carries exists in its dimension.  Checks
-    and writes then read the checkpointed rows instead of re-deriving them.
+    Nothing is visible to readers of the warehouse until the folders are committed.
+    Dimensions are written first and the facts are built from those exact rows, so
+    every id a fact carries exists in its dimension.  Matches find their ratings by
+    team id, so that numbers and not names are shuffled.
     """
-    # The cleaned feeds feed all four tables; keep them for the duration of
-    # the build (a lost block is recomputed from its lineage).
-    clean_m = feeds.clean_results().persist(StorageLevel.MEMORY_AND_DISK)
-    clean_r = feeds.clean_ratings().persist(StorageLevel.MEMORY_AND_DISK)
+    clean_m, clean_r = feeds.clean_results(), feeds.clean_ratings()
+    paths: dict[str, str] = {}
+
+    def written(name: str, table: DataFrame) -> DataFrame:
+        paths[name] = warehouse.stage(name, table, run_id)
+        return table.sparkSession.read.schema(table.schema).parquet(paths[name])
+
+    # Every name of both dimensions, from one pass over each feed; numbering reads them twice.
+    team_or_venue = F.explode(F.array("home_team", "away_team", "match_location")).alias("country_name")
+    seen = clean_m.select(team_or_venue, "tournament").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    rated_names = clean_r.select(F.col("country").alias("country_name"))
+    names = seen.select("country_name").unionByName(rated_names).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        countries = _materialize(countries_table(clean_m, clean_r))
-        tournaments = _materialize(tournaments_table(clean_m))
-        # Checkpointed tables carry no size statistics; count them instead.
-        countries_side = broadcast_if_small(countries)
-        tournaments_side = broadcast_if_small(tournaments)
-        rated = rate_matches(clean_m, clean_r)
-        star = StarSchema(
-            countries=countries,
-            tournaments=tournaments,
-            matches=_materialize(matches_table(rated, countries_side, tournaments_side)),
-            ratings=_materialize(ratings_table(clean_r, countries_side)),
-        )
+        countries = written("countries", number_countries(names))
+        tournaments = written("tournaments", tournaments_table(seen))
     finally:
-        clean_m.unpersist()
-        clean_r.unpersist()
-    return star
+        names.unpersist()
+        seen.unpersist()
+    countries_side, tournaments_side = broadcast_if_small(countries), broadcast_if_small(tournaments)
+    ratings = written("ratings", ratings_table(clean_r, countries_side))
+    matches = with_ids(clean_m, countries_side, tournaments_side).select(*[c for c in MATCHES_COLUMNS if c != "match_id" and not c.endswith("_rating")])
+    roles = {"home_team_id": "home_team_rating", "away_team_id": "away_team_rating"}
+    rated = asof_attach(matches, ratings, roles, "match_date", "country_id", "date", "rating")
+    matches = written("matches", row_ids(rated, "match_id").select(*MATCHES_COLUMNS))
+    return StarSchema(countries, tournaments, matches, ratings), paths
 
 
 def load_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str | None = None) -> StarSchema:
@@ -312,14 +320,11 @@ def load_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str | None = No
     Raises ``LoadRejected`` (publishing nothing) when any constraint fails.
     """
     run_id = run_id or new_run_id()
-    star = materialize_star_schema(feeds)
+    star, paths = stage_star_schema(feeds, warehouse, run_id)
     violations = star_schema_check(star).collect()
     if violations:
         raise LoadRejected(violations)
-    entries = []
-    for name in TABLE_ORDER:  # dimensions before facts
-        entries.append((name, warehouse.stage(name, star.as_dict()[name], run_id), REPLACE))
-    warehouse.commit(entries, run_id)
+    warehouse.commit([(name, paths[name], REPLACE) for name in TABLE_ORDER], run_id)  # dimensions before facts
     return read_star_schema(warehouse)
 
 
@@ -390,8 +395,9 @@ def run_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_star_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Constraint violations of the star schema built from ``data_dir`` (materialized once)."""
-    return star_schema_check(materialize_star_schema(read_feeds(spark, data_dir)))
+    """Constraint violations of the star schema built from ``data_dir``, of which nothing is published."""
+    warehouse = warehouse_for(spark, _warehouse_name(data_dir, "star-check"))
+    return star_schema_check(stage_star_schema(read_feeds(spark, data_dir), warehouse, new_run_id())[0])
 
 
 def run_match_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixtura.operators.quality import TableRules, check_tables
 from fixtura.plans import incremental, ratings, star
 from fixtura.plans.inputs import read_feeds
-from fixtura.sources.warehouse import Warehouse
+from fixtura.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 from helpers import rows_of
 
@@ -41,6 +41,16 @@ def test_load_round_trip_and_rerun(spark, sf, tmp_path):
     assert second.ratings.count() == read_feeds(spark, sf).clean_ratings().count()
 
 
+def test_a_load_writes_each_table_once(spark, sf, tmp_path):
+    ensure_checkpoint_dir(spark)
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(kept))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    star.load_star_schema(read_feeds(spark, sf), wh)
+    assert set(os.listdir(kept)) == before
+    assert all(len(os.listdir(tmp_path / "wh" / name)) == 1 for name in star.TABLE_ORDER)
+
+
 def test_failed_load_keeps_previous_tables(spark, sf, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     star.load_star_schema(read_feeds(spark, sf), wh)
