@@ -175,3 +175,21 @@ def test_restart_after_a_published_batch_with_new_files(spark, feeds_dir, tmp_pa
     deliver(range(4, FILES))
     found, wanted = start(Warehouse(spark, work))(), expected(feeds)
     assert rows_of(found.select(*wanted.columns)) == rows_of(wanted)
+
+
+def test_a_batch_is_cleaned_and_written_once(spark, feeds_dir, tmp_path):
+    """Results that come before any rating, then ratings alone: a batch without rows of one kind stores none."""
+    sf, root = feeds_dir
+    place = jobs.StreamPlace.under(spark, str(tmp_path / "late"))
+    feeds = read_feeds(spark, sf)
+    for feed in ("results", "ratings"):
+        os.makedirs(tmp_path / feed)
+    for feed, kinds in (("results", {"is_result=true"}), ("ratings", {"is_result=false"})):
+        for i in range(FILES):
+            shutil.copy(f"{root}/{feed}/part_{i:03d}.parquet", tmp_path / feed)
+        before = set(os.listdir(tmp_path / "late/seen_ratings")) if feed == "ratings" else set()
+        jobs.rate_with_late_ratings(
+            spark, jobs.results_stream(spark, str(tmp_path / "results")), jobs.ratings_stream(spark, str(tmp_path / "ratings")), feeds.fixes, place)
+        [run] = set(os.listdir(tmp_path / "late/seen_ratings")) - before
+        assert {f for f in os.listdir(tmp_path / "late/seen_ratings" / run) if f.startswith("is_result")} == kinds
+    assert rows_of(jobs.read_rated_matches(place)) == rows_of(ratings.run_rate_matches(spark, sf))
