@@ -5,12 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fixtura.operators.quality import TableRules, check_tables
+from fixtura.operators.quality import TableRules, check_tables, has_repeats
 from fixtura.plans import incremental, ratings, star
 from fixtura.plans.inputs import read_feeds
 from fixtura.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
-from helpers import rows_of
+from helpers import rows_of, write_feeds
 
 
 def _named_rated(spark, data_dir):
@@ -145,3 +145,10 @@ def test_sql_over_registered_views(spark, sf, tmp_path):
     assert got == loaded.matches.count()
     view_rows = spark.sql("SELECT * FROM t_match_view")
     assert rows_of(view_rows) == rows_of(star.match_view_from_rated(ratings.run_rate_matches(spark, sf)))
+
+
+def test_repeats_are_found_in_blocks_of_ids(spark):
+    ids = spark.range(-200, 200).union(spark.createDataFrame([(2**62,), (None,), (None,)], "id long"))
+    assert not has_repeats(ids, "id")
+    for again in (-200, -1, 63, 2**62):
+        assert has_repeats(ids.union(spark.createDataFrame([(again,)], "id long")), "id")
