@@ -78,6 +78,11 @@ def apply_name_fixes(df: DataFrame, fixes: DataFrame, columns) -> DataFrame:
     return out
 
 
+def complete_rows(feed: DataFrame, required) -> DataFrame:
+    """The rows of a raw feed that cleaning keeps: none of the ``required`` columns is missing."""
+    return feed.where(~any_null(required))
+
+
 def readable(col: str, parsed: Column, what: str) -> Column:
     """True, or a failure of the job for text that ``parsed`` could not read.
 
@@ -107,7 +112,7 @@ def clean_results(results_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
     ``keep`` names raw feed columns (such as ``received_at``) to carry along
     after the cleaned ones.
     """
-    repaired = results_feed.select(
+    complete = complete_rows(results_feed, RESULTS_REQUIRED).select(
         F.col("date"),
         repair_spaces("home_team").alias("home_team"),
         repair_spaces("away_team").alias("away_team"),
@@ -117,7 +122,6 @@ def clean_results(results_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
         repair_spaces("country").alias("country"),
         *[F.col(k) for k in keep],
     )
-    complete = repaired.where(~any_null(RESULTS_REQUIRED))
     parsed = {
         "match_date": ("date", parse_mixed_date("date")),
         "home_team_score": ("home_score", whole_number("home_score", strict=False)),
@@ -145,13 +149,12 @@ def clean_results(results_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
 
 def clean_ratings(ratings_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFrame:
     """Typed rating observations (date, country, rating) from the raw rating feed."""
-    repaired = ratings_feed.select(
+    complete = complete_rows(ratings_feed, RATINGS_REQUIRED).select(
         F.col("date"),
         repair_spaces("team").alias("team"),
         F.col("rating"),
         *[F.col(k) for k in keep],
     )
-    complete = repaired.where(~any_null(RATINGS_REQUIRED))
     parsed = {"day": ("date", parse_mixed_date("date")), "points": ("rating", whole_number("rating", strict=False))}
     typed = read_once(complete, parsed, keep).select(
         F.col("day").alias("date"), F.col("team").alias("country"), F.col("points").alias("rating"), *keep

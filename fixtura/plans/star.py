@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fixtura.functions.text import repair_spaces
 from fixtura.operators.asof import asof_attach
+from fixtura.operators.cleaning import RATINGS_REQUIRED, RESULTS_REQUIRED, apply_name_fixes, complete_rows
 from fixtura.operators.keys import dense_ids, row_ids
 from fixtura.operators.lookup import broadcast_if_small
 from fixtura.operators.quality import TableRules, check_tables
@@ -279,6 +281,24 @@ class LoadRejected(RuntimeError):
         super().__init__(f"star schema rejected: {lines}")
 
 
+def seen_names(results_feed: DataFrame) -> DataFrame:
+    """Distinct names in the rows that cleaning keeps, as delivered: ``country_name`` of teams and venues, ``tournament``.
+
+    Dates and scores are not read here.  A tournament stands beside the home team only.
+    """
+    none = F.lit(None).cast("string").alias("tournament")
+    names = [F.struct(F.col("home_team").alias("country_name"), "tournament")]
+    names += [F.struct(F.col(c).alias("country_name"), none) for c in ("away_team", "country")]
+    return complete_rows(results_feed, RESULTS_REQUIRED).select(F.inline(F.array(*names))).distinct()
+
+
+def country_spellings(seen: DataFrame, feeds: Feeds) -> DataFrame:
+    """Every spelling of a team or venue in either feed, spaces repaired, as ``alias_name``, and its ``canonical_name``."""
+    rated = complete_rows(feeds.ratings, RATINGS_REQUIRED).select(F.col("team").alias("country_name")).distinct()
+    spelled = seen.select("country_name").unionByName(rated).select(repair_spaces("country_name").alias("alias_name")).distinct()
+    return apply_name_fixes(spelled.withColumn("canonical_name", F.col("alias_name")), feeds.fixes, ("canonical_name",))
+
+
 def stage_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str) -> tuple[StarSchema, dict[str, str]]:
     """The four tables, each computed once and written to a folder of its own, and those folders.
 
@@ -294,16 +314,13 @@ def stage_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str) -> tuple[
         paths[name] = warehouse.stage(name, table, run_id)
         return table.sparkSession.read.schema(table.schema).parquet(paths[name])
 
-    # Every name of both dimensions, from one pass over each feed; numbering reads them twice.
-    team_or_venue = F.explode(F.array("home_team", "away_team", "match_location")).alias("country_name")
-    seen = clean_m.select(team_or_venue, "tournament").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    rated_names = clean_r.select(F.col("country").alias("country_name"))
-    names = seen.select("country_name").unionByName(rated_names).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    seen = seen_names(feeds.results).persist(StorageLevel.MEMORY_AND_DISK)
+    spellings = country_spellings(seen, feeds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        countries = written("countries", number_countries(names))
-        tournaments = written("tournaments", tournaments_table(seen))
+        countries = written("countries", number_countries(spellings.select(F.col("canonical_name").alias("country_name")).distinct()))
+        tournaments = written("tournaments", tournaments_table(seen.where(F.col("tournament").isNotNull())))
     finally:
-        names.unpersist()
+        spellings.unpersist()
         seen.unpersist()
     countries_side, tournaments_side = broadcast_if_small(countries), broadcast_if_small(tournaments)
     ratings = written("ratings", ratings_table(clean_r, countries_side))

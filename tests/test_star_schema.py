@@ -147,6 +147,28 @@ def test_sql_over_registered_views(spark, sf, tmp_path):
     assert rows_of(view_rows) == rows_of(star.match_view_from_rated(ratings.run_rate_matches(spark, sf)))
 
 
+# Made-up feeds: a former name, a no-break space, a venue seen nowhere else and rows without a score or rating.
+_RESULTS = [
+    ("2001-02-03", "Old\u00a0Land", "Norby", "2", "1", "Cup", "X", "Farland", "TRUE"),
+    ("2001-02-04", "Norby", "New Land", "0", "0", "League", "X", "Norby", "FALSE"),
+    ("2001-02-05", "Nowhere", "Norby", "NA", "0", "Gone", "X", "Norby", "FALSE"),
+]
+_RATINGS = [("2001-01-01", "Old Land", "1500", "0"), ("2001-01-01", "Ratedonly", "1400", "0"), ("2001-01-01", "Unrated", "NA", "0")]
+_FIXES = [("Old Land", "New Land")]
+
+
+def test_names_are_collected_without_reading_dates(spark, tmp_path):
+    unreadable = [("no date", *row[1:]) for row in _RESULTS]
+    feeds = read_feeds(spark, write_feeds(str(tmp_path / "feeds"), unreadable, _RATINGS, _FIXES))
+    seen = star.seen_names(feeds.results)
+    assert rows_of(seen.where("tournament IS NOT NULL").select("tournament").distinct()) == [("Cup",), ("League",)]
+    assert rows_of(star.country_spellings(seen, feeds)) == [
+        ("Farland", "Farland"), ("New Land", "New Land"), ("Norby", "Norby"), ("Old Land", "New Land"), ("Ratedonly", "Ratedonly")]
+    # The load itself still refuses such dates.
+    with pytest.raises(Exception, match="unreadable date"):
+        star.load_star_schema(feeds, Warehouse(spark, str(tmp_path / "wh")))
+
+
 def test_repeats_are_found_in_blocks_of_ids(spark):
     ids = spark.range(-200, 200).union(spark.createDataFrame([(2**62,), (None,), (None,)], "id long"))
     assert not has_repeats(ids, "id")
