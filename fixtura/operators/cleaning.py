@@ -48,14 +48,14 @@ def any_null(columns) -> Column:
 
 
 def name_fix_lookup(fixes: DataFrame) -> DataFrame:
-    """The usable rows of the name fixes (each alias occurs once in the table).
+    """The usable rows of the name fixes (each alias occurs once in the table), with the ``country_id`` if they have one.
 
     The table is tiny and fixed; Spark's planner sees its file size and
     broadcasts it, falling back to a shuffle join if it ever grows past the
     broadcast threshold.
     """
     return fixes.where(F.col("alias_name").isNotNull() & F.col("canonical_name").isNotNull()).select(
-        "alias_name", "canonical_name"
+        "alias_name", "canonical_name", *[c for c in fixes.columns if c == "country_id"]
     )
 
 
@@ -63,13 +63,15 @@ def apply_name_fixes(df: DataFrame, fixes: DataFrame, columns) -> DataFrame:
     """Replace each listed column's value by its canonical name when it equals an alias.
 
     Columns must already have their no-break spaces repaired.  One left join
-    per column against the small lookup; a miss keeps the value.
+    per column against the small lookup; a miss keeps the value.  If ``fixes``
+    has a ``country_id``, the same join adds it as ``<column>_id``, after all columns.
     """
     lookup = name_fix_lookup(fixes)
     out = df
     for i, c in enumerate(columns):
         alias_col, canon_col = f"__alias_{i}", f"__canon_{i}"
-        side = lookup.select(F.col("alias_name").alias(alias_col), F.col("canonical_name").alias(canon_col))
+        ids = [F.col("country_id").alias(f"{c}_id")] if "country_id" in lookup.columns else []
+        side = lookup.select(F.col("alias_name").alias(alias_col), F.col("canonical_name").alias(canon_col), *ids)
         out = (
             out.join(side, out[c] == side[alias_col], "left")
             .withColumn(c, F.coalesce(F.col(canon_col), F.col(c)))
@@ -110,7 +112,8 @@ def clean_results(results_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
     """Typed match rows from the raw results feed.
 
     ``keep`` names raw feed columns (such as ``received_at``) to carry along
-    after the cleaned ones.
+    after the cleaned ones.  Name fixes with a ``country_id`` add the ids of both
+    teams and the venue at the end.
     """
     complete = complete_rows(results_feed, RESULTS_REQUIRED).select(
         F.col("date"),
@@ -144,6 +147,7 @@ def clean_results(results_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
         "match_location",
         winner.alias("match_winner"),
         *keep,
+        *fixed.columns[len(typed.columns):],
     )
 
 
@@ -160,7 +164,7 @@ def clean_ratings(ratings_feed: DataFrame, fixes: DataFrame, keep=()) -> DataFra
         F.col("day").alias("date"), F.col("team").alias("country"), F.col("points").alias("rating"), *keep
     )
     fixed = apply_name_fixes(typed, fixes, ("country",))
-    return fixed.select(*CLEAN_RATINGS_COLUMNS, *keep)
+    return fixed.select(*CLEAN_RATINGS_COLUMNS, *keep, *fixed.columns[len(typed.columns):])
 
 
 # Equivalent DuckDB SQL of the cleaning steps.

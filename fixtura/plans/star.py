@@ -12,7 +12,7 @@ before facts, through the warehouse's commit log.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -307,7 +307,7 @@ def stage_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str) -> tuple[
     every id a fact carries exists in its dimension.  Matches find their ratings by
     team id, so that numbers and not names are shuffled.
     """
-    clean_m, clean_r = feeds.clean_results(), feeds.clean_ratings()
+    clean_m = feeds.clean_results()
     paths: dict[str, str] = {}
 
     def written(name: str, table: DataFrame) -> DataFrame:
@@ -319,11 +319,14 @@ def stage_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str) -> tuple[
     try:
         countries = written("countries", number_countries(spellings.select(F.col("canonical_name").alias("country_name")).distinct()))
         tournaments = written("tournaments", tournaments_table(seen.where(F.col("tournament").isNotNull())))
+        # One lookup by the delivered spelling gives a name's fix and its id.
+        known = broadcast_if_small(spellings.join(countries, F.col("canonical_name") == F.col("country_name")).drop("country_name"))
+        named = replace(feeds, fixes=known)
+        ratings = written("ratings", row_ids(named.clean_ratings(), "rating_id").select(*RATINGS_COLUMNS))
     finally:
         spellings.unpersist()
         seen.unpersist()
     countries_side, tournaments_side = broadcast_if_small(countries), broadcast_if_small(tournaments)
-    ratings = written("ratings", ratings_table(clean_r, countries_side))
     matches = with_ids(clean_m, countries_side, tournaments_side).select(*[c for c in MATCHES_COLUMNS if c != "match_id" and not c.endswith("_rating")])
     roles = {"home_team_id": "home_team_rating", "away_team_id": "away_team_rating"}
     rated = asof_attach(matches, ratings, roles, "match_date", "country_id", "date", "rating")

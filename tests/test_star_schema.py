@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fixtura.operators.cleaning import clean_ratings
 from fixtura.operators.quality import TableRules, check_tables, has_repeats
 from fixtura.plans import incremental, ratings, star
 from fixtura.plans.inputs import read_feeds
@@ -169,6 +170,15 @@ def test_names_are_collected_without_reading_dates(spark, tmp_path):
         star.load_star_schema(feeds, Warehouse(spark, str(tmp_path / "wh")))
 
 
+_KNOWN = [("Old Land", "New Land", 1), ("New Land", "New Land", 1), ("Norby", "Norby", 2), ("Farland", "Farland", 3)]
+
+
+def test_one_lookup_gives_a_rated_team_its_fix_and_its_id(spark, tmp_path):
+    feeds = read_feeds(spark, write_feeds(str(tmp_path / "feeds"), _RESULTS, _RATINGS, _FIXES))
+    known = spark.createDataFrame(_KNOWN, "alias_name string, canonical_name string, country_id int")
+    assert rows_of(clean_ratings(feeds.ratings, known).select("country", "rating", "country_id")) == [("New Land", 1500, 1), ("Ratedonly", 1400, None)]
+
+
 def test_repeats_are_found_in_blocks_of_ids(spark):
     ids = spark.range(-200, 200).union(spark.createDataFrame([(2**62,), (None,), (None,)], "id long"))
     assert not has_repeats(ids, "id")
