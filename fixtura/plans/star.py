@@ -53,6 +53,7 @@ MATCHES_COLUMNS = (
     "away_team_rating",
 )
 RATINGS_COLUMNS = ("rating_id", "rating", "country_id", "date")
+MATCH_ROLES = {"home_team_id": "home_team_rating", "away_team_id": "away_team_rating"}
 
 STAR_RULES = (
     TableRules("countries", ("country_id", "country_name"), "country_id", (), (("country_name", NAME_LIMIT),)),
@@ -138,7 +139,12 @@ def with_ids(matches: DataFrame, countries: DataFrame, tournaments: DataFrame) -
     out = _lookup(matches, countries, "home_team", "country_name", "country_id", "home_team_id")
     out = _lookup(out, countries, "away_team", "country_name", "country_id", "away_team_id")
     out = _lookup(out, countries, "match_location", "country_name", "country_id", "location_country_id")
-    out = _lookup(out, tournaments, "tournament", "tournament_name", "tournament_id", "tournament_id")
+    return _with_tournament_and_winner(out, tournaments)
+
+
+def _with_tournament_and_winner(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Matches that have both team ids, with the ids of the tournament and the winner."""
+    out = _lookup(matches, tournaments, "tournament", "tournament_name", "tournament_id", "tournament_id")
     winner = (
         F.when(F.col("home_team_score") > F.col("away_team_score"), F.col("home_team_id"))
         .when(F.col("home_team_score") < F.col("away_team_score"), F.col("away_team_id"))
@@ -307,7 +313,6 @@ def stage_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str) -> tuple[
     every id a fact carries exists in its dimension.  Matches find their ratings by
     team id, so that numbers and not names are shuffled.
     """
-    clean_m = feeds.clean_results()
     paths: dict[str, str] = {}
 
     def written(name: str, table: DataFrame) -> DataFrame:
@@ -323,14 +328,14 @@ def stage_star_schema(feeds: Feeds, warehouse: Warehouse, run_id: str) -> tuple[
         known = broadcast_if_small(spellings.join(countries, F.col("canonical_name") == F.col("country_name")).drop("country_name"))
         named = replace(feeds, fixes=known)
         ratings = written("ratings", row_ids(named.clean_ratings(), "rating_id").select(*RATINGS_COLUMNS))
+        clean_m = named.clean_results().withColumnRenamed("match_location_id", "location_country_id")
+        matches = _with_tournament_and_winner(clean_m, broadcast_if_small(tournaments))
+        matches = matches.select(*[c for c in MATCHES_COLUMNS if c != "match_id" and not c.endswith("_rating")])
+        rated = asof_attach(matches, ratings, MATCH_ROLES, "match_date", "country_id", "date", "rating")
+        matches = written("matches", row_ids(rated, "match_id").select(*MATCHES_COLUMNS))
     finally:
         spellings.unpersist()
         seen.unpersist()
-    countries_side, tournaments_side = broadcast_if_small(countries), broadcast_if_small(tournaments)
-    matches = with_ids(clean_m, countries_side, tournaments_side).select(*[c for c in MATCHES_COLUMNS if c != "match_id" and not c.endswith("_rating")])
-    roles = {"home_team_id": "home_team_rating", "away_team_id": "away_team_rating"}
-    rated = asof_attach(matches, ratings, roles, "match_date", "country_id", "date", "rating")
-    matches = written("matches", row_ids(rated, "match_id").select(*MATCHES_COLUMNS))
     return StarSchema(countries, tournaments, matches, ratings), paths
 
 

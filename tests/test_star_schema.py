@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fixtura.operators.cleaning import clean_ratings
+from fixtura.operators.cleaning import clean_ratings, clean_results
 from fixtura.operators.quality import TableRules, check_tables, has_repeats
 from fixtura.plans import incremental, ratings, star
 from fixtura.plans.inputs import read_feeds
@@ -179,6 +179,13 @@ def test_one_lookup_gives_a_rated_team_its_fix_and_its_id(spark, tmp_path):
     assert rows_of(clean_ratings(feeds.ratings, known).select("country", "rating", "country_id")) == [("New Land", 1500, 1), ("Ratedonly", 1400, None)]
 
 
+def test_one_lookup_gives_each_name_of_a_match_its_fix_and_its_id(spark, tmp_path):
+    feeds = read_feeds(spark, write_feeds(str(tmp_path / "feeds"), _RESULTS, _RATINGS, _FIXES))
+    known = spark.createDataFrame(_KNOWN, "alias_name string, canonical_name string, country_id int")
+    matches = clean_results(feeds.results, known)
+    assert rows_of(matches.select("home_team", "home_team_id", "away_team_id", "match_location_id")) == [("New Land", 1, 2, 3), ("Norby", 2, 1, 2)]
+
+
 def test_repeats_are_found_in_blocks_of_ids(spark):
     ids = spark.range(-200, 200).union(spark.createDataFrame([(2**62,), (None,), (None,)], "id long"))
     assert not has_repeats(ids, "id")
